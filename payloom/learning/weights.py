@@ -1,0 +1,37 @@
+"""Laying out pre-aggregated, weighted rows for an MLlib fit."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# An iteration is one short job. Smaller tasks cost more to launch than to run; larger ones
+# outgrow the memory in which MLlib caches them.
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 500_000
+
+
+def in_parcels(
+    rows: DataFrame, keys: Sequence[str], weight: str, heaviest: float, row_count: int
+) -> DataFrame:
+    """Split each row into equal parcels of at most ``heaviest`` weight, in a repeatable layout.
+
+    MLlib honours weights in its objectives but draws rows uniformly when it samples. Parcels make
+    those draws follow the weights while leaving the objective as it was. Its draws also depend on
+    each row's partition and place, so both are derived from the keys alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        math.ceil(row_count / _MOST_ROWS_PER_TASK),
+        min(cores, row_count // _FEWEST_ROWS_PER_TASK),
+        1,
+    )
+    parcels = F.ceil(F.col(weight) / heaviest)
+    return (
+        rows.withColumn("_parcel", F.explode(F.sequence(F.lit(1), parcels)))
+        .withColumn(weight, F.col(weight) / parcels)
+        .repartition(tasks, *keys, "_parcel")
+        .sortWithinPartitions(*keys, "_parcel")
+        .drop("_parcel")
+    )
