@@ -1,13 +1,17 @@
 """What respondents typed, and what cleaning made of it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.answers import AnswerLookups, country_spelling
+from payloom.answers import UNDISCLOSED_GENDER, AnswerLookups, country_spelling
 from payloom.functions.literals import looked_up
-from payloom.functions.text import present
+from payloom.functions.numbers import amount
+from payloom.functions.text import is_present, present
+from payloom.functions.titles import clean_title, normal_title, seniority
 from payloom.learning.recodes import RARE_COUNTRY, RecodeSettings
-from payloom.operators.currency import RateSnapshot
+from payloom.operators.currency import RateSnapshot, currency_code
 from payloom.operators.groups import with_rare_merged
 from payloom.operators.reshape import melt
 from payloom.operators.trimming import Limits, exact_bounds
@@ -19,7 +23,9 @@ def with_country_group(
 ) -> DataFrame:
     """Add the aliased ``clean_country``, its ``support`` in salaries, and its ``country_group``."""
     spelled = converted.withColumn("clean_country", lookups.alias("country", F.col("country")))
-    return with_rare_merged(spelled, "clean_country", "salary_usd", least, RARE_COUNTRY, "country_group")
+    return with_rare_merged(
+        spelled, "clean_country", "salary_usd", least, RARE_COUNTRY, "country_group"
+    )
 
 
 def unmapped_answers(responses: DataFrame, lookups: AnswerLookups) -> DataFrame:
@@ -37,13 +43,71 @@ def unmapped_answers(responses: DataFrame, lookups: AnswerLookups) -> DataFrame:
     return (
         melt(responses, spellings, ["response_id"], "answer")
         .withColumnRenamed("column_name", "question")
-        .where(~F.array_contains(looked_up(F.col("question"), listed, "array<string>"), F.col("answer")))
+        .where(
+            ~F.array_contains(
+                looked_up(F.col("question"), listed, "array<string>"), F.col("answer")
+            )
+        )
         .groupBy("question", "answer")
         .agg(F.count("*").alias("responses"), F.min("response_id").alias("first_response_id"))
     )
 
 
-def cleaning_funnel(responses: DataFrame, rates: RateSnapshot, limits: Limits = Limits()) -> DataFrame:
+def recode_audit(responses: DataFrame, lookups: AnswerLookups) -> DataFrame:
+    """Every distinct answer beside what each fixed recoding step makes of it, with its frequency.
+
+    Answers are counted first, so the steps run once per distinct answer instead of once per row.
+    """
+    typed = F.col("typed")
+    steps = {
+        "currency": {"currency_alias": currency_code(typed)},
+        "age": {"age_bucket": lookups.alias("age", typed)},
+        "gender": {
+            "gender_merge": F.ifnull(lookups.alias("gender", typed), F.lit(UNDISCLOSED_GENDER))
+        },
+        "education": {"education_ordinal": lookups.ordinal("education", typed)},
+        "years_field_experience": {"experience_ordinal": lookups.ordinal("experience", typed)},
+        "country": {
+            "country_normalize": country_spelling(typed),
+            "country_region": lookups.alias("country", typed),
+        },
+        "job_title": {
+            "title_normalize": normal_title(typed),
+            "title_seniority": seniority(typed),
+            "title_strip_levels": clean_title(typed),
+        },
+    }
+
+    def outcomes(question: str) -> Column:
+        recoded = F.array(*(step.cast("string") for step in steps[question].values()))
+        by_step = F.map_from_arrays(F.lit(list(steps[question])), recoded)
+        return F.when(F.col("column_name") == question, by_step)
+
+    counts = melt(responses, list(steps), value="typed").groupBy("column_name", "typed").count()
+    audited = counts.select(
+        "*", F.explode(F.coalesce(*map(outcomes, steps))).alias("step", "recoded")
+    )
+    return audited.select("step", "typed", "recoded", F.col("count").alias("responses"))
+
+
+def unparsed_amounts(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The money cells that hold text but no amount, grouped by shape: ``64k`` has shape ``9k``."""
+    cell = F.col("value")
+    return (
+        melt(responses, columns, ["response_id"])
+        .where(is_present(cell) & F.isnull(amount(cell)))
+        .groupBy("column_name", F.regexp_replace(cell, r"\p{Nd}+", "9").alias("shape"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.min("response_id").alias("first_response_id"),
+            F.min_by(cell, "response_id").alias("example"),
+        )
+    )
+
+
+def cleaning_funnel(
+    responses: DataFrame, rates: RateSnapshot, limits: Limits = Limits()
+) -> DataFrame:
     """How many responses of each currency are kept, and how many each rule removes."""
     bounds = exact_bounds(clean(responses, rates), "salary_usd", limits)
     pay = F.col("salary_usd")

@@ -43,7 +43,9 @@ def pay_by_segment(rows: DataFrame, pay: str, dimensions: Sequence[str]) -> Data
     )
     segment = ["detail", *dimensions]
     tallies = levels.groupBy(*segment, pay).agg(F.sum("occurrences").alias("occurrences"))
-    return quantiles_of_tally(tallies, pay, QUARTILES, segment).withColumnRenamed("mean", f"mean_{pay}")
+    return quantiles_of_tally(tallies, pay, QUARTILES, segment).withColumnRenamed(
+        "mean", f"mean_{pay}"
+    )
 
 
 def top_paid_titles(rows: DataFrame, group: str, count: int = 10) -> DataFrame:
@@ -85,7 +87,9 @@ def approximate_title_quartiles(rows: DataFrame, accuracy: int = 1000) -> DataFr
         .groupBy("title")
         .agg(
             F.count("salary_usd").alias("n"),
-            F.percentile_approx("salary_usd", list(QUARTILES.values()), accuracy).alias("quartiles"),
+            F.percentile_approx("salary_usd", list(QUARTILES.values()), accuracy).alias(
+                "quartiles"
+            ),
         )
     )
     quartiles = [F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)]
@@ -113,7 +117,7 @@ def mutual_information(rows: DataFrame, pay: str, inputs: Sequence[str]) -> Data
         .withColumns({"alone": F.sum("both").over(category), "first": F.min("band").over(category)})
     )
     total = sum(size for _, size in bands) or 1
-    band_share = constant([size / total for _, size in bands], "array<double>")[F.col("band")]
+    band_share = F.get(constant([size / total for _, size in bands], "array<double>"), "band")
     information = F.col("both") / total * F.ln(F.col("both") / F.col("alone") / band_share)
     summary = pairs.groupBy("column_name").agg(
         F.count_if(F.col("band") == F.col("first")).alias("categories"),
@@ -150,6 +154,8 @@ def cluster_profile(clustered: ClusteredTitles, paid: DataFrame, examples: int =
 
 
 def _leading(rows: DataFrame, text: str, order: Column, count: int, name: str) -> DataFrame:
-    leaders = top_per_group(rows.where(F.col(text) != ""), ["job_cluster"], [order, text], count, "rank")
+    leaders = top_per_group(
+        rows.where(F.col(text) != ""), ["job_cluster"], [order, text], count, "rank"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("rank", text)))[text]
     return leaders.groupBy("job_cluster").agg(F.array_join(in_order, "; ").alias(name))

@@ -11,7 +11,9 @@ from payloom.scratch import materialize, materialize_measured
 MONITORED_FIELDS = ("age", "gender", "industry", "country")
 
 
-def unseen_categories(requests: DataFrame, features: DataFrame, lookups: AnswerLookups) -> DataFrame:
+def unseen_categories(
+    requests: DataFrame, features: DataFrame, lookups: AnswerLookups
+) -> DataFrame:
     """The recoded values of valid requests that no feature row has, with their frequency."""
     counts, cells = materialize_measured(
         melt(requests, _recoded(lookups), ["request_id"], "answer")

@@ -23,7 +23,9 @@ def rate(cell: Column) -> Column:
     # can say that, which keeps a fraction of any length inside the decimal type.
     shortened = F.regexp_replace(cell, rf"(?<=\.[0-9]{{{RATE_PLACES + 1}}})0*+[1-9][0-9]*+", "1")
     rounded = F.bround(shortened.try_cast(f"decimal(38, {RATE_PLACES + 2})"), RATE_PLACES)
-    return F.when(cell.rlike(_RATE), F.coalesce(rounded.cast("double"), finite(cell.cast("double"))))
+    return F.when(
+        cell.rlike(_RATE), F.coalesce(rounded.cast("double"), finite(cell.cast("double")))
+    )
 
 
 def finite(number: Column) -> Column:

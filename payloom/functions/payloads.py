@@ -13,19 +13,25 @@ def json_object(payload: Column, names: Sequence[str]) -> Column:
     """A struct with the text of each named field; null unless the payload is one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the payload is read as the first
-    item of a list whose second item carries the payload's digest: the parser gets that far, and
-    finds nothing else in the list, only if the payload was exactly one object.
+    item of a list whose second item carries the payload's digest: the parser gets that far without
+    an error, and finds nothing else in the list, only if the payload was exactly one object.
     """
     seal = F.md5(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]}'))
     item_type = ", ".join(f"`{name}`: string" for name in names)
-    items = F.from_json(sealed, f"array<struct<{item_type}>>", _STRICT)
+    envelope = F.from_json(
+        sealed,
+        f"items array<struct<{item_type}>>, damaged string",
+        {**_STRICT, "columnNameOfCorruptRecord": "damaged"},
+    )
 
     def first_if_sealed(parsed: Column) -> Column:
-        intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[names[0]] == seal)
-        return F.when(intact, F.get(parsed, 0))
+        items = parsed["items"]
+        is_sealed = (F.size(items) == 2) & (F.get(items, 1)[names[0]] == seal)
+        return F.when(F.isnull(parsed["damaged"]) & is_sealed, F.get(items, 0))
 
-    return F.transform(F.array(items), first_if_sealed)[0]
+    # Passing the envelope to a function names it, so that it is parsed only once.
+    return F.transform(F.array(envelope), first_if_sealed)[0]
 
 
 def json_number(payload: Column, name: str, text: Column) -> Column:

@@ -1,7 +1,6 @@
 """Squared-error boosted regression trees on encoded inputs, fitted by MLlib."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -13,7 +12,7 @@ from payloom.functions.numbers import finite
 from payloom.learning.encoding import Encoder
 from payloom.learning.weights import in_parcels
 from payloom.schemas import INPUTS, LABEL
-from payloom.scratch import materialize_measured
+from payloom.scratch import materialize, materialize_measured
 from payloom.sources.files import read_document, write_document
 
 # No parcel carries more than this share of the rows, so each tree sees its row share closely.
@@ -61,12 +60,11 @@ class Regressor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, which is finite also for null and unseen inputs."""
-        encoded = rows.withColumn("_features", self.encoder.features)
-        return self.trees.transform(encoded).drop("_features")
+        return self.trees.transform(self.encoder.vectorize(rows, "_features")).drop("_features")
 
     def error_curve(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on labelled rows after 1, 2, 3 and more trees, in one pass."""
-        encoded = rows.select(self.encoder.features.alias("_features"), LABEL, F.lit(1).alias("_rows"))
+        encoded = self.encoder.vectorize(rows, "_features").withColumn("_rows", F.lit(1))
         return list(self.trees.evaluateEachIteration(encoded, "absolute"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -112,7 +110,9 @@ class TrainingSet:
             raise ValueError("There are no labelled rows to learn from")
         heaviest = math.ceil(size["total"] * _HEAVIEST_PARCEL_SHARE)
         parcels = in_parcels(pooled, encoder.inputs, "_rows", heaviest, size["pools"])
-        points = parcels.select(encoder.features.alias("_features"), LABEL, "_rows")
+        points = materialize(
+            encoder.vectorize(parcels, "_features").select("_features", LABEL, "_rows")
+        )
         return cls(encoder, points, size["total"])
 
     def fit(self, settings: TreeSettings) -> Regressor:

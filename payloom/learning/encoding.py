@@ -1,17 +1,17 @@
 """One-hot encoding and standardisation, learned from training rows only.
 
 A slot is one encoded input: the numeric columns come first, then one indicator for every value of
-each text column, by code point with null last. MLlib's stages are not used because they send
-nulls and unseen values to the same slot, scale by the sample deviation and erase constant columns.
+each text column, by code point with null last. The slots are learned by plain aggregations, since
+MLlib's indexer gives nulls and unseen values one slot and its scaler uses the sample deviation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
 from typing import NamedTuple, Self
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +62,7 @@ def hot_slots(rows: DataFrame, slots: DataFrame, columns: Sequence[str], key: st
 
 @dataclass(frozen=True)
 class Encoder:
-    """Turns a row's inputs, found by name, into one standardised vector within a projection."""
+    """Turns a row's inputs, found by name, into standardised vectors without a shuffle."""
 
     slots: tuple[Slot, ...]
 
@@ -78,24 +78,33 @@ class Encoder:
         """The columns that the encoder reads."""
         return list(dict.fromkeys(slot.column_name for slot in self.slots))
 
-    def scaled(self, fill_gaps: bool = False) -> Column:
-        """An array with every slot standardised. A null number stays null or takes the mean."""
-        numbers = [
-            slot.standardised(finite(F.col(slot.column_name).cast("double")))
-            for slot in self.slots
-            if not slot.is_indicator
-        ]
-        indicators = [slot for slot in self.slots if slot.is_indicator]
+    def scaled(self) -> Column:
+        """An array with every slot standardised, in slot order. A null number stays null."""
+        numbers = [slot.standardised(_number(slot.column_name)) for slot in self._numbers]
         blocks = [
-            _scaled_indicators(F.col(name), list(slots))
-            for name, slots in groupby(indicators, key=lambda slot: slot.column_name)
+            _scaled_indicators(F.col(name), slots) for name, slots in self._indicators.items()
         ]
-        return F.concat(F.array(*(map(F.zeroifnull, numbers) if fill_gaps else numbers)), *blocks)
+        return F.concat(F.array(*numbers), *blocks)
 
-    @cached_property
-    def features(self) -> Column:
-        """The standardised inputs as an MLlib vector."""
-        return array_to_vector(self.scaled(fill_gaps=True))
+    def vectorize(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the standardised inputs as a sparse MLlib vector. A null number takes the mean.
+
+        Indicators are divided by their deviation but not shifted by their mean. The shift cannot
+        change a tree, and it would make each row as long as the list of all categories.
+        """
+        codes = [f"_code_{column}" for column in self._indicators]
+        blocks = [f"_hot_{column}" for column in self._indicators]
+        numbers = [f"_scaled_{slot.column_name}" for slot in self._numbers]
+        factors = [1 / (slot.std or 1.0) if slot.is_indicator else 1.0 for slot in self.slots]
+        stages = [
+            OneHotEncoder(inputCols=codes, outputCols=blocks, dropLast=True),
+            VectorAssembler(inputCols=[*numbers, *blocks], outputCol="_assembled"),
+            ElementwiseProduct(scalingVec=factors, inputCol="_assembled", outputCol=name),
+        ]
+        # The codes carry their number of categories, so this fit reads no rows.
+        coded = rows.select("*", *self._coded_inputs)
+        pipeline = Pipeline(stages=stages if codes else stages[1:]).fit(coded)
+        return pipeline.transform(coded).select(*rows.columns, name)
 
     def unscaled(self) -> list[Column]:
         """One column per slot, named after it: the numbers as they are, and 0/1 indicators.
@@ -121,6 +130,41 @@ class Encoder:
         """The encoder saved at ``path``."""
         return cls(tuple(Slot(**slot) for slot in read_document(spark, path)))
 
+    @property
+    def _numbers(self) -> list[Slot]:
+        return [slot for slot in self.slots if not slot.is_indicator]
+
+    @cached_property
+    def _indicators(self) -> dict[str, list[Slot]]:
+        by_column: dict[str, list[Slot]] = {}
+        for slot in self.slots:
+            if slot.is_indicator:
+                by_column.setdefault(slot.column_name, []).append(slot)
+        return by_column
+
+    @cached_property
+    def _coded_inputs(self) -> list[Column]:
+        columns = []
+        for slot in self._numbers:
+            scaled = F.zeroifnull(slot.standardised(_number(slot.column_name)))
+            columns.append(scaled.alias(f"_scaled_{slot.column_name}"))
+        for name, slots in self._indicators.items():
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}
+            columns.append(_code(F.col(name), slots).alias(f"_code_{name}", metadata=nominal))
+        return columns
+
+
+def _number(name: str) -> Column:
+    return finite(F.col(name).cast("double"))
+
+
+def _code(value: Column, slots: Sequence[Slot]) -> Column:
+    """A value's 0-based place among its column's categories; one past the last if it is unseen."""
+    categories = [slot.category for slot in slots]
+    place = F.array_position(constant(categories, "array<string>"), value)
+    null_code = categories.index(None) if None in categories else len(categories)
+    return F.coalesce(F.pmod(place - 1, F.lit(len(categories) + 1)), F.lit(null_code))
+
 
 def _slot_order() -> list[Column]:
     return [F.col("is_indicator"), F.col("column_no"), F.asc_nulls_last("category")]
@@ -129,12 +173,15 @@ def _slot_order() -> list[Column]:
 def _slot_statistics(inputs: DataFrame) -> DataFrame:
     """The unnumbered slots. An indicator's statistics follow from its category's count."""
     text, numeric = columns_by_type(inputs)
-    values = [finite(F.col(name).cast("double")) for name in numeric]
+    values = map(_number, numeric)
     moments = [F.array(F.avg(value), deviation(value, sample=False)) for value in values]
     total, *measured = inputs.agg(F.count("*"), *moments).first()
     slots = small_table(
         inputs.sparkSession,
-        [(number, name, False, None, name, *measured[number]) for number, name in enumerate(numeric)],
+        [
+            (number, name, False, None, name, *measured[number])
+            for number, name in enumerate(numeric)
+        ],
         "column_no bigint, column_name string, is_indicator boolean, category string,"
         " feature_name string, mean double, std double",
     )
@@ -155,15 +202,13 @@ def _slot_statistics(inputs: DataFrame) -> DataFrame:
     )
 
 
-def _scaled_indicators(value: Column, slots: Sequence[Slot]) -> Column:
-    """A column's indicators, cut from two literal arrays so the plan does not grow with them."""
-    categories = [slot.category for slot in slots]
-    zeros = constant([slot.standardised(0.0) for slot in slots], "array<double>")
-    ones = constant([slot.standardised(1.0) for slot in slots], "array<double>")
-    null_place = categories.index(None) + 1 if None in categories else 0
-    found = F.array_position(constant(categories, "array<string>"), value)
-    place = F.coalesce(found.cast("int"), F.lit(null_place))
-    one_set = F.concat(
-        F.slice(zeros, 1, place - 1), F.slice(ones, place, 1), F.slice(zeros, place + 1, len(slots))
+def _scaled_indicators(value: Column, slots: Iterable[Slot]) -> Column:
+    """A column's indicators, mapped from one literal so that the plan does not grow with them."""
+    choices = [
+        {"category": slot.category, "on": slot.standardised(1.0), "off": slot.standardised(0.0)}
+        for slot in slots
+    ]
+    return F.transform(
+        constant(choices, "array<struct<category: string, on: double, off: double>>"),
+        lambda slot: F.when(slot["category"].eqNullSafe(value), slot["on"]).otherwise(slot["off"]),
     )
-    return F.when(place > 0, one_set).otherwise(zeros)

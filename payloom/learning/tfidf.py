@@ -37,7 +37,9 @@ class Vocabulary:
         """Learn from ``distinct_titles``. Each response is a document, not each distinct title."""
         documents = titles.agg(F.sum("responses")).first()[0] or 0
         frequencies = (
-            titles.select("responses", F.explode(F.array_distinct(terms(F.col("title")))).alias("term"))
+            titles.select(
+                "responses", F.explode(F.array_distinct(terms(F.col("title")))).alias("term")
+            )
             .groupBy("term")
             .agg(F.sum("responses").alias("doc_freq"))
         )

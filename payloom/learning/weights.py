@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # An iteration is one short job. Smaller tasks cost more to launch than to run; larger ones
 # outgrow the memory in which MLlib caches them.
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 500_000
 
 

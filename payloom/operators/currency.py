@@ -79,7 +79,9 @@ def long_rates(wide: DataFrame) -> DataFrame:
     return _long(first_lines).withColumn("is_current", F.col("rate_day") == F.lit(newest))
 
 
-def convert_as_of(rows: DataFrame, wide: DataFrame, amount: str, currency: str, day: str) -> DataFrame:
+def convert_as_of(
+    rows: DataFrame, wide: DataFrame, amount: str, currency: str, day: str
+) -> DataFrame:
     """Add the ``rate_day`` and ``rate`` in force on each row's day, and ``<amount>_usd``.
 
     Every published rate is repeated for the days until the next one. That turns the as-of join
@@ -111,7 +113,9 @@ def _pairs(wide: DataFrame) -> dict[str, str]:
 def _rate_days(wide: DataFrame) -> DataFrame:
     pairs = _pairs(wide)
     cells = F.map_from_arrays(F.lit(list(pairs)), F.array(*pairs.values()))
-    days = wide.select("line_no", iso_day(F.col("rate_date")).alias("rate_day"), cells.alias("cells"))
+    days = wide.select(
+        "line_no", iso_day(F.col("rate_date")).alias("rate_day"), cells.alias("cells")
+    )
     return days.where(F.col("rate_day").isNotNull())
 
 

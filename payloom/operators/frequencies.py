@@ -16,7 +16,9 @@ from payloom.session import shuffle_partitions
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-missing answer of each column with its count, gapless rank and share."""
     cells = melt(rows, columns, value="answer").where(is_present(F.col("answer")))
-    counts = materialize(cells.groupBy("column_name", "answer").agg(F.count("*").alias("responses")))
+    counts = materialize(
+        cells.groupBy("column_name", "answer").agg(F.count("*").alias("responses"))
+    )
     ranked = with_running_total(counts, [F.desc("responses"), "answer"], ["column_name"])
     answered = counts.groupBy("column_name").agg(F.sum("responses").alias("answered"))
     # The broadcast side has one row per column.
@@ -62,7 +64,8 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, tolerance: float)
             F.count("item").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Merging no sketches is an error. With a constant group, no rows simply give no result.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
     )
     leaders = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported + 1})")), "n")

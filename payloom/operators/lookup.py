@@ -7,17 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from payloom.functions.literals import constant
-from payloom.scratch import materialize_measured
+from payloom.operators.frequencies import heavy_hitters
+from payloom.scratch import materialize, materialize_measured
 from payloom.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.payloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-JoinType = Literal["left", "inner", "left_semi", "left_anti"]
+JoinType = Literal["left", "inner"]
 
 _ROW_OVERHEAD_BYTES = 32
-_SMALLEST_DETECTABLE_SHARE = 1e-4
+_HOT_SHARE_OF_PARTITION = 0.1
+_SMALLEST_HOT_SHARE = 1e-4
+_SALTS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -50,18 +52,29 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: JoinType) -> DataFrame:
-        partitions = shuffle_partitions(rows.sparkSession)
-        key_hash = F.xxhash64(*self.keys)
-        hot_share = max(0.25 / partitions, _SMALLEST_DETECTABLE_SHARE)
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
-        is_hot = key_hash.isin(hot_hashes)
+        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        # The broadcast side has at most 2 / _SMALLEST_HOT_SHARE rows of two numbers.
+        hot_keys = F.broadcast(_salt_counts(rows.select(key_hash)))
+        salts = F.ifnull("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
 
         # The salt comes from the row's content, so a retried task deals its rows the same way.
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(partitions))).otherwise(0)
-        salts = F.when(is_hot, constant(list(range(partitions)), "array<int>"))
-        copies = self.table.withColumn("_salt", F.explode(salts.otherwise(F.array(F.lit(0)))))
-        salted = rows.withColumn("_salt", salt)
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(key_hashes: DataFrame) -> DataFrame:
+    """For each key that could unbalance a shuffle, a number of salts in line with its share."""
+    partitions = shuffle_partitions(key_hashes.sparkSession)
+    hot_share = max(_HOT_SHARE_OF_PARTITION / partitions, _SMALLEST_HOT_SHARE)
+    hot = heavy_hitters(key_hashes, "_key_hash", hot_share, hot_share / 2)
+    salts = F.ceil(F.col("estimate") / F.col("n") * partitions * _SALTS_PER_PARTITION)
+    # Both sides of the join must see the same estimates, so they are fixed here.
+    return materialize(hot.select("_key_hash", salts.alias("_salts")))
 
 
 def _row_bytes(schema: StructType) -> Column:

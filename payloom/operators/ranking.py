@@ -89,7 +89,9 @@ def top_per_group(
 
     spark = rows.sparkSession
     if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows, *by, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark))))
+        rows = first_rows(
+            rows, *by, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark)))
+        )
     return first_rows(rows, *by)
 
 

@@ -41,8 +41,10 @@ class Bounds:
         return {"lo": F.lit(self.lo).cast("double"), "hi": F.lit(self.hi).cast("double")}
 
     def keeps(self, value: Column) -> Column:
-        """Whether a row with this value survives the trim."""
-        return is_kept(value, **self.columns())
+        """A filter for the rows that survive the trim, simple enough to reach a Parquet scan."""
+        if self.lo is None or min(self.lo, self.hi) <= 0:
+            return F.lit(True)
+        return (value > self.lo) & (value < self.hi)
 
 
 def trim_applies(lo: Column, hi: Column) -> Column:
@@ -99,7 +101,9 @@ def bounds_report(rows: DataFrame, measures: Sequence[str], limits: Limits = Lim
         tallies.unionByName(placeholders)
         .join(F.broadcast(bounds), "measure", "left")
         .groupBy(
-            "measure", F.zeroifnull("n").alias("n"), lo, hi, trim_applies(lo, hi).alias("trim_applies")
+            "measure", F.zeroifnull("n").alias("n"), lo, hi, trim_applies(lo, hi).alias(
+                "trim_applies"
+            )
         )
         .agg(F.sum(kept).alias("kept"))
     )

@@ -14,8 +14,9 @@ from payloom.operators.currency import RateSnapshot, currency_code, rate_snapsho
 from payloom.operators.ranking import with_position, with_running_total
 from payloom.operators.trimming import Limits, approximate_bounds, exact_bounds
 from payloom.scratch import materialize
-from payloom.sources.exports import accepted_records, parse_export_records, rejected_records
+from payloom.sources.exports import accepted_records, read_exports, rejected_records
 from payloom.sources.files import write_document
+from payloom.sources.rates import read_rates
 from payloom.sources.tables import FileFormat, read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -86,20 +87,22 @@ def clean(
 
 def current_rates(spark: SparkSession, rates: str) -> RateSnapshot:
     """The newest rates of the stored rate table."""
-    return rate_snapshot(read_table(spark, rates, schemas.RATES))
+    return rate_snapshot(read_rates(spark, rates))
 
 
 def run_cleaning(
     spark: SparkSession, responses: str, rates: str, output: str, file_format: FileFormat = "csv"
 ) -> CleaningResult:
     """Store the converted table of a response table. ``id`` counts responses in export order."""
-    numbered, _ = with_position(read_table(spark, responses, schemas.RESPONSES), "response_id", "id")
+    numbered, _ = with_position(
+        read_table(spark, responses, schemas.RESPONSES), "response_id", "id"
+    )
     return _store_converted(numbered, current_rates(spark, rates), output, file_format)
 
 
-def run_export_scan(spark: SparkSession, records: str, output: str, quarantine: str) -> DataFrame:
+def run_export_scan(spark: SparkSession, exports: str, output: str, quarantine: str) -> DataFrame:
     """Store the accepted records of raw exports as a table and set the others aside."""
-    parsed = materialize(parse_export_records(read_table(spark, records, schemas.EXPORT_RECORDS)))
+    parsed = materialize(read_exports(spark, exports))
     write_table(accepted_records(parsed), output)
     write_table(rejected_records(parsed), quarantine)
     return parsed.select("file_id", "record_no", "status", *schemas.ANSWER_COLUMNS)
@@ -107,14 +110,14 @@ def run_export_scan(spark: SparkSession, records: str, output: str, quarantine:
 
 def run_export_cleaning(
     spark: SparkSession,
-    records: str,
+    exports: str,
     rates: str,
     output: str,
     quarantine: str,
     file_format: FileFormat = "csv",
 ) -> CleaningResult:
     """Store the converted table of raw exports. ``id`` counts accepted records, file by file."""
-    parsed = parse_export_records(read_table(spark, records, schemas.EXPORT_RECORDS))
+    parsed = read_exports(spark, exports)
     write_table(rejected_records(parsed), quarantine)
     place = ["file_id", "record_no"]
     answers = accepted_records(parsed).select(*place, *KEPT_QUESTIONS)
@@ -151,8 +154,12 @@ def _store_converted(
         (F.count("*") - F.count_if("_answered")).alias("missing_salaries"),
         (F.count_if("_answered") - F.count("salary")).alias("unparsed_salaries"),
     )
-    result = CleaningResult(write_table(converted.drop("_answered"), output, file_format), **counts.get)
-    write_document(numbered.sparkSession, f"{output}/_report.json", {**counts.get, "rate_day": rates.day})
+    result = CleaningResult(
+        write_table(converted.drop("_answered"), output, file_format), **counts.get
+    )
+    write_document(
+        numbered.sparkSession, f"{output}/_report.json", {**counts.get, "rate_day": rates.day}
+    )
     logger.info(
         "Converted %d responses; %d salaries are missing and %d could not be parsed",
         result.rows,

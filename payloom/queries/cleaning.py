@@ -52,7 +52,8 @@ def trim_survey_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = approximate_bounds(converted, "salary_usd")
     kept = bounds.keeps(F.col("salary_usd"))
     write_table(converted.where(kept), new_workspace(spark, "trim_survey_approx"))
-    return converted.select("response_id", "salary_usd").withColumns({**bounds.columns(), "kept": kept})
+    verdict = {**bounds.columns(), "kept": kept.eqNullSafe(True)}
+    return converted.select("response_id", "salary_usd").withColumns(verdict)
 
 
 def trim_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ CATEGORICAL_QUESTIONS = (
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw exports with its status and answers; rejected ones are set aside."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "scan_tsv")
-    return run_export_scan(spark, data.path("export_records"), f"{out}/accepted", f"{out}/quarantine")
+    return run_export_scan(
+        spark, data.path("export_records"), f"{out}/accepted", f"{out}/quarantine"
+    )
 
 
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +63,9 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country, education and experience answers that no lookup lists yet."""
     data = Dataset(spark, data_dir)
     return answers.unmapped_answers(data.responses, data.lookups())
+
+
+def unparsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of writing money that yield no amount, and how many responses each one costs."""
+    responses = Dataset(spark, data_dir).responses
+    return answers.unparsed_amounts(responses, ["annual_salary", "other_comp"])

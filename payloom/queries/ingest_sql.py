@@ -1,6 +1,13 @@
 """The results of the ingest queries, stated in DuckDB SQL."""
 
-from payloom.queries.common_sql import country_spelling, listed, present, stripped, union_all
+from payloom.queries.common_sql import (
+    amount,
+    country_spelling,
+    listed,
+    present,
+    stripped,
+    union_all,
+)
 from payloom.queries.ingest import CATEGORICAL_QUESTIONS
 from payloom.schemas import ANSWER_COLUMNS, QUESTION_HEADERS, RESPONSES
 
@@ -9,8 +16,8 @@ _FIELD = r'(?:"(?:[^"]|"")*"|[^"\t][^\t]*|)\t'
 
 def _cells(columns) -> str:
     return union_all(
-        f"SELECT '{name}' AS column_name, {name}::VARCHAR AS raw, {present('raw')} AS cell"
-        " FROM survey_responses"
+        f"SELECT response_id, '{name}' AS column_name, {name}::VARCHAR AS raw,"
+        f" {present('raw')} AS cell FROM survey_responses"
         for name in columns
     )
 
@@ -83,3 +90,9 @@ SELECT question, answer, count(*) AS responses, min(response_id) AS first_respon
 FROM (FROM countries ANTI JOIN answer_aliases USING (question, answer)
       UNION ALL FROM years ANTI JOIN answer_ordinals USING (question, answer))
 WHERE answer IS NOT NULL GROUP BY ALL"""
+
+UNPARSED_AMOUNTS = rf"""
+SELECT column_name, regexp_replace(cell, '\p{{Nd}}+', '9', 'g') AS shape, count(*) AS responses,
+       min(response_id) AS first_response_id, arg_min(cell, response_id) AS example
+FROM ({_cells(["annual_salary", "other_comp"])})
+WHERE cell IS NOT NULL AND {amount("cell")} IS NULL GROUP BY ALL"""

@@ -4,11 +4,14 @@ from payloom.queries import common_sql
 from payloom.queries.common_sql import (
     KEPT_CATEGORIES,
     aliased,
+    country_spelling,
     flags,
+    normal_title,
     ordinal,
     present,
     stripped,
     title,
+    union_all,
 )
 from payloom.schemas import SENIORITY_FLAGS
 
@@ -50,6 +53,34 @@ SELECT DISTINCT edit_id,
        {title("job_title")} AS title, {flags("job_title")}
 FROM response_edits"""
 
+_STEPS = {
+    "currency_alias": (
+        "currency",
+        f"CASE WHEN typed = 'AUD/NZD' THEN 'AUD' ELSE coalesce({present('typed')}, 'nan') END",
+    ),
+    "age_bucket": ("age", aliased("age", "typed")),
+    "gender_merge": (
+        "gender",
+        f"coalesce({aliased('gender', 'typed')}, 'Other or prefer not to answer')",
+    ),
+    "education_ordinal": ("education", ordinal("education", "typed")),
+    "experience_ordinal": ("years_field_experience", ordinal("experience", "typed")),
+    "country_normalize": ("country", country_spelling("typed")),
+    "country_region": ("country", aliased("country", "typed")),
+    "title_normalize": ("job_title", normal_title("typed")),
+    "title_seniority": (
+        "job_title",
+        f"regexp_extract({normal_title('typed')}, '^({'|'.join(SENIORITY_FLAGS)})')",
+    ),
+    "title_strip_levels": ("job_title", title("typed")),
+}
+
+RECODE_AUDIT = union_all(
+    f"""SELECT '{step}' AS step, typed, ({recoded})::VARCHAR AS recoded, responses
+        FROM (SELECT {column} AS typed, count(*) AS responses FROM survey_responses GROUP BY ALL)"""
+    for step, (column, recoded) in _STEPS.items()
+)
+
 MODE_FILL = f"""
 WITH {_education_mode("survey_responses")}
 SELECT response_id, education, coalesce(education, (FROM education_mode)) AS filled,

@@ -34,14 +34,18 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     recoder = Recoder.fit(data.trimmed(), data.lookups(ordinals=False))
     recoded = recoder.transform_requests(valid_requests(data.table("score_requests")))
-    return recoded.select("request_id", "age", "country", "industry", "gender", "title", *NUMERIC_INPUTS)
+    return recoded.select(
+        "request_id", "age", "country", "industry", "gender", "title", *NUMERIC_INPUTS
+    )
 
 
 def request_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request values that the feature rows never had, which the model cannot tell apart."""
     data = Dataset(spark, data_dir)
     requests = valid_requests(data.table("score_requests"))
-    return traffic.unseen_categories(requests, data.table("feature_rows"), data.lookups(ordinals=False))
+    return traffic.unseen_categories(
+        requests, data.table("feature_rows"), data.lookups(ordinals=False)
+    )
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,9 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.drift(requests, data.table("feature_rows"), data.lookups(ordinals=False))
 
 
-def score_batch(spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES) -> DataFrame:
+def score_batch(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+) -> DataFrame:
     """A pay estimate or an error for every request, from a model that was saved and loaded."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "score_batch")
     publish_model(data, f"{out}/models", trees)

@@ -19,7 +19,9 @@ def clean_survey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted table, appended to as the responses arrived."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "clean_survey_stream")
     table = f"{out}/converted"
-    replay(data.responses, out, lambda feed: responses.start_cleaning(spark, feed, data.rates, table))
+    replay(
+        data.responses, out, lambda feed: responses.start_cleaning(spark, feed, data.rates, table)
+    )
     return spark.read.parquet(table)
 
 
@@ -41,7 +43,9 @@ def top_industries_stream(
     """The last published list of the ``count`` most frequent industries."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "top_industries_stream")
     table = f"{out}/industries"
-    replay(data.responses, out, lambda feed: responses.start_top_industries(spark, feed, table, count))
+    replay(
+        data.responses, out, lambda feed: responses.start_top_industries(spark, feed, table, count)
+    )
     return KeyedTable(spark, table, ["industry"]).read()
 
 
@@ -65,7 +69,9 @@ def request_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return KeyedTable(spark, table, ["sent_day", "sent_hour"]).read()
 
 
-def score_stream(spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES) -> DataFrame:
+def score_stream(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+) -> DataFrame:
     """One estimate or error per request, given as the requests arrived."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "score_stream")
     models, scores, quarantine = f"{out}/models", f"{out}/scores", f"{out}/quarantine"

@@ -18,7 +18,9 @@ from payloom.scratch import materialize, new_workspace
 from payloom.sources.tables import write_table
 
 
-def min_support_filter(spark: SparkSession, data_dir: str, above: int = groups.THIN_GROUP) -> DataFrame:
+def min_support_filter(
+    spark: SparkSession, data_dir: str, above: int = groups.THIN_GROUP
+) -> DataFrame:
     """The responses whose title has more than ``above`` salaries to learn from."""
     titled = with_title(Dataset(spark, data_dir).responses, "job_title")
     rows = titled.select("response_id", "title", amount(F.col("annual_salary")).alias("salary"))
@@ -27,9 +29,13 @@ def min_support_filter(spark: SparkSession, data_dir: str, above: int = groups.T
 
 def group_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response with the mean and spread of USD pay for its title."""
-    rows = with_title(Dataset(spark, data_dir).converted()).select("response_id", "title", "salary_usd")
+    rows = with_title(Dataset(spark, data_dir).converted()).select(
+        "response_id", "title", "salary_usd"
+    )
     attached = groups.with_target_statistics(rows, "title", "salary_usd")
-    return attached.select(*rows.columns, "support", "mean", "std").withColumnsRenamed(PAY_STATISTIC_NAMES)
+    return attached.select(*rows.columns, "support", "mean", "std").withColumnsRenamed(
+        PAY_STATISTIC_NAMES
+    )
 
 
 def target_stats_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +45,9 @@ def target_stats_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = groups.training_totals(rows, "title", "salary_usd")
     stored = write_table(totals, new_workspace(spark, "target_stats_holdout"))
     encoded = groups.with_peer_mean(rows, stored, "title", "salary_usd")
-    return encoded.select("id", "side", "title", "peers", F.col("peer_mean").alias("job_salary_mean"))
+    return encoded.select(
+        "id", "side", "title", "peers", F.col("peer_mean").alias("job_salary_mean")
+    )
 
 
 def frequent_titles_approx(
@@ -61,7 +69,9 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     responses = _titles(data).select(F.lit("response").alias("origin"), "response_id", "title")
     requests = with_title(valid_requests(data.table("score_requests")))
-    documents = responses.union(materialize(requests.select(F.lit("request"), "request_id", "title")))
+    documents = responses.union(
+        materialize(requests.select(F.lit("request"), "request_id", "title"))
+    )
     vocabulary = Vocabulary.fit(materialize(distinct_titles(responses)))
     weighted = vocabulary.transform(documents.toDF("origin", "id", "title"))
     return weighted.select("origin", "id", F.inline("vector"))
@@ -95,9 +105,9 @@ def cluster_assign(
 def cluster_profile(
     spark: SparkSession, data_dir: str, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
-    """Each title cluster's size, leading terms, typical titles and USD pay."""
+    """Each title cluster's size, leading terms, typical titles and USD pay without outliers."""
     data = Dataset(spark, data_dir)
-    return pay.cluster_profile(cluster_titles(_titles(data), settings), with_title(data.converted()))
+    return pay.cluster_profile(cluster_titles(_titles(data), settings), with_title(data.trimmed()))
 
 
 def _titles(data: Dataset) -> DataFrame:

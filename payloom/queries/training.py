@@ -23,7 +23,7 @@ from payloom.scratch import materialize, new_workspace
 from payloom.sources.files import write_document
 from payloom.sources.tables import write_table
 
-PREVIEW_TREES = TreeSettings(trees=10, max_depth=5)
+PREVIEW_TREES = TreeSettings(trees=10, max_depth=4)
 PREVIEW_SEARCH = SearchSettings(trials=3, patience=5)
 
 
@@ -49,6 +49,13 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_slots(features, slots, TEXT_INPUTS, "id")
 
 
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows as a plain numeric table, with a named column for each training category."""
+    split = Dataset(spark, data_dir).split()
+    encoder = Encoder.fit(sides(split)[0].select(*INPUTS))
+    return split.select("id", "side", LABEL, *encoder.unscaled())
+
+
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mean and deviation of every encoded input."""
     training, _ = sides(Dataset(spark, data_dir).split())
@@ -66,7 +73,9 @@ def scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows predicted by the training mean of their experience band, as a yardstick."""
     means = validation.band_means(*sides(Dataset(spark, data_dir).split()), "experience")
-    predictions = means.select("id", "experience", "support", F.col(LABEL).alias("actual"), "predicted")
+    predictions = means.select(
+        "id", "experience", "support", F.col(LABEL).alias("actual"), "predicted"
+    )
     metrics = regression_metrics(predictions).first().asDict()
     write_document(spark, f"{new_workspace(spark, 'baseline_model')}/metrics.json", metrics)
     return predictions
@@ -103,14 +112,18 @@ def param_search(
     return trial_table(spark, trials, holdout.baseline_mae)
 
 
-def cross_validate(spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+) -> DataFrame:
     """Every labelled row as predicted by a model that never saw its fold."""
     predictions = materialize(validation.cross_validate(Dataset(spark, data_dir).labelled(), trees))
     write_table(regression_metrics(predictions, ["fold"]), new_workspace(spark, "cross_validate"))
     return predictions
 
 
-def learning_curve(spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = replace(PREVIEW_TREES, trees=5)
+) -> DataFrame:
     """Fitted and held-out R-squared for ten amounts of training data, over five folds."""
     return validation.learning_curve(sides(Dataset(spark, data_dir).split())[0], trees)
 
@@ -130,7 +143,9 @@ def train_evaluate(
     search: SearchSettings = PREVIEW_SEARCH,
 ) -> DataFrame:
     """The validation rows as predicted by the tuned and stored model, with the absolute error."""
-    features, out = Dataset(spark, data_dir).path("feature_rows"), new_workspace(spark, "train_evaluate")
+    features, out = Dataset(spark, data_dir).path("feature_rows"), new_workspace(
+        spark, "train_evaluate"
+    )
     predictions = run_training(spark, features, out, trees, search).predictions
     return with_diff(predictions).select("id", "actual", "predicted", "diff")
 

@@ -48,7 +48,9 @@ class KeyedTable:
         newest = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*snapshot.columns), "_batch").alias("_row")
         )
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        # Nulls inside a struct compare as equal, so null is a key like any other.
+        key = F.struct(*self.keys)
+        untouched = snapshot.join(changes.select(key.alias("_key")), key == F.col("_key"), "anti")
         return newest.select("_row.*").unionByName(untouched)
 
     def replace(self, rows: DataFrame, **properties: Any) -> Version:

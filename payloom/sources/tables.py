@@ -6,7 +6,7 @@ from typing import Any, Literal
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from payloom.schemas import require_schema
 from payloom.scratch import materialize
@@ -14,31 +14,51 @@ from payloom.sources.files import first_data_file
 
 FileFormat = Literal["csv", "parquet"]
 
-# Spark's defaults trim values, escape with backslashes and rewrite line breaks inside quotes.
+# Spark's defaults trim values, escape with backslashes, drop NULs and rewrite line breaks.
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_CSV_READ = {
+    **_CSV,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # An empty field is null anyway. A mark that no text holds keeps "" an empty string.
+    "nullValue": "\uffffnull\uffff",
+}
 # A file with line breaks inside quotes cannot be split between tasks, so none may grow large.
 _CSV_WRITE = {**_CSV, "maxRecordsPerFile": 1_000_000}
 
 
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` are named as comma-separated ones, compressed or not."""
+    return ".csv" in (first_data_file(spark, path) or "")
+
+
+def read_csv(spark: SparkSession, path: str, declared: StructType = StructType()) -> DataFrame:
+    """Comma-separated files with a header. Declared columns, found by name, get their type."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    reader = spark.read.options(**{**_CSV_READ, "lineSep": line_end})
+    typed = {field.name: field for field in declared}
+    header = reader.csv(path).schema
+    return reader.csv(path, StructType([typed.get(field.name, field) for field in header]))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a stored table, Parquet unless its files are named ``.csv``.
+    """The declared columns of a stored table, be it Parquet or comma-separated files.
 
     Raises ``SchemaError`` for an absent or mistyped column, where Spark would read nulls.
     """
-    if _is_csv(spark, path):
-        header = spark.read.options(**_CSV_READ).csv(path).columns
-        in_file_order = StructType(
-            [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-        )
-        require_schema(in_file_order, schema, path)
-        return spark.read.options(**_CSV_READ).csv(path, in_file_order).select(*schema.names)
+    if is_csv(spark, path):
+        rows = read_csv(spark, path, schema)
+        require_schema(rows.schema, schema, path)
+        return rows.select(*schema.names)
     require_schema(spark.read.parquet(path).schema, schema, path)
     return spark.read.schema(schema).parquet(path)
 
@@ -46,7 +66,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_for_many_passes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """As ``read_table``, but text files are parsed only once. Parquet is cheap to read again."""
     rows = read_table(spark, path, schema)
-    return materialize(rows) if _is_csv(spark, path) else rows
+    return materialize(rows) if is_csv(spark, path) else rows
 
 
 def write_table(rows: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
@@ -69,7 +89,3 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(collected) > limit:
         raise ValueError(f"Expected at most {limit:,} {what}")
     return collected
-
-
-def _is_csv(spark: SparkSession, path: str) -> bool:
-    return ".csv" in (first_data_file(spark, path) or "")

@@ -23,7 +23,9 @@ from payloom.sources.tables import small_table
 from payloom.streaming.feed import Feed
 
 
-def start_cleaning(spark: SparkSession, feed: Feed, rates: RateSnapshot, output: str) -> StreamingQuery:
+def start_cleaning(
+    spark: SparkSession, feed: Feed, rates: RateSnapshot, output: str
+) -> StreamingQuery:
     """Append arriving responses to a converted table, each exactly once."""
     converted = clean(feed.read(spark, RESPONSES), rates)
     return feed.start(converted.writeStream.format("parquet").option("path", output))
@@ -34,7 +36,9 @@ def start_title_statistics(
 ) -> StreamingQuery:
     """Upsert the pay statistics of every title that a batch touches and that is not too thin."""
     paid = with_title(clean(feed.read(spark, RESPONSES), rates))
-    statistics = target_statistics(paid, "title", "salary_usd").withColumnsRenamed(PAY_STATISTIC_NAMES)
+    statistics = target_statistics(paid, "title", "salary_usd").withColumnsRenamed(
+        PAY_STATISTIC_NAMES
+    )
 
     def publish(changed: DataFrame, batch: int) -> None:
         table = KeyedTable(changed.sparkSession, output, ["title"])
@@ -51,7 +55,9 @@ def start_top_industries(
     Counts only grow, so the new list is found among the old list and the industries that the
     batch touched. The long tail stays in the state store and is not read.
     """
-    industries = feed.read(spark, RESPONSES).select(industry_spelling(F.col("industry")).alias("industry"))
+    industries = feed.read(spark, RESPONSES).select(
+        industry_spelling(F.col("industry")).alias("industry")
+    )
     counts = industries.dropna().groupBy("industry").agg(F.count("*").alias("responses"))
 
     def publish(changed: DataFrame, batch: int) -> None:

@@ -1,16 +1,31 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from payloom.learning.boosting import TreeSettings
+from payloom.learning.kmeans import KMeansSettings
+from payloom.learning.pay_model import FeatureSettings
+from payloom.learning.tuning import SearchSettings
 from payloom.queries.dataset import TABLES
+from payloom.sources.tables import small_table
+
+# Budgets for tests of how jobs behave, as opposed to how good their models are.
+FEW_TREES = TreeSettings(trees=2, max_depth=3)
+FEW_TRIALS = SearchSettings(trials=1)
+FEW_RESTARTS = FeatureSettings(clusters=KMeansSettings(restarts=1))
 
 
 def arrow_table(schema: StructType, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
@@ -18,11 +33,35 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping[str, Any]]) -> pa.Tab
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def table_of(spark: SparkSession, schema: StructType, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+def table_of(
+    spark: SparkSession, schema: StructType, rows: Iterable[Mapping[str, Any]]
+) -> DataFrame:
     """As ``arrow_table``, in Spark."""
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_dataset(folder: Path, tables: Mapping[str, list[dict[str, Any]]]) -> str:
+    """Store every input table in ``folder``; one that is not given has no rows."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]
+) -> list[Any]:
+    """What a column function makes of each text."""
+    rows = small_table(spark, enumerate(texts), "place int, text string")
+    return column(rows.withColumn("result", function(F.col("text"))), "result", "place")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def column(rows: DataFrame, name: str, by: str) -> list[Any]:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[by])]
@@ -47,7 +86,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
+        (
+            field.name,
+            f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type),
+        )
         for field in table.schema
     ]
 
