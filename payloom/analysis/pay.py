@@ -43,9 +43,8 @@ def pay_by_segment(rows: DataFrame, pay: str, dimensions: Sequence[str]) -> Data
     )
     segment = ["detail", *dimensions]
     tallies = levels.groupBy(*segment, pay).agg(F.sum("occurrences").alias("occurrences"))
-    return quantiles_of_tally(tallies, pay, QUARTILES, segment).withColumnRenamed(
-        "mean", f"mean_{pay}"
-    )
+    benchmarks = quantiles_of_tally(tallies, pay, QUARTILES, segment)
+    return benchmarks.withColumnRenamed("mean", f"mean_{pay}")
 
 
 def top_paid_titles(rows: DataFrame, group: str, count: int = 10) -> DataFrame:
@@ -81,16 +80,12 @@ def seniority_premium(rows: DataFrame) -> DataFrame:
 
 
 def approximate_title_quartiles(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Sketched quartiles of USD pay for every title, each off by at most ``1 / accuracy`` in rank."""
+    """Sketched quartiles of USD pay per title, each off by at most ``1 / accuracy`` in rank."""
+    estimates = F.percentile_approx("salary_usd", list(QUARTILES.values()), accuracy)
     sketched = (
         with_title(rows)
         .groupBy("title")
-        .agg(
-            F.count("salary_usd").alias("n"),
-            F.percentile_approx("salary_usd", list(QUARTILES.values()), accuracy).alias(
-                "quartiles"
-            ),
-        )
+        .agg(F.count("salary_usd").alias("n"), estimates.alias("quartiles"))
     )
     quartiles = [F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)]
     return sketched.where(F.col("n") > THIN_GROUP).select("title", "n", *quartiles)

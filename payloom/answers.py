@@ -76,7 +76,9 @@ DEFAULT_ALIASES = {
     },
     "gender": {UNDISCLOSED_GENDER: UNDISCLOSED_GENDER, "Prefer not to answer": UNDISCLOSED_GENDER},
     "country": {
-        spelling: region for region, spellings in _REGION_SPELLINGS.items() for spelling in spellings
+        spelling: region
+        for region, spellings in _REGION_SPELLINGS.items()
+        for spelling in spellings
     },
 }
 

@@ -79,7 +79,12 @@ class Commands:
         run_cleaning(self.spark, responses, rates, output, file_format)
 
     def clean_exports(
-        self, exports: str, rates: str, output: str, quarantine: str, file_format: FileFormat = "csv"
+        self,
+        exports: str,
+        rates: str,
+        output: str,
+        quarantine: str,
+        file_format: FileFormat = "csv",
     ) -> None:
         """Turn tab-separated exports into the converted table, setting bad records aside."""
         run_export_cleaning(self.spark, exports, rates, output, quarantine, file_format)
@@ -103,7 +108,8 @@ class Commands:
         file_format: FileFormat = "csv",
     ) -> None:
         """Build the feature table and save the recodes and title clusters behind it."""
-        lookups, settings = AnswerLookups.read(self.spark, aliases, ordinals), self.settings.features
+        lookups = AnswerLookups.read(self.spark, aliases, ordinals)
+        settings = self.settings.features
         run_features(self.spark, trimmed, output, featurizer, lookups, settings, file_format)
 
     def train(self, features: str, output: str, file_format: FileFormat = "csv") -> None:
@@ -191,30 +197,36 @@ class Commands:
     def stream_clean(self, feed: Feed, rates: str, output: str) -> None:
         """Append arriving responses to a converted table."""
         snapshot = current_rates(self.spark, rates)
-        response_streams.start_cleaning(self.spark, feed, snapshot, output).awaitTermination()
+        stream = response_streams.start_cleaning(self.spark, feed, snapshot, output)
+        stream.awaitTermination()
 
     def stream_titles(self, feed: Feed, rates: str, output: str) -> None:
         """Keep pay statistics per job title current."""
         snapshot = current_rates(self.spark, rates)
-        response_streams.start_title_statistics(self.spark, feed, snapshot, output).awaitTermination()
+        stream = response_streams.start_title_statistics(self.spark, feed, snapshot, output)
+        stream.awaitTermination()
 
     def stream_industries(self, feed: Feed, output: str) -> None:
         """Keep the list of the most frequent industries current."""
         count = self.settings.recodes.industries
-        response_streams.start_top_industries(self.spark, feed, output, count).awaitTermination()
+        stream = response_streams.start_top_industries(self.spark, feed, output, count)
+        stream.awaitTermination()
 
     def stream_quantiles(self, feed: Feed, rates: str, output: str) -> None:
         """Keep approximate outlier bounds and median pay current."""
         snapshot = current_rates(self.spark, rates)
-        response_streams.start_pay_quantiles(self.spark, feed, snapshot, output).awaitTermination()
+        stream = response_streams.start_pay_quantiles(self.spark, feed, snapshot, output)
+        stream.awaitTermination()
 
     def stream_scores(self, feed: Feed, models: str, output: str, quarantine: str) -> None:
         """Score arriving requests, always with the latest model."""
-        request_streams.start_scoring(self.spark, feed, models, output, quarantine).awaitTermination()
+        stream = request_streams.start_scoring(self.spark, feed, models, output, quarantine)
+        stream.awaitTermination()
 
     def stream_traffic(self, feed: Feed, output: str) -> None:
         """Keep hourly counts of the scoring feed current."""
-        request_streams.start_traffic_counts(self.spark, feed, output).awaitTermination()
+        stream = request_streams.start_traffic_counts(self.spark, feed, output)
+        stream.awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -17,7 +17,9 @@ def json_object(payload: Column, names: Sequence[str]) -> Column:
     an error, and finds nothing else in the list, only if the payload was exactly one object.
     """
     seal = F.md5(payload)
-    sealed = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(
+        F.lit('{"items":['), payload, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]}')
+    )
     item_type = ", ".join(f"`{name}`: string" for name in names)
     envelope = F.from_json(
         sealed,

@@ -50,7 +50,7 @@ def present(text: Column, otherwise: str | None = None) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """The text without leading and trailing white space of any kind (``trim`` knows only spaces)."""
+    """The text without white space of any kind at its ends; ``trim`` knows only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

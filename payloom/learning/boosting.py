@@ -1,16 +1,18 @@
 """Squared-error boosted regression trees on encoded inputs, fitted by MLlib."""
 
 import math
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Any, Self
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.numbers import finite
+from payloom.functions.numbers import deviation, finite
 from payloom.learning.encoding import Encoder
 from payloom.learning.weights import in_parcels
+from payloom.operators.metrics import r_squared
 from payloom.schemas import INPUTS, LABEL
 from payloom.scratch import materialize, materialize_measured
 from payloom.sources.files import read_document, write_document
@@ -96,12 +98,18 @@ class TrainingSet:
     rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, encoder: Encoder | None = None) -> Self:
-        """Pool and encode labelled rows, with an encoder learned from them unless one is given."""
+    def of(cls, rows: DataFrame, encoder: Encoder | None = None, apart: Sequence[str] = ()) -> Self:
+        """Pool and encode labelled rows, with an encoder learned from them unless one is given.
+
+        Rows that differ in a column of ``apart`` are not pooled, so subsets can be chosen by it.
+        """
         encoder = encoder or Encoder.fit(rows.select(*INPUTS))
+        keys = [*encoder.inputs, *apart]
         pooled, size = materialize_measured(
-            rows.groupBy(*encoder.inputs).agg(
-                F.count("*").alias("_rows"), F.round(F.avg(LABEL), _LABEL_DECIMALS).alias(LABEL)
+            rows.groupBy(*keys).agg(
+                F.count("*").alias("_rows"),
+                F.round(F.avg(LABEL), _LABEL_DECIMALS).alias(LABEL),
+                deviation(F.col(LABEL), sample=False).alias("_deviation"),
             ),
             pools=F.count("*"),
             total=F.sum("_rows"),
@@ -109,11 +117,30 @@ class TrainingSet:
         if not size["pools"]:
             raise ValueError("There are no labelled rows to learn from")
         heaviest = math.ceil(size["total"] * _HEAVIEST_PARCEL_SHARE)
-        parcels = in_parcels(pooled, encoder.inputs, "_rows", heaviest, size["pools"])
-        points = materialize(
-            encoder.vectorize(parcels, "_features").select("_features", LABEL, "_rows")
+        parcels = in_parcels(pooled, keys, "_rows", heaviest, size["pools"])
+        points = encoder.vectorize(parcels, "_features").drop(*encoder.inputs)
+        return cls(encoder, materialize(points), size["total"])
+
+    def subset(self, condition: Column, rows: int) -> Self:
+        """The ``rows`` rows that meet a condition on the columns that were kept apart."""
+        if not rows:
+            raise ValueError("There are no labelled rows to learn from")
+        return replace(self, points=self.points.where(condition), rows=rows)
+
+    def r_squared(self, model: Regressor, part: Column) -> dict[Any, float]:
+        """The R-squared of a model fitted here on each non-null ``part``, from the pools alone."""
+        label, within = F.col(LABEL), F.pow("_deviation", 2)
+
+        def mean(value: Column) -> Column:
+            return F.sum(value * F.col("_rows")) / F.sum("_rows")
+
+        score = r_squared(
+            squared_error=mean(F.pow(label - F.col("predicted"), 2) + within),
+            variance=mean(label * label + within) - F.pow(mean(label), 2),
+            is_constant=(F.min(label) == F.max(label)) & (F.max(within) == 0),
         )
-        return cls(encoder, points, size["total"])
+        judged = self.points.withColumn("_part", part).dropna(subset="_part")
+        return dict(model.trees.transform(judged).groupBy("_part").agg(score).collect())
 
     def fit(self, settings: TreeSettings) -> Regressor:
         """Grow the trees."""

@@ -25,18 +25,18 @@ def error_summary() -> list[Column]:
     ]
 
 
-def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n`` scored and ``skipped`` other rows, ``mae`` and ``r2``, in one pass.
+def r_squared(squared_error: Column, variance: Column, is_constant: Column) -> Column:
+    """The explained share of the variance. For equal actuals: 1 if there is no error, else 0."""
+    unexplained = F.try_divide(squared_error, variance)
+    return F.when(is_constant, (squared_error == 0).cast("double")).otherwise(1 - unexplained)
+
 
-    R-squared needs two rows. If all actuals are equal it is 1 for exact predictions, else 0.
-    """
+def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n`` scored and ``skipped`` other rows, ``mae`` and, given two rows, ``r2``."""
     diff = F.col("diff")
     actual = F.when(diff.isNotNull(), F.col("actual"))
-    r2 = (
-        F.when(F.count(diff) < 2, None)
-        .when(F.min(actual) == F.max(actual), (F.max(diff) == 0).cast("double"))
-        .otherwise(1 - F.try_divide(F.avg(diff * diff), F.var_pop(actual)))
-    )
+    explained = r_squared(F.avg(diff * diff), F.var_pop(actual), F.min(actual) == F.max(actual))
+    r2 = F.when(F.count(diff) >= 2, explained)
     return (
         with_diff(predictions)
         .groupBy(*by)

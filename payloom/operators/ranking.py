@@ -43,7 +43,7 @@ def with_running_total(
     """Add ``before``, the weight sorted ahead of each row in its group, and the group's ``total``.
 
     Without a weight every row counts 1, which makes ``before`` a 0-based position. The order must
-    have no ties within a group.
+    have no ties within a group, and no weight may be null or negative.
 
     Rows are range-partitioned, so a large group spreads over many ranges and each window covers
     one range only. Ranges come from a sample; materializing pins them for both uses below.

@@ -100,10 +100,7 @@ def bounds_report(rows: DataFrame, measures: Sequence[str], limits: Limits = Lim
     return (
         tallies.unionByName(placeholders)
         .join(F.broadcast(bounds), "measure", "left")
-        .groupBy(
-            "measure", F.zeroifnull("n").alias("n"), lo, hi, trim_applies(lo, hi).alias(
-                "trim_applies"
-            )
-        )
+        .withColumns({"n": F.zeroifnull("n"), "trim_applies": trim_applies(lo, hi)})
+        .groupBy("measure", "n", "lo", "hi", "trim_applies")
         .agg(F.sum(kept).alias("kept"))
     )

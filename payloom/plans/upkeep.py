@@ -62,7 +62,7 @@ class ConvertedStore:
         return size["count"]
 
     def reprice(self, rates: RateSnapshot) -> DataFrame:
-        """Put other rates in force, writing only the rows they change; return the changes in pay."""
+        """Put other rates in force, writing only the rows they change; return the pay changes."""
         before = {"old_usd": F.col("salary_usd"), "old_currency": F.col("new_currency")}
         same_pay = F.col("salary_usd").eqNullSafe(F.col("old_usd"))
         same_row = same_pay & (F.col("new_currency") == F.col("old_currency"))
@@ -126,7 +126,10 @@ class ScoreStore:
             scores = registry.load(version).score(due, keep=["previous_predicted"])
             self.table.upsert(
                 scores.select(
-                    "request_id", F.lit(version).alias("model_version"), "previous_predicted", "predicted"
+                    "request_id",
+                    F.lit(version).alias("model_version"),
+                    "previous_predicted",
+                    "predicted",
                 )
             )
         return size["count"]

@@ -76,7 +76,8 @@ def quantile(value: str, percent: int) -> str:
     """Aggregate: the interpolated quantile, with its position in whole hundredths."""
     ordered = f"list({value} ORDER BY {value}) FILTER ({value} IS NOT NULL)"
     position = f"({percent} * (count({value}) - 1))"
-    below, above = f"({ordered})[{position} // 100 + 1]", f"({ordered})[({position} + 99) // 100 + 1]"
+    below = f"({ordered})[{position} // 100 + 1]"
+    above = f"({ordered})[({position} + 99) // 100 + 1]"
     return f"({below} + ({above} - {below}) * ({position} % 100) / 100)::DOUBLE"
 
 

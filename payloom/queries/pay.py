@@ -18,9 +18,8 @@ def top_paid_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten titles with the highest median pay in each country group of the trimmed table."""
     data = Dataset(spark, data_dir)
     grouped = with_country_group(data.trimmed(), data.lookups(ordinals=False))
-    return pay.top_paid_titles(grouped, "country_group").withColumnRenamed(
-        "country_group", "country"
-    )
+    ranked = pay.top_paid_titles(grouped, "country_group")
+    return ranked.withColumnRenamed("country_group", "country")
 
 
 def seniority_premium(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def model_roundtrip(
 def retrain_and_rescore(
     spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
 ) -> DataFrame:
-    """The stored scores after the edits were merged and a second model version replaced the first."""
+    """The stored scores after the edits were merged and a second model replaced the first."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "retrain_and_rescore")
     store, scores = ConvertedStore(spark, f"{out}/converted"), ScoreStore(spark, f"{out}/scores")
     registry, lookups = ModelRegistry(spark, f"{out}/models"), data.lookups()

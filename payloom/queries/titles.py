@@ -33,9 +33,8 @@ def group_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id", "title", "salary_usd"
     )
     attached = groups.with_target_statistics(rows, "title", "salary_usd")
-    return attached.select(*rows.columns, "support", "mean", "std").withColumnsRenamed(
-        PAY_STATISTIC_NAMES
-    )
+    in_order = attached.select(*rows.columns, "support", *PAY_STATISTIC_NAMES)
+    return in_order.withColumnsRenamed(PAY_STATISTIC_NAMES)
 
 
 def target_stats_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,10 +143,8 @@ def train_evaluate(
     search: SearchSettings = PREVIEW_SEARCH,
 ) -> DataFrame:
     """The validation rows as predicted by the tuned and stored model, with the absolute error."""
-    features, out = Dataset(spark, data_dir).path("feature_rows"), new_workspace(
-        spark, "train_evaluate"
-    )
-    predictions = run_training(spark, features, out, trees, search).predictions
+    data, out = Dataset(spark, data_dir), new_workspace(spark, "train_evaluate")
+    predictions = run_training(spark, data.path("feature_rows"), out, trees, search).predictions
     return with_diff(predictions).select("id", "actual", "predicted", "diff")
 
 

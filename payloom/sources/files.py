@@ -28,6 +28,16 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def foreign_entry(spark: SparkSession, path: str) -> str | None:
+    """The name of something at ``path`` that writing a table there would not have left, if any."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return next(
+        (name for name in names if not name.startswith(("part-", "_", "._", ".part-"))), None
+    )
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a location that is still free."""
     file_system, origin = _locate(spark, source)

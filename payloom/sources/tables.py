@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from payloom.schemas import require_schema
 from payloom.scratch import materialize
-from payloom.sources.files import first_data_file
+from payloom.sources.files import first_data_file, foreign_entry
 
 FileFormat = Literal["csv", "parquet"]
 
@@ -70,10 +70,16 @@ def read_for_many_passes(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def write_table(rows: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
-    """Store ``rows`` in place of any earlier output and return the stored table."""
-    spark, is_csv = rows.sparkSession, file_format == "csv"
-    rows.write.save(path, file_format, mode="overwrite", **(_CSV_WRITE if is_csv else {}))
-    return spark.read.load(path, file_format, rows.schema, **(_CSV_READ if is_csv else {}))
+    """Store ``rows`` in place of any earlier output and return the stored table.
+
+    A location that holds something other than a Spark table is refused, not cleared.
+    """
+    spark, as_csv = rows.sparkSession, file_format == "csv"
+    foreign = foreign_entry(spark, path)
+    if foreign is not None:
+        raise FileExistsError(f"{path} is not an earlier output: it holds '{foreign}'")
+    rows.write.save(path, file_format, mode="overwrite", **(_CSV_WRITE if as_csv else {}))
+    return spark.read.load(path, file_format, rows.schema, **(_CSV_READ if as_csv else {}))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:

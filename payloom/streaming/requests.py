@@ -4,8 +4,11 @@ A request may be delivered again at any later time, so its id stays in the state
 On a busy feed that store should be RocksDB, as it is in ``payloom.session``.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,13 +54,13 @@ def start_scoring(
         write_table(rejected_requests(requests), f"{quarantine}/batch={batch}")
         write_table(scores, f"{output}/batch={batch}")
 
-    return feed.start(parse_requests(feed.read(spark, REQUESTS)).writeStream.foreachBatch(answer))
+    return feed.start(_new_requests(feed.read(spark, REQUESTS)).writeStream.foreachBatch(answer))
 
 
 def start_traffic_counts(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
-    """Upsert, for each UTC hour, its deliveries and its distinct, invalid and defaulted requests."""
+    """Upsert each UTC hour's deliveries and its distinct, invalid and defaulted requests."""
     deliveries = feed.read(spark, REQUESTS)
-    first_seen = parse_requests(deliveries).select(
+    first_seen = _new_requests(deliveries).select(
         "sent_at", "error", "defaulted", F.lit(True).alias("is_new")
     )
     counts = (
@@ -77,3 +80,17 @@ def start_traffic_counts(spark: SparkSession, feed: Feed, output: str) -> Stream
         table.upsert(changed, batch=batch)
 
     return feed.start(counts.writeStream.outputMode("update").foreachBatch(publish))
+
+
+def _new_requests(deliveries: DataFrame) -> DataFrame:
+    """Each request of a stream once, parsed.
+
+    On a stream Spark drops copies only after the shuffle, so a storm of retries of one request
+    would land in a single task. Dropping the copies within each block of rows first prevents that.
+    """
+
+    def first_of_each(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(np.unique(block["request_id"], return_index=True)[1])
+
+    return parse_requests(deliveries.mapInArrow(first_of_each, deliveries.schema))

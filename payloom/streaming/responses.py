@@ -36,13 +36,12 @@ def start_title_statistics(
 ) -> StreamingQuery:
     """Upsert the pay statistics of every title that a batch touches and that is not too thin."""
     paid = with_title(clean(feed.read(spark, RESPONSES), rates))
-    statistics = target_statistics(paid, "title", "salary_usd").withColumnsRenamed(
-        PAY_STATISTIC_NAMES
-    )
+    statistics = target_statistics(paid, "title", "salary_usd")
 
     def publish(changed: DataFrame, batch: int) -> None:
         table = KeyedTable(changed.sparkSession, output, ["title"])
-        table.upsert(changed.where(F.col("support") > THIN_GROUP), batch=batch)
+        trusted = changed.where(F.col("support") > THIN_GROUP)
+        table.upsert(trusted.withColumnsRenamed(PAY_STATISTIC_NAMES), batch=batch)
 
     return feed.start(statistics.writeStream.outputMode("update").foreachBatch(publish))
 
@@ -64,7 +63,8 @@ def start_top_industries(
         table = KeyedTable(changed.sparkSession, output, ["industry"])
         if table.properties().get("count", count) < count:
             raise ValueError("A longer list needs a new checkpoint and a new output location")
-        leaders = dict(table.read().select("industry", "responses").collect()) if table.exists() else {}
+        listed = table.read().collect() if table.exists() else []
+        leaders = {row.industry: row.responses for row in listed}
         leaders.update(changed.orderBy(F.desc("responses"), "industry").limit(count).collect())
         ranked = sorted(leaders.items(), key=lambda leader: (-leader[1], leader[0]))[:count]
         rows = [(*leader, rank) for rank, leader in enumerate(ranked, start=1)]

@@ -191,7 +191,9 @@ def _feature_rows(draw, ids):
 def _predictions(draw, ids):
     values = [None, float("nan"), float("-inf"), -5.0, *(n * 10_000.5 for n in range(12))]
     runs = {
-        run: [(number, draw.choice(values), draw.choice(values)) for number in draw.sample(ids, 150)]
+        run: [
+            (number, draw.choice(values), draw.choice(values)) for number in draw.sample(ids, 150)
+        ]
         for run in ("a", "B", "é")
     }
     runs["flat"] = [(number, 1.0, 0.1) for number in ids[:7]]

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import Phase, settings
@@ -11,7 +12,7 @@ from payloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from payloom.queries.dataset import Dataset
 from payloom.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import FEW_RESTARTS, FEW_TREES, write_dataset
+from tests.support import FEW_RESTARTS, FEW_TREES, Outcome, physical_plan, write_dataset
 
 # Each example is a Spark job over a batch of values, so there are few and none is shrunk.
 settings.register_profile(
@@ -28,7 +29,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tests are many tiny jobs, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -60,6 +61,32 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """The queries of a module's selected tests. Tiny jobs mostly wait, so they overlap."""
+
+    def run(folder, query, arguments, configuration):
+        session = spark.newSession()
+        for name, value in configuration.items():
+            session.conf.set(name, value)
+        result = query(session, folder, *arguments)
+        return Outcome(folder, physical_plan(result), result.toArrow())
+
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module and (mark := item.get_closest_marker("query")):
+            tables, *call = mark.args
+            started[item] = pool.submit(run, request.getfixturevalue(tables), *call)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started_queries):
+    """What came of the query that the test names with ``runs``."""
+    return started_queries[request.node].result()
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every lookup as too large to broadcast, as it may be on a cluster."""

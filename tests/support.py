@@ -5,11 +5,12 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +29,24 @@ FEW_TRIALS = SearchSettings(trials=1)
 FEW_RESTARTS = FeatureSettings(clusters=KMeansSettings(restarts=1))
 
 
+class Outcome(NamedTuple):
+    """The folder a query ran on, the plan of its result, and its rows."""
+
+    folder: str
+    plan: str
+    rows: pa.Table
+
+
+def runs(
+    query: Callable[..., DataFrame],
+    *arguments: Any,
+    tables: str = "sample_dir",
+    configuration: Mapping[str, str] | None = None,
+) -> pytest.MarkDecorator:
+    """Mark a test as examining the ``outcome`` of a query on the tables that a fixture names."""
+    return pytest.mark.query(tables, query, arguments, configuration or {})
+
+
 def arrow_table(schema: StructType, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """Rows given by column name, with null in every column that a row leaves out."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -5,18 +5,20 @@ import pytest
 from payloom.queries import cleaning, ingest, pay, streams, titles
 from payloom.queries.common_sql import CONVERTED_RESPONSES, present, stripped, title
 from payloom.schemas import ANSWER_COLUMNS
-from tests.support import run_sql
+from tests.support import run_sql, runs
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def on_all_tables(query):
+    """Run a test once for each folder of tables."""
+    folders = ("sample_dir", "awkward_dir", "empty_dir")
+    cases = [pytest.param(name, marks=runs(query, tables=name)) for name in folders]
+    return pytest.mark.parametrize("outcome", cases, indirect=True)
 
 
 @pytest.fixture
-def converted(folder):
+def converted(outcome):
     statement = f"WITH {CONVERTED_RESPONSES} SELECT *, {title('job')} AS title FROM converted"
-    return run_sql(folder, statement).to_pandas()
+    return run_sql(outcome.folder, statement).to_pandas()
 
 
 def assert_near_quantile(estimate, values, share, rank_error):
@@ -28,48 +30,54 @@ def assert_near_quantile(estimate, values, share, rank_error):
         assert (values <= estimate).mean() >= share - rank_error
 
 
-def test_approximate_trim(spark, folder, converted):
-    rows = cleaning.trim_survey_approx(spark, folder).collect()
-    assert sorted(row.response_id for row in rows) == sorted(converted.response_id)
-    for lo, hi in {(row.lo, row.hi) for row in rows}:
+@on_all_tables(cleaning.trim_survey_approx)
+def test_approximate_trim(outcome, converted):
+    rows = outcome.rows.to_pandas()
+    assert sorted(rows.response_id) == sorted(converted.response_id)
+    for lo, hi in set(zip(rows.lo, rows.hi, strict=True)):
         assert_near_quantile(lo, converted.salary_usd, 0.02, 0.001)
         assert_near_quantile(hi, converted.salary_usd, 0.98, 0.001)
-    for row in rows:
-        assert row.kept is (row.salary_usd is not None and row.lo < row.salary_usd < row.hi)
+    assert list(rows.kept) == list((rows.lo < rows.salary_usd) & (rows.salary_usd < rows.hi))
 
 
-def test_title_quartiles(spark, folder, converted):
-    groups = {name: pays for name, pays in converted.groupby("title").salary_usd if pays.count() > 2}
-    rows = pay.title_quantiles_approx(spark, folder).collect()
-    assert {row.title: row.n for row in rows} == {name: pays.count() for name, pays in groups.items()}
+@on_all_tables(pay.title_quantiles_approx)
+def test_title_quartiles(outcome, converted):
+    groups, rows = converted.groupby("title").salary_usd, outcome.rows.to_pylist()
+    sizes = {name: size for name, size in groups.count().items() if size > 2}
+    assert {row["title"]: row["n"] for row in rows} == sizes
     for row in rows:
+        pays = groups.get_group(row["title"])
         for percent in (25, 50, 75):
-            assert_near_quantile(row[f"p{percent}"], groups[row.title], percent / 100, 0.01)
+            assert_near_quantile(row[f"p{percent}"], pays, percent / 100, 0.01)
 
 
-def test_streamed_quantiles(spark, folder, converted):
-    rows = sorted(streams.quantile_bounds_stream(spark, folder).collect())
-    assert [row[:2] for row in rows] == [(p, converted.salary_usd.count()) for p in (2, 50, 98)]
+@on_all_tables(streams.quantile_bounds_stream)
+def test_streamed_quantiles(outcome, converted):
+    rows = outcome.rows.to_pylist()
+    assert sorted(row["pct"] for row in rows) == [2, 50, 98]
     for row in rows:
-        assert_near_quantile(row.estimate, converted.salary_usd, row.pct / 100, 0.002)
+        assert row["n"] == converted.salary_usd.count()
+        assert_near_quantile(row["estimate"], converted.salary_usd, row["pct"] / 100, 0.002)
 
 
-def test_frequent_titles(spark, folder):
+@on_all_tables(titles.frequent_titles_approx)
+def test_frequent_titles(outcome):
     statement = f"SELECT {title('job_title')} AS title FROM survey_responses WHERE title <> ''"
-    counts = run_sql(folder, statement).to_pandas().title.value_counts()
-    total, rows = counts.sum(), titles.frequent_titles_approx(spark, folder).collect()
-    assert {row.title for row in rows} >= set(counts[counts >= 0.005 * total].index)
-    for row in rows:
+    counts = run_sql(outcome.folder, statement).to_pandas().title.value_counts()
+    total, rows = counts.sum(), outcome.rows.to_pandas()
+    assert set(rows.title) >= set(counts[counts >= 0.005 * total].index)
+    for row in rows.itertuples():
         assert row.n == total and counts[row.title] >= 0.004 * total
         assert abs(row.estimate - counts[row.title]) <= 0.001 * total
 
 
-def test_distinct_counts(spark, folder):
-    rows = ingest.distinct_counts_approx(spark, folder).collect()
-    assert sorted(row.column_name for row in rows) == sorted(ANSWER_COLUMNS)
-    for row in rows:
+@on_all_tables(ingest.distinct_counts_approx)
+def test_distinct_counts(outcome):
+    rows = outcome.rows.to_pandas()
+    assert sorted(rows.column_name) == sorted(ANSWER_COLUMNS)
+    for row in rows.itertuples():
         (exact,) = run_sql(
-            folder,
+            outcome.folder,
             f"""SELECT count(cell) AS cells, count(DISTINCT cell) AS raw,
                        count(DISTINCT {stripped("lower(cell)")}) AS tidy
                 FROM (SELECT {present(row.column_name)} AS cell FROM survey_responses)""",

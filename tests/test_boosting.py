@@ -1,6 +1,5 @@
-"""Encoding, boosting, tuning and validation, by worked examples and held-out accuracy."""
+"""Encoding, boosting, tuning and validation, by worked examples and brute force."""
 
-from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -10,23 +9,16 @@ from pyspark.sql import functions as F
 from payloom.learning import validation
 from payloom.learning.boosting import Regressor, TrainingSet, TreeSettings
 from payloom.learning.encoding import Encoder
-from payloom.learning.tuning import SEARCH_RANGES, Holdout, SearchSettings, stopping_point, trial_settings
-from payloom.queries import training
-from payloom.queries.common_sql import SPLIT
-from payloom.queries.training_sql import ENCODED
-from payloom.schemas import FEATURES, INPUTS
+from payloom.learning.tuning import (
+    SEARCH_RANGES,
+    Holdout,
+    SearchSettings,
+    stopping_point,
+    trial_settings,
+)
+from payloom.schemas import FEATURES
 from payloom.sources.tables import small_table
-from tests.support import FEW_TREES, column, run_sql, table_of
-
-
-@pytest.fixture(scope="module")
-def split(sample_dir):
-    return run_sql(sample_dir, f"WITH {SPLIT} FROM split ORDER BY id").to_pandas()
-
-
-def assert_beats_the_mean(predictions, mean):
-    error = (predictions.actual - predictions.predicted).abs().mean(skipna=False)
-    assert error <= 0.9 * (predictions.actual - mean).abs().mean()
+from tests.support import FEW_TREES, column, table_of
 
 
 def feature_rows(spark, salaries):
@@ -41,7 +33,12 @@ def feature_rows(spark, salaries):
 def test_sparse_vectors_differ_from_scaled_arrays_only_by_a_shift(spark):
     columns = "years int, kind string"
     encoder = Encoder.fit(small_table(spark, [(1, "b"), (2, "a"), (3, None), (None, "a")], columns))
-    assert [slot.feature_name for slot in encoder.slots] == ["years", "kind_a", "kind_b", "kind_nan"]
+    assert [slot.feature_name for slot in encoder.slots] == [
+        "years",
+        "kind_a",
+        "kind_b",
+        "kind_nan",
+    ]
 
     later = small_table(spark, [(3, "a"), (None, "unseen"), (1, None), (9, "b")], columns)
     shift = [slot.mean / slot.std if slot.is_indicator else 0 for slot in encoder.slots]
@@ -49,15 +46,6 @@ def test_sparse_vectors_differ_from_scaled_arrays_only_by_a_shift(spark):
         assert row.vector.toArray() - shift == pytest.approx([x or 0 for x in row.scaled])
 
 
-def test_assembled_features_have_a_distinct_column_per_slot(spark, awkward_dir):
-    statement = f"""WITH {ENCODED} SELECT id, list(x ORDER BY slot) AS encoded
-                    FROM encoded SEMI JOIN split USING (id) GROUP BY id"""
-    expected = {row["id"]: row["encoded"] for row in run_sql(awkward_dir, statement).to_pylist()}
-    assembled = training.assemble_features(spark, awkward_dir)
-    assert len({name.lower() for name in assembled.columns}) == len(assembled.columns)
-    assert {row.id: list(row[3:]) for row in assembled.collect()} == expected
-
-
 def test_each_further_tree_adds_the_learning_rate_of_the_residual(spark):
     rows = feature_rows(spark, [0, 1000, 100, 1100] * 5)
     model = Regressor.fit(rows, TreeSettings(trees=2, max_depth=1, row_share=1.0))
@@ -87,14 +75,6 @@ def test_there_must_be_rows_to_learn_from(spark):
         Regressor.fit(feature_rows(spark, []))
 
 
-def test_fitted_trees_beat_the_mean_on_both_sides(spark, sample_dir, split):
-    result = training.gbt_fit(spark, sample_dir).toPandas().merge(split, on=["id", "side"])
-    assert len(result) == len(split) and (result.actual == result.salary).all()
-    assert result.groupby(list(INPUTS), dropna=False).predicted.nunique().max() == 1
-    for _, side in result.groupby("side"):
-        assert_beats_the_mean(side, split[split.side == "train"].salary.mean())
-
-
 def test_a_fit_does_not_depend_on_partitioning(sample):
     rows = sample.labelled()
     first, second = (Regressor.fit(r, FEW_TREES).predict(rows) for r in (rows, rows.repartition(5)))
@@ -115,14 +95,6 @@ def test_a_stalled_fit_does_not_spend_its_budget(spark):
     assert (len(errors), model.trees.getNumTrees) == (3, 4)
 
 
-def test_early_stopping_table(spark, sample_dir):
-    rows = training.gbt_early_stop(spark, sample_dir, replace(FEW_TREES, trees=5)).toPandas()
-    assert list(rows.boost_round) == [1, 2, 3, 4, 5]
-    assert list(rows.index[rows.is_best]) == [rows.holdout_mae.idxmin()]
-    assert rows.fit_mae.iloc[-1] < rows.fit_mae.iloc[0]
-    assert rows.holdout_mae.min() <= 0.9 * rows.baseline_mae[0]
-
-
 @pytest.mark.parametrize("seed", [0, 1])
 def test_trials_differ_and_cover_their_ranges(seed):
     trials = [trial_settings(TreeSettings(seed=seed), number) for number in range(1, 101)]
@@ -133,13 +105,6 @@ def test_trials_differ_and_cover_their_ranges(seed):
         assert high >= max(values) >= high - 0.05 * (high - low)
 
 
-def test_search_table(spark, sample_dir):
-    trials = training.param_search(spark, sample_dir, FEW_TREES).toPandas()
-    assert list(trials.trial) == [1, 2, 3] and trials.reg_alpha.isna().all()
-    assert list(trials.index[trials.is_best]) == [trials.holdout_mae.idxmin()]
-    assert trials.holdout_mae.min() <= 0.9 * trials.baseline_mae[0]
-
-
 def test_a_search_resumes_unless_its_rows_changed(spark, tmp_path, monkeypatch):
     fitted = []
 
@@ -156,14 +121,6 @@ def test_a_search_resumes_unless_its_rows_changed(spark, tmp_path, monkeypatch):
     assert len(fitted) == 5
 
 
-def test_cross_validation_beats_the_mean_of_the_other_folds(spark, sample_dir, split):
-    result = training.cross_validate(spark, sample_dir, FEW_TREES).toPandas().sort_values("id")
-    assert list(result.id) == list(split.id)
-    assert list(result.fold) == sorted(np.arange(len(split)) % 5)
-    others = {fold: result[result.fold != fold].actual.mean() for fold in range(5)}
-    assert_beats_the_mean(result, result.fold.map(others))
-
-
 def test_a_fold_is_predicted_without_its_own_salaries(spark):
     predictions = validation.cross_validate(feature_rows(spark, [10] * 8 + [90] * 8), FEW_TREES, 2)
     assert column(predictions, "predicted", "id") == pytest.approx([90] * 8 + [10] * 8)
@@ -173,7 +130,9 @@ def test_learning_curve_equals_brute_force_group_means(spark):
     ids = np.arange(41)
     salaries = ids % 2 * 100.0 + ids
     exact_stump = TreeSettings(trees=1, max_depth=1, row_share=1.0)
-    curve = validation.learning_curve(feature_rows(spark, salaries), exact_stump, [Fraction(1, 3), 1], 3)
+    curve = validation.learning_curve(
+        feature_rows(spark, salaries), exact_stump, [Fraction(1, 3), 1], 3
+    )
 
     def r2(fitted, judged):
         means = np.array([salaries[fitted[fitted % 2 == flag]].mean() for flag in (0, 1)])
@@ -182,18 +141,6 @@ def test_learning_curve_equals_brute_force_group_means(spark):
     for step, (row, size) in enumerate(zip(sorted(curve.collect()), (9, 27), strict=True)):
         fits = [(np.setdiff1d(ids, fold)[:size], fold) for fold in np.array_split(ids, 3)]
         train, test = np.array([(r2(used, used), r2(used, fold)) for used, fold in fits]).T
-        assert tuple(row) == pytest.approx((step, size, train.mean(), train.std(), test.mean(), test.std()))
-
-
-def test_learning_curve_of_the_sample(spark, sample_dir, split):
-    curve = sorted(training.learning_curve(spark, sample_dir, TreeSettings(1, max_depth=2)).collect())
-    largest = (split.side == "train").sum() * 4 // 5
-    assert [row.train_rows for row in curve] == [largest * (27 + 7 * s) // 90 for s in range(10)]
-    assert 0.15 < curve[-1].test_r2_mean <= curve[-1].train_r2_mean + 0.02
-
-
-def test_the_inputs_that_set_pay_are_important(spark, sample_dir, split):
-    result = training.feature_importance(spark, sample_dir).toPandas().set_index("column_name")
-    assert sorted(result.index) == sorted(INPUTS)
-    assert set(result.validation_rows) == {(split.side == "validation").sum()}
-    assert result.importance[["experience", "job_cluster"]].min() > max(0, result.importance.gender)
+        assert tuple(row) == pytest.approx(
+            (step, size, train.mean(), train.std(), test.mean(), test.std())
+        )

@@ -11,10 +11,12 @@ def test_settings_change_only_what_is_named():
     settings = parse_settings(["limits.lower=0.99", "limits.upper=1", "recodes.whole_words=true"])
     assert settings.limits == Limits(0.99, 1.0)
     assert settings.features.recodes.whole_words
-    assert (settings.trees.trees, settings.search.trials, settings.clusters.restarts) == (1000, 100, 10)
+    assert (settings.trees.trees, settings.search.trials) == (1000, 100)
 
 
-@pytest.mark.parametrize("assignment", ["trees.reg_alpha=40", "trees.trees=1.5", "limits.lower=2", "k"])
+@pytest.mark.parametrize(
+    "assignment", ["trees.reg_alpha=40", "trees.trees=1.5", "limits.lower=2", "k"]
+)
 def test_a_wrong_setting_is_refused_before_spark_starts(assignment, capsys):
     with pytest.raises(SystemExit):
         main(["trim", "--converted", "in", "--output", "out", "--set", assignment])

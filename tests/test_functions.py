@@ -70,7 +70,9 @@ def test_contiguous_groups_give_the_remainder_to_the_first(spark):
 def test_dates_are_strict(spark):
     refused = dict.fromkeys(["2025-6-1", "2025-02-29", "2025-06-01 ", "0000-01-01", "#date", None])
     assert_maps(spark, iso_day, {"2024-02-29": date(2024, 2, 29), **refused})
-    refused = dict.fromkeys(["2/30/2024 9:15:00", "17/3/2024 1:02:55", "1/8/2024 24:00:00", "1/8/2024"])
+    refused = dict.fromkeys(
+        ["2/30/2024 9:15:00", "17/3/2024 1:02:55", "1/8/2024 24:00:00", "1/8/2024"]
+    )
     assert_maps(spark, form_day, {"1/8/2024 0:00:03": date(2024, 1, 8), **refused})
 
 
@@ -165,7 +167,12 @@ def test_json_object_is_as_strict_as_the_standard(spark):
 
 
 def test_json_fields(spark):
-    texts = {'{"a":"\\u00e9"}': "é", '{"a":1,"a":true}': "true", '{"a":[1]}': "[1]", '{"A":1}': None}
+    texts = {
+        '{"a":"\\u00e9"}': "é",
+        '{"a":1,"a":true}': "true",
+        '{"a":[1]}': "[1]",
+        '{"A":1}': None,
+    }
     assert_maps(spark, lambda text: json_object(text, ["a"])["a"], texts)
 
     numbers = {"6": 6.0, '"6"': 6.0, '"-07.50"': -7.5, "1e30": 1e30, "0.00001": 1e-5}

@@ -57,7 +57,9 @@ def test_lookup_size_counts_long_texts(spark):
 
 def test_positions_are_gapless_for_clumped_64_bit_keys(spark, many_partitions):
     keys = [-(2**63), *range(3000), *range(2**62, 2**62 + 3000), 2**63 - 1]
-    rows = small_table(spark, [(key,) for key in random.Random(1).sample(keys, len(keys))], "key bigint")
+    rows = small_table(
+        spark, [(key,) for key in random.Random(1).sample(keys, len(keys))], "key bigint"
+    )
     numbered, total = with_position(rows, "key", "position")
     assert (column(numbered, "key", "position"), total) == (keys, len(keys))
     assert column(numbered, "position", "key") == list(range(total))
@@ -79,7 +81,9 @@ def test_running_totals_equal_a_window(skewed, many_partitions, by):
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows_equal_a_window(skewed, count):
     order = [F.desc("value"), "id"]
-    ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    ranked = skewed.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    )
     top = top_per_group(skewed, ["key"], order, count, "rank")
     assert_same_rows(top, ranked.where(F.col("rank") <= count))
 
@@ -158,8 +162,13 @@ def test_rare_groups_are_merged_at_the_threshold(spark):
 
 def test_peer_means_ignore_own_and_validation_pay(spark):
     def first_mean(own, held_out):
-        cells = [(0, "train", own), *((n, "train", n + 0.1) for n in (1, 2, 3)), (4, "validation", held_out)]
-        rows = small_table(spark, cells, "id int, side string, pay double").withColumn("key", F.lit("a"))
+        cells = [
+            (0, "train", own),
+            *((n, "train", n + 0.1) for n in (1, 2, 3)),
+            (4, "validation", held_out),
+        ]
+        paid = small_table(spark, cells, "id int, side string, pay double")
+        rows = paid.withColumn("key", F.lit("a"))
         encoded = with_peer_mean(rows, training_totals(rows, "key", "pay"), "key", "pay")
         return column(encoded, "peer_mean", "id")[0]
 
@@ -170,7 +179,9 @@ def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):
     total, number = 400_000, F.col("id")
     # The frequent values come first, so that the long tail has every chance to wear them down.
     item = F.when(number < 2000, "at the share").when(number < 3599, "too rare")
-    rows = spark.range(total, numPartitions=3).select(item.otherwise(number.cast("string")).alias("title"))
+    rows = spark.range(total, numPartitions=3).select(
+        item.otherwise(number.cast("string")).alias("title")
+    )
     ((title, estimate, n),) = heavy_hitters(rows, "title", 0.005, 0.001).collect()
     assert (title, n) == ("at the share", total)
     assert abs(estimate - 2000) <= 0.001 * total

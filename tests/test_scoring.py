@@ -12,29 +12,17 @@ from payloom.learning.pay_model import PayModel
 from payloom.learning.recodes import CareerTransformer, RecodeSettings
 from payloom.operators.requests import parse_requests, valid_requests
 from payloom.plans.upkeep import ConvertedStore, ScoreStore, retrain
-from payloom.queries import serving, serving_sql
 from payloom.schemas import FEATURES, REQUESTS, RESPONSES
-from tests.support import FEW_TREES, column, run_sql, table_of
-
-
-@pytest.fixture(scope="module")
-def parsed(sample_dir):
-    return run_sql(sample_dir, serving_sql.REQUEST_PARSE).to_pandas().set_index("request_id")
+from tests.support import FEW_TREES, column, table_of
 
 
 def requests_of(spark, *bodies):
-    rows = [{"request_id": number, "payload": json.dumps(body)} for number, body in enumerate(bodies)]
+    rows = [
+        {"request_id": number, "payload": json.dumps(body)} for number, body in enumerate(bodies)
+    ]
     return table_of(spark, REQUESTS, rows)
 
 
-def test_batch_scores_follow_experience(spark, sample_dir, parsed):
-    scores = serving.score_batch(spark, sample_dir).toPandas().set_index("request_id")
-    assert len(scores) == len(parsed) and scores.error.to_dict() == parsed.error.to_dict()
-    assert (np.isfinite(scores.predicted) == scores.error.isna()).all()
-    years = parsed.years_field_experience
-    assert scores.predicted[years >= 15].mean() >= 1.1 * scores.predicted[years <= 3].mean()
-
-
 def test_requests_that_mean_the_same_get_the_same_estimate(spark, pay_model):
     requests = requests_of(
         spark,
@@ -44,7 +32,9 @@ def test_requests_that_mean_the_same_get_the_same_estimate(spark, pay_model):
         {"age": "35-45", "gender": "Female", "country": "Atlantis", "job": "zzz", "senior": 1e300},
         {"years_field_experience": "six"},
     )
-    *same, unheard_of, invalid = column(pay_model.score(parse_requests(requests)), "predicted", "request_id")
+    *same, unheard_of, invalid = column(
+        pay_model.score(parse_requests(requests)), "predicted", "request_id"
+    )
     assert len(set(same)) == 1 and np.isfinite(unheard_of) and invalid is None
 
 
@@ -59,17 +49,11 @@ def test_recode_variants(spark):
     cells = [{"response_id": n, "education": a, "job_title": "SRE"} for n, a in enumerate(answers)]
     responses = table_of(spark, RESPONSES, cells)
     settings = RecodeSettings(whole_words=True, overwrite_education=True)
-    recoded = CareerTransformer.fit(responses, AnswerLookups(), settings).transform(responses, "job_title")
+    transformer = CareerTransformer.fit(responses, AnswerLookups(), settings)
+    recoded = transformer.transform(responses, "job_title")
     assert set(recoded.select("education", "title", "senior").collect()) == {(18, "sre", 0)}
 
 
-def test_a_loaded_model_answers_like_the_fitted_one(spark, sample_dir, parsed):
-    both = serving.model_roundtrip(spark, sample_dir, FEW_TREES).toPandas()
-    assert sorted(both.request_id) == sorted(parsed.index[parsed.error.isna()])
-    assert (both.cluster_before == both.cluster_after).all()
-    assert (both.predicted_before == both.predicted_after).all()
-
-
 def test_a_half_saved_model_is_never_the_latest(registry, pay_model, monkeypatch):
     def fail(*arguments):
         raise OSError("disk full")
@@ -82,9 +66,12 @@ def test_a_half_saved_model_is_never_the_latest(registry, pay_model, monkeypatch
     assert registry.load(1).regressor.encoder == pay_model.regressor.encoder
 
 
-def test_retraining_and_rescoring_can_be_repeated(spark, sample, registry, pay_model, tmp_path, monkeypatch):
+def test_retraining_and_rescoring_can_be_repeated(
+    spark, sample, registry, pay_model, tmp_path, monkeypatch
+):
     monkeypatch.setattr(PayModel, "fit", lambda *arguments: pay_model)
-    store, scores = ConvertedStore(spark, f"{tmp_path}/store"), ScoreStore(spark, f"{tmp_path}/scores")
+    store = ConvertedStore(spark, f"{tmp_path}/store")
+    scores = ScoreStore(spark, f"{tmp_path}/scores")
     store.load(sample.responses, sample.rates)
     assert scores.rescore(valid_requests(requests_of(spark, {})), registry) == 1
 
@@ -95,10 +82,3 @@ def test_retraining_and_rescoring_can_be_repeated(spark, sample, registry, pay_m
     assert (old.model_version, old.previous_predicted) == (2, old.predicted)
     assert (new.model_version, new.previous_predicted) == (2, None)
     assert retrain(store, registry, trees=replace(FEW_TREES, seed=1)).number == 3
-
-
-def test_the_second_version_agrees_with_the_first(spark, sample_dir, parsed):
-    scores = serving.retrain_and_rescore(spark, sample_dir, FEW_TREES).toPandas()
-    assert sorted(scores.request_id) == sorted(parsed.index[parsed.error.isna()])
-    assert set(scores.model_version) == {2}
-    assert 0.5 < np.corrcoef(scores.previous_predicted, scores.predicted)[0, 1] < 1

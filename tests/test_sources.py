@@ -42,6 +42,13 @@ def test_csv_is_readable_by_other_tools_and_replaced_by_a_rerun(spark, tmp_path)
         assert list(csv.reader(lines)) == [["id", "job"], ["1", text]]
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_columns_are_found_by_name(spark, tmp_path, line_end):
     lines = ["extra,job,id", 'x,"a\r\nb",1', "y,c,2", ""]
@@ -83,7 +90,9 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_records_survive_file_splits_and_stray_quotes(spark, tmp_path, tiny_splits, many_partitions):
+def test_records_survive_file_splits_and_stray_quotes(
+    spark, tmp_path, tiny_splits, many_partitions
+):
     kinds = [
         "plain\tline",
         "",
@@ -98,10 +107,14 @@ def test_records_survive_file_splits_and_stray_quotes(spark, tmp_path, tiny_spli
     files = {name: draw.choices(kinds, k=60) for name in ("a.tsv", "b.tsv", "c.tsv.gz")}
     (tmp_path / "a.tsv").write_bytes(("\n".join(files["a.tsv"]) + "\n").encode())
     (tmp_path / "b.tsv").write_bytes(("\r\n".join(files["b.tsv"]) + "\r\n").encode("utf-8-sig"))
-    (tmp_path / "c.tsv.gz").write_bytes(gzip.compress(("\n".join(files["c.tsv.gz"]) + "\n").encode()))
+    (tmp_path / "c.tsv.gz").write_bytes(
+        gzip.compress(("\n".join(files["c.tsv.gz"]) + "\n").encode())
+    )
 
     records = sorted(read_records(spark, str(tmp_path), "\t").collect())
-    assert [row.record_text for row in records] == [text for texts in files.values() for text in texts]
+    assert [row.record_text for row in records] == [
+        text for texts in files.values() for text in texts
+    ]
     assert [row.file_name.rsplit("/")[-1] for row in records if row.record_no == 0] == list(files)
 
 
@@ -109,7 +122,9 @@ def test_a_cut_off_document_counts_as_absent(spark, tmp_path):
     write_document(spark, f"{tmp_path}/whole.json", {"é": [1, None]})
     (tmp_path / "cut.json").write_text('{"a": [1')
     (tmp_path / "empty.json").touch()
-    found = [find_document(spark, f"{tmp_path}/{n}.json") for n in ("whole", "cut", "empty", "none")]
+    found = [
+        find_document(spark, f"{tmp_path}/{n}.json") for n in ("whole", "cut", "empty", "none")
+    ]
     assert found == [{"é": [1, None]}, None, None, None]
 
 
@@ -136,7 +151,13 @@ def test_the_latest_version_is_the_last_complete_one(spark, tmp_path):
 def test_upserts_win_by_recency_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 3)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
-    for batch in ({1: "a", 2: "a", None: "a"}, {2: "b", 3: "b"}, {2: None, None: "c"}, {}, {1: "e"}):
+    for batch in (
+        {1: "a", 2: "a", None: "a"},
+        {2: "b", 3: "b"},
+        {2: None, None: "c"},
+        {},
+        {1: "e"},
+    ):
         table.upsert(small_table(spark, batch.items(), "key int, value string"))
         expected |= batch
         assert Counter(table.read().collect()) == Counter(expected.items())

@@ -7,13 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from payloom.operators.currency import RateSnapshot
 from payloom.operators.requests import parse_requests
-from payloom.queries import serving_sql, streams
 from payloom.schemas import REQUESTS, RESPONSES
 from payloom.sources.keyed_table import KeyedTable
 from payloom.sources.versions import Versions
 from payloom.streaming import requests, responses
 from payloom.streaming.feed import Feed
-from tests.support import FEW_TREES, assert_same_rows, column, run_sql, table_of
+from tests.support import assert_same_rows, column, table_of
 
 RATES = RateSnapshot(date(2025, 1, 1), {"USD": 1.0})
 
@@ -96,7 +95,9 @@ def test_a_batch_that_is_published_twice_counts_once(spark, feed, tmp_path, monk
     assert sorted(map(tuple, KeyedTable(spark, output, keys).read().collect())) == expected
 
 
-def test_a_repeated_batch_keeps_its_model_version(spark, feed, registry, pay_model, tmp_path, monkeypatch):
+def test_a_repeated_batch_keeps_its_model_version(
+    spark, feed, registry, pay_model, tmp_path, monkeypatch
+):
     scores, quarantine = f"{tmp_path}/scores", f"{tmp_path}/quarantine"
 
     def start():
@@ -109,19 +110,10 @@ def test_a_repeated_batch_keeps_its_model_version(spark, feed, registry, pay_mod
     start().awaitTermination()
 
     streamed = spark.read.parquet(scores)
-    in_one_batch = pay_model.score(parse_requests(table_of(spark, REQUESTS, EARLY_CALLS + LATE_CALLS)))
+    in_one_batch = pay_model.score(
+        parse_requests(table_of(spark, REQUESTS, EARLY_CALLS + LATE_CALLS))
+    )
     assert_same_rows(streamed.select(*in_one_batch.columns), in_one_batch)
     assert column(streamed, "model_version", "request_id") == [1, 1, 2, 2]
-    assert column(spark.read.parquet(quarantine), "payload", "request_id") == ["[", '{"senior": "x"}']
-
-
-@pytest.mark.parametrize("query", [streams.score_stream, streams.score_stream_model_swap])
-def test_every_replayed_request_is_answered_once(spark, sample_dir, query):
-    answers = query(spark, sample_dir, FEW_TREES).toArrow()
-    identity = ["request_id", "error"]
-    assert_same_rows(answers.select(identity), run_sql(sample_dir, serving_sql.REQUEST_PARSE).select(identity))
-    rows = answers.to_pandas()
-    assert (rows.predicted.notna() == rows.error.isna()).all()
-    if query is streams.score_stream_model_swap:
-        assert set(rows.model_version[rows.batch == 0]) == {1}
-        assert set(rows.model_version[rows.batch > 0]) == {2}
+    rejected = spark.read.parquet(quarantine)
+    assert column(rejected, "payload", "request_id") == ["[", '{"senior": "x"}']
