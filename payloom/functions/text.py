@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payloom.functions.literals import looked_up
+from payloom.functions.literals import constant, looked_up
 
 # Cell texts that spreadsheets and data tools write for "no value". They match exactly.
 MISSING_MARKS = (
@@ -41,7 +41,7 @@ WHITE_SPACE = (
 
 def is_present(text: Column) -> Column:
     """True where the text is neither null nor a missing mark; usable as a filter."""
-    return ~text.isin(*MISSING_MARKS)
+    return ~F.array_contains(constant(MISSING_MARKS, "array<string>"), text)
 
 
 def present(text: Column, otherwise: str | None = None) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payloom.functions.literals import constant
-from payloom.scratch import materialize
+from payloom.scratch import materialize_measured
 from payloom.session import shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
@@ -48,30 +48,24 @@ def with_running_total(
     Rows are range-partitioned, so a large group spreads over many ranges and each window covers
     one range only. Ranges come from a sample; materializing pins them for both uses below.
     """
-    ranged = materialize(
+    ranged, measured = materialize_measured(
         rows.repartitionByRange(*by, *order).withColumns(
             {
                 "_group": F.struct(*by) if by else F.lit(0),
                 "_range": F.spark_partition_id(),
                 "_weight": F.col(weight) if weight else F.lit(1),
             }
-        )
-    )
-    # Only a group that crosses a range border needs a carry: at most two rows for each range.
-    group = Window.partitionBy("_group").orderBy("_range")
-    carries = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumns({"_carry": _weight_before(group), "_total": _whole_weight(group)})
-        .where(F.col("_total") != F.col("_weight"))
-        .drop("_weight")
+        ),
+        last_range=F.max("_range"),
     )
     piece = Window.partitionBy("_group", "_range").orderBy(*order)
-    return ranged.join(F.broadcast(carries), ["_group", "_range"], "left").select(
-        *rows.columns,
-        (F.zeroifnull("_carry") + _weight_before(piece)).alias("before"),
-        F.coalesce("_total", _whole_weight(piece)).alias("total"),
-    )
+    before, total = _weight_before(piece), _whole_weight(piece)
+    if measured["last_range"]:
+        # Hashing a few ranges onto as many tasks would double some up and leave others idle.
+        one_per_task = ranged.repartitionById(measured["last_range"] + 1, "_range")
+        ranged = one_per_task.join(F.broadcast(_carries(ranged)), ["_group", "_range"], "left")
+        before, total = before + F.zeroifnull("_carry"), F.coalesce("_total", total)
+    return ranged.select(*rows.columns, before.alias("before"), total.alias("total"))
 
 
 def top_per_group(
@@ -95,6 +89,18 @@ def top_per_group(
     return first_rows(rows, *by)
 
 
+def _carries(ranged: DataFrame) -> DataFrame:
+    """Offsets and totals of the groups that cross a range border: at most two rows per range."""
+    group = Window.partitionBy("_group").orderBy("_range")
+    return (
+        ranged.groupBy("_group", "_range")
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumns({"_carry": _weight_before(group), "_total": _whole_weight(group)})
+        .where(F.col("_total") != F.col("_weight"))
+        .drop("_weight")
+    )
+
+
 def _weight_before(window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_weight").over(so_far) - F.col("_weight")

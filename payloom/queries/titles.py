@@ -86,9 +86,12 @@ def kmeans_fit(
 
 
 def kmeans_sweep(
-    spark: SparkSession, data_dir: str, settings: KMeansSettings = KMeansSettings()
+    spark: SparkSession, data_dir: str, settings: KMeansSettings = KMeansSettings(restarts=3)
 ) -> DataFrame:
-    """The clustering cost of job titles for 4 to 11 clusters, with the elbow marked."""
+    """The clustering cost of job titles for 4 to 11 clusters, with the elbow marked.
+
+    As a preview, each number of clusters gets three restarts; ``KMeansSettings()`` gives ten.
+    """
     return sweep_titles(_titles(Dataset(spark, data_dir)), settings=settings)
 
 

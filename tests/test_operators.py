@@ -75,7 +75,9 @@ def test_running_totals_equal_a_window(skewed, many_partitions, by):
             "total": F.sum("value").over(Window.partitionBy(*by)),
         }
     )
-    assert_same_rows(with_running_total(skewed, order, by, "value"), expected)
+    totals = with_running_total(skewed, order, by, "value")
+    assert_same_rows(totals, expected)
+    assert largest_task_share(totals.where(F.col("before") >= 0)) < 0.2
 
 
 @pytest.mark.parametrize("count", [3, 1500])
