@@ -13,10 +13,10 @@ def json_object(payload: Column, names: Sequence[str]) -> Column:
     """A struct with the text of each named field; null unless the payload is one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the payload is read as the first
-    item of a list whose second item carries the payload's digest: the parser gets that far without
+    item of a list whose second item carries the payload's hash: the parser gets that far without
     an error, and finds nothing else in the list, only if the payload was exactly one object.
     """
-    seal = F.md5(payload)
+    seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(
         F.lit('{"items":['), payload, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]}')
     )
