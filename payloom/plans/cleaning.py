@@ -154,12 +154,9 @@ def _store_converted(
         (F.count("*") - F.count_if("_answered")).alias("missing_salaries"),
         (F.count_if("_answered") - F.count("salary")).alias("unparsed_salaries"),
     )
-    result = CleaningResult(
-        write_table(converted.drop("_answered"), output, file_format), **counts.get
-    )
-    write_document(
-        numbered.sparkSession, f"{output}/_report.json", {**counts.get, "rate_day": rates.day}
-    )
+    table = write_table(converted.drop("_answered"), output, file_format)
+    result, report = CleaningResult(table, **counts.get), {**counts.get, "rate_day": rates.day}
+    write_document(table.sparkSession, f"{output}/_report.json", report)
     logger.info(
         "Converted %d responses; %d salaries are missing and %d could not be parsed",
         result.rows,
