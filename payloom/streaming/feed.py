@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from payloom.sources.files import exists, move
+from payloom.sources.files import exists, find_document, move, write_document
 
 REPLAY_DELIVERIES = 3
 
@@ -31,6 +32,15 @@ class Feed:
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         return spark.readStream.schema(schema).options(**options).parquet(self.inbox)
 
+    def pinned(self, spark: SparkSession, name: str, choose: Callable[[], Any]) -> Any:
+        """A choice that is made once and kept with the checkpoint, so a restart cannot alter it."""
+        path = f"{self.checkpoint}/pinned/{name}.json"
+        choice = find_document(spark, path)
+        if choice is None:
+            choice = choose()
+            write_document(spark, path, choice)
+        return choice
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream over this feed, or resume it."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

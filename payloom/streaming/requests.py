@@ -17,7 +17,6 @@ from payloom.learning.pay_model import ModelRegistry
 from payloom.operators.requests import BAD_JSON, BAD_NUMBER, parse_requests, rejected_requests
 from payloom.schemas import REQUESTS
 from payloom.scratch import materialize
-from payloom.sources.files import find_document, write_document
 from payloom.sources.keyed_table import KeyedTable
 from payloom.sources.tables import write_table
 from payloom.streaming.feed import Feed
@@ -40,16 +39,11 @@ def start_scoring(
     registry = ModelRegistry(spark, models)
     load_model = lru_cache(maxsize=1)(registry.load)
 
-    def version_for(batch: int) -> int:
-        path = f"{feed.checkpoint}/model-versions/{batch}.json"
-        number = find_document(spark, path)
-        if number is None:
-            number = registry.versions.require(version).number
-            write_document(spark, path, number)
-        return number
-
     def answer(requests: DataFrame, batch: int) -> None:
-        requests, number = materialize(requests), version_for(batch)
+        requests = materialize(requests)
+        number = feed.pinned(
+            spark, f"model-of-batch-{batch}", lambda: registry.versions.require(version).number
+        )
         scores = load_model(number).score(requests).withColumn("model_version", F.lit(number))
         write_table(rejected_requests(requests), f"{quarantine}/batch={batch}")
         write_table(scores, f"{output}/batch={batch}")

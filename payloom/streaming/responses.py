@@ -3,6 +3,7 @@
 Running totals live in Spark's state store, which rolls back together with the feed's progress.
 The sinks are given totals, never increments, so a batch that is repeated after a stop writes the
 same values again. No watermark is set, because a response counts however late it comes.
+A stream keeps the exchange rates of its first start for as long as its checkpoint lives.
 """
 
 from collections.abc import Sequence
@@ -27,7 +28,7 @@ def start_cleaning(
     spark: SparkSession, feed: Feed, rates: RateSnapshot, output: str
 ) -> StreamingQuery:
     """Append arriving responses to a converted table, each exactly once."""
-    converted = clean(feed.read(spark, RESPONSES), rates)
+    converted = _converted(spark, feed, rates)
     return feed.start(converted.writeStream.format("parquet").option("path", output))
 
 
@@ -35,7 +36,7 @@ def start_title_statistics(
     spark: SparkSession, feed: Feed, rates: RateSnapshot, output: str
 ) -> StreamingQuery:
     """Upsert the pay statistics of every title that a batch touches and that is not too thin."""
-    paid = with_title(clean(feed.read(spark, RESPONSES), rates))
+    paid = with_title(_converted(spark, feed, rates))
     statistics = target_statistics(paid, "title", "salary_usd")
 
     def publish(changed: DataFrame, batch: int) -> None:
@@ -84,7 +85,7 @@ def start_pay_quantiles(
 ) -> StreamingQuery:
     """Publish percentiles of USD pay after each batch. The state is one mergeable sketch."""
     shares = [percent / 100 for percent in percents]
-    sketched = clean(feed.read(spark, RESPONSES), rates).agg(
+    sketched = _converted(spark, feed, rates).agg(
         F.count("salary_usd").alias("n"),
         F.percentile_approx("salary_usd", shares, accuracy).alias("estimates"),
     )
@@ -95,3 +96,8 @@ def start_pay_quantiles(
         KeyedTable(summary.sparkSession, output, ["pct"]).replace(estimates, batch=batch)
 
     return feed.start(sketched.writeStream.outputMode("complete").foreachBatch(publish))
+
+
+def _converted(spark: SparkSession, feed: Feed, rates: RateSnapshot) -> DataFrame:
+    first_rates = RateSnapshot.from_document(feed.pinned(spark, "rates", rates.as_document))
+    return clean(feed.read(spark, RESPONSES), first_rates)

@@ -95,6 +95,16 @@ def test_a_batch_that_is_published_twice_counts_once(spark, feed, tmp_path, monk
     assert sorted(map(tuple, KeyedTable(spark, output, keys).read().collect())) == expected
 
 
+def test_a_restart_keeps_the_rates_of_the_first_start(spark, feed, tmp_path):
+    output = f"{tmp_path}/converted"
+    for number, rate in enumerate((1.25, 2.0)):
+        response = {"response_id": number, "annual_salary": "100", "currency": "GBP"}
+        deliver(spark, feed, RESPONSES, [response])
+        rates = RateSnapshot(RATES.day, {"GBP": rate})
+        responses.start_cleaning(spark, feed, rates, output).awaitTermination()
+    assert column(spark.read.parquet(output), "salary_usd", "response_id") == [125.0, 125.0]
+
+
 def test_a_repeated_batch_keeps_its_model_version(
     spark, feed, registry, pay_model, tmp_path, monkeypatch
 ):
