@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payloom.learning.pay_model import ModelRegistry
 from payloom.operators.requests import BAD_JSON, BAD_NUMBER, parse_requests, rejected_requests
 from payloom.schemas import REQUESTS
-from payloom.scratch import materialize
+from payloom.scratch import new_workspace
 from payloom.sources.keyed_table import KeyedTable
 from payloom.sources.tables import write_table
 from payloom.streaming.feed import Feed
@@ -38,12 +38,15 @@ def start_scoring(
     """
     registry = ModelRegistry(spark, models)
     load_model = lru_cache(maxsize=1)(registry.load)
+    staging = new_workspace(spark, "scoring")
 
-    def answer(requests: DataFrame, batch: int) -> None:
-        requests = materialize(requests)
+    def answer(arrived: DataFrame, batch: int) -> None:
         number = feed.pinned(
             spark, f"model-of-batch-{batch}", lambda: registry.versions.require(version).number
         )
+        # The batch's own session has adaptive execution off, so it is scored from a stored copy.
+        write_table(arrived, staging)
+        requests = spark.read.schema(arrived.schema).parquet(staging)
         scores = load_model(number).score(requests).withColumn("model_version", F.lit(number))
         write_table(rejected_requests(requests), f"{quarantine}/batch={batch}")
         write_table(scores, f"{output}/batch={batch}")

@@ -26,13 +26,15 @@ def deliver(spark, feed, schema, rows):
     table_of(spark, schema, rows).write.mode("append").parquet(feed.inbox)
 
 
-def stop_after(monkeypatch, owner, name, start):
+def stop_after(monkeypatch, owner, name, start, when=lambda: True):
     """Run a stream that dies right after ``owner.name`` did its work, before the batch commits."""
     original = getattr(owner, name)
 
     def work_then_die(*arguments):
-        original(*arguments)
-        raise RuntimeError("stopped")
+        result = original(*arguments)
+        if when():
+            raise RuntimeError("stopped")
+        return result
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(owner, name, work_then_die)
@@ -114,7 +116,7 @@ def test_a_repeated_batch_keeps_its_model_version(
         return requests.start_scoring(spark, feed, registry.versions.root, scores, quarantine)
 
     deliver(spark, feed, REQUESTS, EARLY_CALLS)
-    stop_after(monkeypatch, requests, "write_table", start)
+    stop_after(monkeypatch, requests, "write_table", start, when=(tmp_path / "scores").exists)
     registry.publish(pay_model)
     deliver(spark, feed, REQUESTS, LATE_CALLS)
     start().awaitTermination()
