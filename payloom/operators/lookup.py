@@ -46,11 +46,19 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: JoinType = "left") -> DataFrame:
         """Join ``rows`` to the table on its keys. Null keys match nothing."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size_bytes <= int(limit):
+        if self._fits_broadcast(rows):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         return self._salted_join(rows, how)
 
+    def join_unique(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows that hold each key once and so need no salt. Any type of join will do."""
+        table = F.broadcast(self.table) if self._fits_broadcast(rows) else self.table
+        return rows.join(table, list(self.keys), how)
+
+    def _fits_broadcast(self, rows: DataFrame) -> bool:
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def _salted_join(self, rows: DataFrame, how: JoinType) -> DataFrame:
         key_hash = F.xxhash64(*self.keys).alias("_key_hash")
         # The broadcast side has at most 2 / _SMALLEST_HOT_SHARE rows of two numbers.

@@ -39,3 +39,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, which suits bulky rows that are read column by column."""
+    spark = rows.sparkSession
+    path = new_workspace(spark, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -47,17 +47,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
-    """Store settings, metrics or other small content as one line of JSON."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, with the scheme of the file system that Spark finds it on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = _locate(spark, path)
-    encoded = (json.dumps(content, default=str) + "\n").encode()
     stream = file_system.create(location, True)
     try:
-        stream.write(encoded)
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Store settings, metrics or other small content as one line of JSON."""
+    write_bytes(spark, path, (json.dumps(content, default=str) + "\n").encode())
+
+
 def find_document(spark: SparkSession, path: str) -> Any | None:
     """A stored document, or None if it is absent or its write was cut short."""
     file_system, location = _locate(spark, path)
