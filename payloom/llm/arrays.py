@@ -1,0 +1,138 @@
+"""NumPy building blocks that let a task work on all rows of a batch at once."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from numpy.typing import DTypeLike
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble integers into 64-bit hashes, one to one (the SplitMix64 finaliser)."""
+    mixed = values.astype(np.uint64)
+    mixed += np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Deal hashes evenly over ``0 .. slots - 1`` by their upper half."""
+    return (((hashes >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)).view(np.int64)
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of consecutive rows of these lengths starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for each start and length, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of neighbours that agree in all keys."""
+    fresh = np.zeros(len(keys[0]), bool)
+    fresh[:1] = True
+    for key in keys:
+        fresh[1:] |= key[1:] != key[:-1]
+    starts = np.flatnonzero(fresh)
+    return starts, np.diff(starts, append=len(fresh))
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of those ``values`` that a sorted array holds, and where it holds them."""
+    places = np.searchsorted(ordered, values)
+    inside = np.flatnonzero(places < len(ordered))
+    found = inside[ordered[places[inside]] == values[inside]]
+    return found, places[found]
+
+
+@dataclass(frozen=True)
+class Ragged:
+    """Rows of unequal length: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> Self:
+        """Read each cell of a text or binary column without nulls as an array of ``dtype``."""
+        column = column.cast(pa.large_binary())
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        _, offsets, data = column.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+        content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        return cls(content.view(dtype), (bounds - bounds[0]) // np.dtype(dtype).itemsize)
+
+    @classmethod
+    def from_lists(cls, column: pa.ListArray) -> Self:
+        """The rows of an array column without nulls."""
+        return cls(column.flatten().to_numpy(), bounds_of(column.value_lengths().to_numpy()))
+
+    def to_binary(self) -> pa.Array:
+        """Each row as one binary cell, which Spark moves without looking at its elements."""
+        offsets = self.bounds.astype(np.int64) * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
+    def to_lists(self) -> pa.ListArray:
+        """The rows as an array column."""
+        return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.values[self.bounds[row] : self.bounds[row + 1]]
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.values[start:end] for start, end in pairwise(self.bounds.tolist()))
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The number of values in each row."""
+        return np.diff(self.bounds)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def with_values(self, values: np.ndarray) -> Self:
+        """The same rows with other values."""
+        return type(self)(values, self.bounds)
+
+    def take(self, rows: np.ndarray) -> Self:
+        """The given rows, in the given order."""
+        lengths = self.lengths[rows]
+        return type(self)(self.values[ranges(self.bounds[rows], lengths)], bounds_of(lengths))
+
+    def sums(self, dtype: DTypeLike = None) -> np.ndarray:
+        """The sum of each row; 0 for an empty one."""
+        filled = self.lengths > 0
+        partial = np.add.reduceat(self.values, self.bounds[:-1][filled], dtype=dtype)
+        sums = np.zeros(len(self), partial.dtype)
+        sums[filled] = partial
+        return sums
+
+    def counted(self) -> tuple[Self, np.ndarray]:
+        """The distinct values of each row, ascending, and how often the row holds each."""
+        ordered = self.with_values(self.values.copy())
+        for row in ordered:
+            row.sort()
+        fresh = np.ones(len(self.values) + 1, bool)
+        fresh[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        fresh[self.bounds] = True
+        starts = np.flatnonzero(fresh)
+        distinct = type(self)(ordered.values[starts[:-1]], np.searchsorted(starts, self.bounds))
+        return distinct, np.diff(starts)
