@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from payloom.llm.arrays import Ragged, bounds_of
+from payloom.arrays import Ragged, bounds_of
 
 END = 0
 LONGEST_STRING = LARGEST_SYMBOL = 2**16 - 1

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from payloom.llm.arrays import Ragged, runs
+from payloom.arrays import Ragged, runs
 from payloom.session import shuffle_partitions
 from payloom.tasks import Batches
 

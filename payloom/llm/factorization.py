@@ -5,7 +5,7 @@ from typing import Self
 
 import numpy as np
 
-from payloom.llm.arrays import Ragged
+from payloom.arrays import Ragged
 
 # Row 0 of a model's parameters has the linear weights; the other rows are the factors.
 _LINEAR, _FACTORS = 0, slice(1, None)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from payloom.llm.arrays import Ragged, mix
+from payloom.arrays import Ragged, mix
 
 _KEY_BITS = 60
 

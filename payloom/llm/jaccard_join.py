@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged
+from payloom.arrays import Ragged
 from payloom.llm.components import connected_components
 from payloom.llm.documents import texts_by_id
 from payloom.llm.neighbourhoods import neighbourhoods

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged, bounds_of
+from payloom.arrays import Ragged, bounds_of
 from payloom.llm.texts import text_blocks
 from payloom.scratch import materialize
 from payloom.tasks import Batches, map_batches

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from payloom.llm.arrays import Ragged, bounds_of, ranges, runs, slots_of
+from payloom.arrays import Ragged, bounds_of, ranges, runs, slots_of
 from payloom.llm.exchange import ARRAY_PARTS, array_parts, sum_arrays
 from payloom.llm.texts import BLOCK_BYTES, Texts, text_blocks
 from payloom.tasks import Batches, map_batches

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged, mix
+from payloom.arrays import Ragged, mix
 from payloom.llm.documents import bounded_sample
 from payloom.llm.dom import Nodes
 from payloom.llm.node_trees import NodeTrees

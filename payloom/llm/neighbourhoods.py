@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged, find, mix, ranges, runs, slots_of
+from payloom.arrays import Ragged, find, mix, ranges, runs, slots_of
 from payloom.llm.exchange import PARCELS, bucket_count, pack, records_of, unpack
 from payloom.llm.texts import BLOCK_BYTES, text_blocks
 from payloom.scratch import materialize

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged, bounds_of, ranges
+from payloom.arrays import Ragged, bounds_of, ranges
 from payloom.llm.documents import texts_by_id
 from payloom.llm.hilbert import curve_keys
 from payloom.llm.texts import text_blocks

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged, slots_of
+from payloom.arrays import Ragged, slots_of
 from payloom.llm.documents import bounded_sample, column_named
 from payloom.llm.exchange import ARRAY_PARTS, array_parts, sum_arrays
 from payloom.llm.factorization import FactorizationMachine, SparseRows

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payloom.llm.arrays import Ragged, bounds_of
+from payloom.arrays import Ragged, bounds_of
 from payloom.llm.texts import text_blocks
 from payloom.llm.voronoi import WORTHWHILE_SHARE, place
 from payloom.operators.lookup import Lookup

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import Ragged, runs
+from payloom.arrays import Ragged, runs
 from payloom.llm.collection_bwt import LARGEST_SYMBOL, CollectionBwt
 from payloom.llm.documents import texts_by_id
 from payloom.llm.exchange import PARCELS, bucket_count, pack, records_of, unpack

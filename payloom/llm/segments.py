@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from payloom.llm.arrays import Ragged, mix, runs, slots_of
+from payloom.arrays import Ragged, mix, runs, slots_of
 from payloom.llm.exchange import PARCELS, pack, records_of, unpack
 from payloom.llm.texts import eight_byte_loads, text_blocks
 from payloom.tasks import Batches, map_batches, map_groups

@@ -4,7 +4,7 @@ import string
 
 import numpy as np
 
-from payloom.llm.arrays import Ragged, find, mix
+from payloom.arrays import Ragged, find, mix
 from payloom.llm.texts import Texts, word_grams
 
 SYMBOLS = "#*$%&|<>"

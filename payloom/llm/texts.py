@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from payloom.llm.arrays import Ragged, bounds_of, mix, ranges, runs
+from payloom.arrays import Ragged, bounds_of, mix, ranges, runs
 
 BLOCK_BYTES = 2**19
 

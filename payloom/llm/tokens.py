@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from payloom.llm.arrays import Ragged, bounds_of, ranges, slots_of
+from payloom.arrays import Ragged, bounds_of, ranges, slots_of
 from payloom.llm.texts import Pieces, Texts
 
 _CACHED_WORDS = 2**22

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from payloom.llm.arrays import Ragged, find, mix, runs
+from payloom.arrays import Ragged, find, mix, runs
 
 # A split pays only if it leaves at most this share of the pairs to compare.
 WORTHWHILE_SHARE = 0.75
