@@ -47,12 +47,20 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], Batches], schema: str | StructType
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.Table], Batches],
+    schema: str | StructType,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Call ``function`` on the rows of each key. The caller sees to it that groups are bounded."""
+    """Call ``function`` on the rows of each key. The caller sees to it that groups are bounded.
+
+    Spark sizes tasks by their bytes. Where few bytes mean much work, name the number of ``tasks``.
+    """
 
     def on_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(pa.Table.from_batches(batches).combine_chunks())
 
     ship_library(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(on_group, schema)
+    dealt = rows.repartition(tasks, key) if tasks else rows
+    return dealt.groupBy(key).applyInArrow(on_group, schema)
