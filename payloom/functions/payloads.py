@@ -1,48 +1,104 @@
 """Strict decoding of flat JSON objects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's parser gives up near the first depth. Nesting beyond the second is refused here too.
+PARSER_DEPTH, DEEPEST_NESTING = 990, 10_000
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
+_GAP = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_VALUE_END = rf"(?={_GAP}[,\]}}])"
+_ITEM = rf"{_GAP}(?:{_STRING}|{_NUMBER}|true|false|null){_GAP}"
+_MEMBER = rf"{_GAP}{_STRING}{_GAP}:{_ITEM}"
+_INNERMOST = (
+    rf"(?:\[(?:{_ITEM}(?:,{_ITEM})*+|{_GAP})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_GAP})\}})"
+    + _VALUE_END
+)
+
 
 def json_object(payload: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of each named field; null unless the payload is one JSON object.
+    """For each named field its ``text`` and ``number``; null unless the payload is one object.
 
-    ``from_json`` ignores whatever follows the first value. So the payload is read as the first
-    item of a list whose second item carries the payload's hash: the parser gets that far without
-    an error, and finds nothing else in the list, only if the payload was exactly one object.
+    The text of a string is its content, and that of another value its JSON, with numbers as they
+    were written. JSON numbers and strings of plain decimal digits also have a number. Both are
+    null for an absent field and for JSON null.
+
+    A payload that is nested too deeply for Spark is read again with every inner list and object
+    replaced by the string ``[...]``, which is then also the text of a field that held one.
     """
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(
-        F.lit('{"items":['), payload, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]}')
-    )
-    item_type = ", ".join(f"`{name}`: string" for name in names)
-    envelope = F.from_json(
-        sealed,
-        f"items array<struct<{item_type}>>, damaged string",
-        {**_STRICT, "columnNameOfCorruptRecord": "damaged"},
+    depth = F.regexp_count(payload, F.lit(r"[\[{]"))
+    flattened = F.aggregate(
+        F.sequence(F.lit(1), F.least(depth, F.lit(DEEPEST_NESTING))),
+        F.struct(payload.alias("text"), F.lit(True).alias("changed")),
+        lambda state, _: F.when(state["changed"], _flattened_once(state["text"])).otherwise(state),
+        lambda state: _fields(state["text"], names),
     )
+    return F.coalesce(_fields(payload, names), F.when(depth > PARSER_DEPTH, flattened))
 
-    def first_if_sealed(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_sealed = (F.size(items) == 2) & (F.get(items, 1)[names[0]] == seal)
-        return F.when(F.isnull(parsed["damaged"]) & is_sealed, F.get(items, 0))
 
-    # Passing the envelope to a function names it, so that it is parsed only once.
-    return F.transform(F.array(envelope), first_if_sealed)[0]
+def _flattened_once(text: Column) -> Column:
+    flatter = F.regexp_replace(text, _outside_strings(_INNERMOST), '$1"[...]"')
+    return _named(flatter, lambda new: F.struct(new.alias("text"), (new != text).alias("changed")))
 
 
-def json_number(payload: Column, name: str, text: Column) -> Column:
-    """The value of a field that is a JSON number or a string of plain decimal digits, else null.
+def _outside_strings(pattern: str) -> str:
+    """Matches up to and including the next ``pattern`` that is not inside a string."""
+    return rf'\G((?:{_STRING}|(?!{pattern})[^"])*+)({pattern})'
 
-    ``text`` is the field as ``json_object`` gave it. It settles nearly every row. Only the rest is
-    parsed again, to tell the number ``1e30`` from the string ``"1e30"``.
+
+def _fields(payload: Column, names: Sequence[str]) -> Column:
+    """The fields as Spark's parser finds them, helped by a seal that no payload can contain.
+
+    ``from_json`` ignores whatever follows the first value. So the payload is read as the first
+    item of a list whose second item is the seal: the parser gets that far without an error, and
+    finds nothing else in the list, only if the payload was exactly one object. It would also pass
+    numbers through doubles, so each is first made a string between two seals.
     """
-    typed = F.from_json(payload, f"`{name}` variant", _STRICT)[name]
-    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).when(
-        F.schema_of_variant(typed).rlike(r"\A(?:DOUBLE|DECIMAL)"), typed.try_cast("double")
-    )
+
+    def parse(seal: Column) -> Column:
+        guarded = F.regexp_replace(
+            payload,
+            _outside_strings(_NUMBER + _VALUE_END),
+            F.concat(F.lit('$1"'), seal, F.lit("$2"), seal, F.lit('"')),
+        )
+        sealed = F.concat(
+            F.lit('{"items":['), guarded, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]}')
+        )
+        item_type = ", ".join(f"`{name}`: string" for name in names)
+        envelope = F.from_json(
+            sealed,
+            f"items array<struct<{item_type}>>, damaged string",
+            {**_STRICT, "columnNameOfCorruptRecord": "damaged"},
+        )
+
+        def first_if_sealed(parsed: Column) -> Column:
+            items = parsed["items"]
+            is_sealed = (F.size(items) == 2) & (F.get(items, 1)[names[0]] == seal)
+            texts = F.array(*(F.get(items, 0)[name] for name in names))
+            values = F.transform(texts, lambda text: _unsealed(text, seal))
+            is_object = F.isnull(parsed["damaged"]) & F.isnotnull(F.get(items, 0))
+            return F.when(is_object & is_sealed, values)
+
+        return _named(envelope, first_if_sealed)
+
+    return _named(F.concat(F.lit("<"), F.xxhash64(payload).cast("string"), F.lit(">")), parse)
+
+
+def _unsealed(text: Column, seal: Column) -> Column:
+    quote = F.lit('"')
+    bare = F.replace(F.replace(F.replace(text, F.concat(quote, seal)), F.concat(seal, quote)), seal)
+    plain = F.when(text.contains(seal), bare).otherwise(text)
+    number = F.when(text.startswith(seal) | text.rlike(_PLAIN_NUMBER), plain.cast("double"))
+    return F.struct(plain.alias("text"), number.alias("number"))
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value to a function names it, so that it is computed only once."""
+    return F.transform(F.array(value), use)[0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.literals import computed_once
-from payloom.functions.payloads import json_number, json_object
+from payloom.functions.payloads import json_object
 
 BAD_JSON, BAD_NUMBER = "bad_json", "bad_number"
 
@@ -36,9 +36,9 @@ def parse_requests(deliveries: DataFrame) -> DataFrame:
     """
     requests = deliveries.dropDuplicates(["request_id"])
     payload, given, numbers = F.col("payload"), F.col("_given"), F.col("_numbers")
-    cells = {name: given[name] for name in REQUEST_FIELDS}
+    cells = {name: F.get(given, index) for index, name in enumerate(REQUEST_FIELDS)}
     typed = [
-        F.when(F.isnull(cells[name]), default).otherwise(json_number(payload, name, cells[name]))
+        F.when(F.isnull(cells[name]["text"]), default).otherwise(cells[name]["number"])
         for name, default in NUMBER_DEFAULTS.items()
     ]
     error = F.when(F.isnull(given), BAD_JSON).when(F.exists(numbers, F.isnull), BAD_NUMBER)
@@ -49,9 +49,9 @@ def parse_requests(deliveries: DataFrame) -> DataFrame:
     )
 
     values = {
-        **{name: F.coalesce(cells[name], F.lit(text)) for name, text in TEXT_DEFAULTS.items()},
+        **{name: F.ifnull(cells[name].text, F.lit(text)) for name, text in TEXT_DEFAULTS.items()},
         **{name: F.get(numbers, index) for index, name in enumerate(NUMBER_DEFAULTS)},
-        "defaulted": F.exists(F.array(*cells.values()), F.isnull),
+        "defaulted": F.exists(given["text"], F.isnull),
     }
     is_valid = F.isnull("error")
     return decoded.withColumns(

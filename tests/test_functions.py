@@ -15,7 +15,7 @@ from payloom.answers import AnswerLookups
 from payloom.functions import titles
 from payloom.functions.dates import form_day, iso_day
 from payloom.functions.numbers import amount, contiguous_group, finite, rate
-from payloom.functions.payloads import json_number, json_object
+from payloom.functions.payloads import json_object
 from payloom.functions.records import fields
 from payloom.functions.text import MISSING_MARKS, WHITE_SPACE, present, strip, tidy
 from payloom.sources.tables import small_table
@@ -172,10 +172,17 @@ def test_json_fields(spark):
         '{"a":1,"a":true}': "true",
         '{"a":[1]}': "[1]",
         '{"A":1}': None,
+        '{"a":1e400}': "1e400",
+        '{"a": 12345678.5 }': "12345678.5",
+        '{"a":[0.12345678901234567890123,{"1":-0}]}': '[0.12345678901234567890123,{"1":-0}]',
+        '{"a":"1, \\"2]"}': '1, "2]',
+        f'{{"b":{"7" * 1100},"a":"x"}}': "x",
+        f'{{"b":{"[" * 998}{"]" * 998},"a":"x"}}': "x",
+        f'{{"b":{"[" * 2000}1,{"]" * 2000},"a":"x"}}': None,
     }
-    assert_maps(spark, lambda text: json_object(text, ["a"])["a"], texts)
+    assert_maps(spark, lambda text: json_object(text, ["a"])[0]["text"], texts)
 
     numbers = {"6": 6.0, '"6"': 6.0, '"-07.50"': -7.5, "1e30": 1e30, "0.00001": 1e-5}
     refused = dict.fromkeys(['"1e30"', '"1.0E30"', '"+1"', '""', '"NaN"', "true", '{"x":1,"x":2}'])
     examples = {f'{{"a": {value}}}': number for value, number in {**numbers, **refused}.items()}
-    assert_maps(spark, lambda text: json_number(text, "a", json_object(text, ["a"])["a"]), examples)
+    assert_maps(spark, lambda text: json_object(text, ["a"])[0]["number"], examples)
