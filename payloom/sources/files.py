@@ -47,8 +47,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, written as Spark's readers take it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
-    """The full address of ``path``, with the scheme of the file system that Spark finds it on."""
+    """The URI of ``path``, with the scheme of the file system that Spark finds it on."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
@@ -99,13 +105,15 @@ def fingerprint(content: Any) -> str:
 def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str | None:
     """A digest of the names, sizes and times of all files below ``paths``; None if one is absent.
 
-    Spark does the listing, and no file is opened.
+    Spark does the listing, and no file is opened. Files that Spark hides count by their size.
     """
     if not all(exists(spark, path) for path in paths):
         return None
     listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     signature = F.xxhash64("path", "length", "modificationTime")
-    return fingerprint(listing.agg(F.count("*"), F.bit_xor(signature)).first())
+    located = (_locate(spark, path) for path in paths)
+    sizes = [file_system.getContentSummary(place).getLength() for file_system, place in located]
+    return fingerprint([sizes, listing.agg(F.count("*"), F.bit_xor(signature)).first()])
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

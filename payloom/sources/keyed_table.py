@@ -1,25 +1,33 @@
-"""A Parquet table that takes upserts without being rewritten for each batch."""
+"""A Parquet table that takes upserts at a cost in proportion to the changes."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payloom.sources.tables import write_table
+from payloom.session import shuffle_partitions
+from payloom.sources.files import absolute
+from payloom.sources.tables import require_replaceable, write_table
 from payloom.sources.versions import Version, Versions
 
 MAX_PENDING_BATCHES = 16
+# The snapshot is rewritten only for changes to at least this share of its rows.
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """One row per key, stored as a snapshot followed by batches of changed rows.
 
-    An upsert writes only its own rows. Reading lets the newest row of each key win, and after
-    ``MAX_PENDING_BATCHES`` upserts the result becomes the next snapshot. Stored files never
-    change, so a reader is not disturbed by a merge, finished or not.
+    An upsert writes only its own rows, and reading lets the newest row of each key win. The
+    snapshot is bucketed by key, so a read sends the changes to it and never shuffles or sorts it.
+    After ``MAX_PENDING_BATCHES`` upserts the batches are merged into one, or into the next
+    snapshot if they have grown that large. Stored files never change, so a reader is not disturbed
+    by a merge, finished or not.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -38,24 +46,29 @@ class KeyedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The table's content as of the given version, by default the latest."""
-        snapshot, *batches = self._layers(self.versions.require(number))
-        if not batches:
-            return snapshot
-        changes = reduce(
-            DataFrame.unionByName,
-            (batch.withColumn("_batch", F.lit(age)) for age, batch in enumerate(batches)),
-        )
-        newest = changes.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*snapshot.columns), "_batch").alias("_row")
-        )
-        # Nulls inside a struct compare as equal, so null is a key like any other.
-        key = F.struct(*self.keys)
-        untouched = snapshot.join(changes.select(key.alias("_key")), key == F.col("_key"), "anti")
-        return newest.select("_row.*").unionByName(untouched)
+        version = self.versions.require(number)
+        snapshot = self._snapshot(version)
+        if not version.note["pending"]:
+            return snapshot.drop("_key")
+        changes = self._changes(version)
+        untouched = snapshot.join(changes.select(self._key()).hint("shuffle_hash"), "_key", "anti")
+        return changes.unionByName(untouched.drop("_key"))
 
     def replace(self, rows: DataFrame, **properties: Any) -> Version:
         """Make ``rows`` the table's whole content."""
-        return self._publish(rows, 0, properties)
+        spark, buckets = rows.sparkSession, shuffle_partitions(self.spark)
+
+        def write(folder: str) -> dict[str, Any]:
+            require_replaceable(spark, folder)
+            writer = rows.select("*", self._key()).repartition(buckets, "_key").write
+            with _passing_table_name(spark) as name:
+                writer.bucketBy(buckets, "_key").saveAsTable(
+                    name, "parquet", "overwrite", path=absolute(spark, folder)
+                )
+            layout = {"buckets": buckets, "schema": rows.schema.toNullable().jsonValue()}
+            return {**layout, "pending": 0, "properties": properties}
+
+        return self.versions.publish(write)
 
     def upsert(self, rows: DataFrame, **properties: Any) -> Version:
         """Insert or overwrite the given rows, which must have distinct keys."""
@@ -63,20 +76,75 @@ class KeyedTable:
         if latest is None:
             return self.replace(rows, **properties)
         properties = {**latest.note["properties"], **properties}
-        rows = rows.select(*StructType.fromJson(latest.note["schema"]).names)
-        version = self._publish(rows, latest.note["pending"] + 1, properties)
+        rows = rows.select(*_schema(latest).names)
+        version = self._add_batch(rows, latest, latest.note["pending"] + 1, properties)
         if version.note["pending"] < MAX_PENDING_BATCHES:
             return version
+        changes = self._changes(version)
+        if changes.count() < REWRITE_SHARE * self._snapshot(version).count():
+            return self._add_batch(changes, version, 1, properties)
         return self.replace(self.read(), **properties)
 
-    def _publish(self, rows: DataFrame, pending: int, properties: dict[str, Any]) -> Version:
+    def expired_folders(self, retained: int) -> list[str]:
+        """The folders whose Parquet files none of the last ``retained`` versions reads.
+
+        Whoever owns the storage may remove those files. The small notes beside them have to stay.
+        """
+        newest = self.versions.require().number
+        oldest = self.versions.require(max(newest - max(retained, 1) + 1, 1))
+        first_read = oldest.number + 1 - max(oldest.note["pending"], 1)
+        return [self.versions.path(n) for n in range(1, first_read) if n != _base(oldest)]
+
+    def _key(self) -> Column:
+        """All keys as one text, in which null is a value like any other."""
+        return F.to_json(F.array(*(F.col(key).cast("string") for key in self.keys))).alias("_key")
+
+    def _add_batch(
+        self, rows: DataFrame, after: Version, pending: int, properties: dict[str, Any]
+    ) -> Version:
         def write(folder: str) -> dict[str, Any]:
             write_table(rows, folder)
-            return {"pending": pending, "schema": rows.schema.jsonValue(), "properties": properties}
+            changed = {"base": _base(after), "pending": pending, "properties": properties}
+            return {**after.note, **changed}
 
         return self.versions.publish(write)
 
-    def _layers(self, version: Version) -> list[DataFrame]:
-        schema = StructType.fromJson(version.note["schema"])
-        numbers = range(version.number - version.note["pending"], version.number + 1)
-        return [self.spark.read.schema(schema).parquet(self.versions.path(n)) for n in numbers]
+    def _snapshot(self, version: Version) -> DataFrame:
+        with _passing_table_name(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_schema(version).toDDL()}, _key STRING) USING parquet"
+                f" CLUSTERED BY (_key) INTO {version.note['buckets']} BUCKETS LOCATION :folder",
+                {"folder": absolute(self.spark, self.versions.path(_base(version)))},
+            )
+            return self.spark.table(name)
+
+    def _changes(self, version: Version) -> DataFrame:
+        """The newest changed row of each key."""
+        schema = _schema(version)
+        batches = (
+            self.spark.read.schema(schema)
+            .parquet(self.versions.path(version.number - age))
+            .withColumn("_age", F.lit(age))
+            for age in range(version.note["pending"])
+        )
+        newest = F.min_by(F.struct(*schema.names), "_age").alias("_row")
+        return reduce(DataFrame.union, batches).groupBy(*self.keys).agg(newest).select("_row.*")
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only by a catalog entry. Dropping the entry leaves the files."""
+    name = f"payloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.note["schema"])
+
+
+def _base(version: Version) -> int:
+    """The number of the version that holds this one's snapshot."""
+    return version.note.get("base", version.number)

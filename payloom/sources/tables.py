@@ -69,15 +69,20 @@ def read_for_many_passes(spark: SparkSession, path: str, schema: StructType) ->
     return materialize(rows) if is_csv(spark, path) else rows
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a location that holds something other than a Spark table."""
+    foreign = foreign_entry(spark, path)
+    if foreign is not None:
+        raise FileExistsError(f"{path} is not an earlier output: it holds '{foreign}'")
+
+
 def write_table(rows: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Store ``rows`` in place of any earlier output and return the stored table.
 
     A location that holds something other than a Spark table is refused, not cleared.
     """
     spark, as_csv = rows.sparkSession, file_format == "csv"
-    foreign = foreign_entry(spark, path)
-    if foreign is not None:
-        raise FileExistsError(f"{path} is not an earlier output: it holds '{foreign}'")
+    require_replaceable(spark, path)
     rows.write.save(path, file_format, mode="overwrite", **(_CSV_WRITE if as_csv else {}))
     return spark.read.load(path, file_format, rows.schema, **(_CSV_READ if as_csv else {}))
 

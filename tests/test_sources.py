@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -19,7 +20,7 @@ from payloom.sources.keyed_table import KeyedTable
 from payloom.sources.records import read_records
 from payloom.sources.tables import collect_small, read_table, small_table, write_table
 from payloom.sources.versions import Versions
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 TRICKY_TEXT = st.text(',"\\\n\r\t #\'\x00\N{ZERO WIDTH NO-BREAK SPACE}0é🐕', max_size=6) | st.none()
 
@@ -118,6 +119,39 @@ def test_records_survive_file_splits_and_stray_quotes(
     assert [row.file_name.rsplit("/")[-1] for row in records if row.record_no == 0] == list(files)
 
 
+def records_by_hand(content):
+    """The first line, brokenness and text of each record, reading from front to back."""
+    field = r'(?:"(?:[^"]|"")*+"(?=\t|\r?\n|\Z)|(?!")(?:(?!\r\n)[^\t\n])*+)'
+    record = re.compile(rf'((?:{field}\t)*+(?:{field}|("(?:(?!\r\n)[^\n])*+)))(?:\r?\n|\Z)')
+    return [
+        (content.count("\n", 0, match.start()) + 1, bool(match[2]), match[1])
+        for match in record.finditer(content)
+        if match[0]
+    ]
+
+
+def test_any_mix_of_quotes_and_line_ends_is_cut_as_by_hand(
+    spark, tmp_path, tiny_splits, many_partitions
+):
+    draw, pieces = random.Random(4), ['"', '"', '""', "\t", "\t", "\n", "\r\n", "\r", "a"]
+    contents = ["".join(draw.choices(pieces, k=draw.randrange(400))) for _ in range(30)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:02d}.tsv").write_bytes(content.encode())
+    found = sorted(read_records(spark, str(tmp_path), "\t").collect())
+    assert [row[2:] for row in found] == [
+        (number, *record)
+        for content in contents
+        for number, record in enumerate(records_by_hand(content))
+    ]
+
+
+def test_a_record_of_very_many_lines_stays_whole(spark, tmp_path):
+    record = 'x\t"' + "line\n" * 120_000 + '"'
+    (tmp_path / "long.tsv").write_text(f"{record}\nnext\n")
+    found = sorted(read_records(spark, str(tmp_path), "\t").collect())
+    assert [row[2:] for row in found] == [(0, 1, False, record), (1, 120_002, False, "next")]
+
+
 def test_a_cut_off_document_counts_as_absent(spark, tmp_path):
     write_document(spark, f"{tmp_path}/whole.json", {"é": [1, None]})
     (tmp_path / "cut.json").write_text('{"a": [1')
@@ -165,6 +199,22 @@ def test_upserts_win_by_recency_before_and_after_compaction(spark, tmp_path, mon
     assert dict(table.read(1).collect()) == {1: "a", 2: "a", None: "a"}
 
 
+def test_small_changes_neither_move_nor_rewrite_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.replace(session.range(1000).selectExpr("id", "0L AS value"))
+    for value in (1, 2):
+        table.upsert(session.range(value, 4).selectExpr("id", f"{value}L AS value"))
+    assert sorted(table.read().collect()) == list(enumerate([0, 1, 2, 2] + [0] * 996))
+    assert session.read.parquet(table.versions.require().path).count() == 3
+    assert table.expired_folders(retained=1) == [table.versions.path(2), table.versions.path(3)]
+
+    snapshot_side = re.search(r"LeftAnti.*\n(.*)", physical_plan(table.read()))[1]
+    assert "Scan parquet" in snapshot_side and not session.catalog.listTables()
+
+
 def test_a_failed_upsert_leaves_the_last_version(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(2), day="first")
