@@ -46,6 +46,18 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def await_drained(self, spark: SparkSession, stream: StreamingQuery) -> None:
+        """Wait until a running stream has committed every file that is in the inbox now."""
+        arrived = spark.read.load(self.inbox, "binaryFile", recursiveFileLookup=True).count()
+        while stream.isActive:
+            stream.processAllAvailable()
+            log = spark.read.json(f"{self.checkpoint}/sources/0", "path string, batchId bigint")
+            taken, batch = log.agg(F.count_distinct("path"), F.max("batchId")).first()
+            is_committed = not taken or exists(spark, f"{self.checkpoint}/commits/{batch}")
+            if taken >= arrived and is_committed:
+                return
+        raise stream.exception() or RuntimeError("The stream stopped before it was drained")
+
 
 def deal_out(rows: DataFrame, folder: str, deliveries: int = REPLAY_DELIVERIES) -> list[str]:
     """Write all rows, unchanged and in turns, to several new folders; return these in order."""

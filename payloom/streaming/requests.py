@@ -4,11 +4,8 @@ A request may be delivered again at any later time, so its id stays in the state
 On a busy feed that store should be RocksDB, as it is in ``payloom.session``.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +18,8 @@ from payloom.sources.keyed_table import KeyedTable
 from payloom.sources.tables import write_table
 from payloom.streaming.feed import Feed
 
+_STORM_SALTS = 256
+
 
 def start_scoring(
     spark: SparkSession,
@@ -83,11 +82,9 @@ def _new_requests(deliveries: DataFrame) -> DataFrame:
     """Each request of a stream once, parsed.
 
     On a stream Spark drops copies only after the shuffle, so a storm of retries of one request
-    would land in a single task. Dropping the copies within each block of rows first prevents that.
+    would land in a single task. Copies are therefore first dropped under a salt that follows from
+    their place in their file, which leaves at most one for each salt.
     """
-
-    def first_of_each(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield block.take(np.unique(block["request_id"], return_index=True)[1])
-
-    return parse_requests(deliveries.mapInArrow(first_of_each, deliveries.schema))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    salted = deliveries.withColumn("_salt", F.pmod(place, F.lit(_STORM_SALTS)))
+    return parse_requests(salted.dropDuplicates(["request_id", "_salt"]).drop("_salt"))
