@@ -4,6 +4,8 @@ By default the rules match substrings, as the feature tables of existing models
 "Team Leader" becomes "team er". With ``whole_words`` they match only complete words.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,10 +53,10 @@ def title_columns(job: Column, whole_words: bool = False) -> dict[str, Column]:
     return {"title": clean_title(job, whole_words), **seniority_flags(job, whole_words)}
 
 
-def terms(title: Column) -> Column:
+def terms(title: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The title's words of two or more characters, in order and with repeats, bar stop words."""
     words = F.regexp_extract_all(title, F.lit(_WORD_CHARACTER + "{2,}+"), 0)
-    for stop_word in STOP_WORDS:
+    for stop_word in stop_words:
         words = F.array_remove(words, stop_word)
     return words
 

@@ -4,13 +4,14 @@ Titles repeat heavily, so they are counted first and each distinct one is tokeni
 is an array of ``(term, weight)`` entries: it is as long as its title, not as the vocabulary.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.titles import terms
+from payloom.functions.titles import STOP_WORDS, terms
 from payloom.operators.lookup import Lookup
 from payloom.operators.ranking import with_running_total
 from payloom.sources.tables import write_table
@@ -33,13 +34,12 @@ class Vocabulary:
     terms: Lookup
 
     @classmethod
-    def fit(cls, titles: DataFrame) -> Self:
+    def fit(cls, titles: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Self:
         """Learn from ``distinct_titles``. Each response is a document, not each distinct title."""
         documents = titles.agg(F.sum("responses")).first()[0] or 0
+        held = F.array_distinct(terms(F.col("title"), stop_words))
         frequencies = (
-            titles.select(
-                "responses", F.explode(F.array_distinct(terms(F.col("title")))).alias("term")
-            )
+            titles.select("responses", F.explode(held).alias("term"))
             .groupBy("term")
             .agg(F.sum("responses").alias("doc_freq"))
         )
@@ -54,7 +54,7 @@ class Vocabulary:
     def vectorize(self, titles: DataFrame) -> DataFrame:
         """The unit-length ``vector`` of each distinct title; empty if it has no known term."""
         mentions = titles.repartition("title_key").select(
-            "title_key", "responses", F.explode_outer(terms(F.col("title"))).alias("term")
+            "title_key", "responses", F.explode_outer(terms(F.col("title"), ())).alias("term")
         )
         counts = mentions.groupBy("title_key", "responses", "term").count()
         weight = F.col("count") * F.col("idf")
