@@ -6,21 +6,25 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
+from datetime import date
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from payloom import schemas
 from payloom.answers import AnswerLookups
-from payloom.learning.boosting import Regressor, TreeSettings
+from payloom.functions.titles import STOP_WORDS
 from payloom.learning.kmeans import KMeansSettings
 from payloom.learning.pay_model import FeatureSettings, Featurizer, ModelRegistry, PayModel
 from payloom.learning.recodes import RecodeSettings
+from payloom.learning.regressor import Regressor
+from payloom.learning.trees import TreeSettings
 from payloom.learning.tuning import SearchSettings
 from payloom.operators.requests import valid_requests
 from payloom.operators.trimming import Limits
 from payloom.plans import upkeep
-from payloom.plans.all_stages import RunConfig, run_all_stages
+from payloom.plans.all_stages import RunConfig, record_fates, run_all_stages
+from payloom.plans.backtest import run_backtest
 from payloom.plans.cleaning import current_rates, run_cleaning, run_export_cleaning, run_trimming
 from payloom.plans.features import run_features
 from payloom.plans.quality import run_checks
@@ -33,10 +37,19 @@ from payloom.streaming import responses as response_streams
 from payloom.streaming.feed import Feed
 
 
+@dataclass(frozen=True)
+class ParsingSettings:
+    """Whether a salary that is no amount stops a job, and the words to ignore in titles."""
+
+    strict_amounts: bool = False
+    stop_words: tuple[str, ...] = STOP_WORDS
+
+
 @dataclass(frozen=True)
 class Settings:
     """Every group of settings, under the name that ``--set`` knows it by."""
 
+    parsing: ParsingSettings = ParsingSettings()
     limits: Limits = Limits()
     recodes: RecodeSettings = RecodeSettings()
     clusters: KMeansSettings = KMeansSettings()
@@ -45,8 +58,8 @@ class Settings:
 
     @property
     def features(self) -> FeatureSettings:
-        """The two groups that shape the feature table."""
-        return FeatureSettings(self.recodes, self.clusters)
+        """The groups that shape the feature table."""
+        return FeatureSettings(self.recodes, self.clusters, self.parsing.stop_words)
 
 
 def parse_settings(assignments: Sequence[str]) -> Settings:
@@ -59,7 +72,7 @@ def parse_settings(assignments: Sequence[str]) -> Settings:
         if group not in groups or name not in {field.name for field in fields(groups[group])}:
             raise ValueError(f"There is no setting '{target}'")
         value, kind = json.loads(text), type(getattr(groups[group], name))
-        if type(value) is not kind and (kind, type(value)) != (float, int):
+        if type(value) is not kind and (kind, type(value)) not in ((float, int), (tuple, list)):
             raise ValueError(f"'{target}' takes a value of type {kind.__name__}")
         changes[group][name] = kind(value)
     return Settings(**{group: replace(groups[group], **changes[group]) for group in groups})
@@ -76,7 +89,8 @@ class Commands:
         self, responses: str, rates: str, output: str, file_format: FileFormat = "csv"
     ) -> None:
         """Turn a table of responses into the converted table."""
-        run_cleaning(self.spark, responses, rates, output, file_format)
+        strict = self.settings.parsing.strict_amounts
+        run_cleaning(self.spark, responses, rates, output, file_format, strict)
 
     def clean_exports(
         self,
@@ -87,7 +101,8 @@ class Commands:
         file_format: FileFormat = "csv",
     ) -> None:
         """Turn tab-separated exports into the converted table, setting bad records aside."""
-        run_export_cleaning(self.spark, exports, rates, output, quarantine, file_format)
+        strict = self.settings.parsing.strict_amounts
+        run_export_cleaning(self.spark, exports, rates, output, quarantine, file_format, strict)
 
     def trim(self, converted: str, output: str, file_format: FileFormat = "csv") -> None:
         """Remove the pay outliers from a converted table."""
@@ -106,11 +121,12 @@ class Commands:
         aliases: str | None = None,
         ordinals: str | None = None,
         file_format: FileFormat = "csv",
+        elbow: str | None = None,
     ) -> None:
         """Build the feature table and save the recodes and title clusters behind it."""
         lookups = AnswerLookups.read(self.spark, aliases, ordinals)
         settings = self.settings.features
-        run_features(self.spark, trimmed, output, featurizer, lookups, settings, file_format)
+        run_features(self.spark, trimmed, output, featurizer, lookups, settings, file_format, elbow)
 
     def train(self, features: str, output: str, file_format: FileFormat = "csv") -> None:
         """Tune, fit and evaluate the regressor on a feature table."""
@@ -138,20 +154,36 @@ class Commands:
         file_format: FileFormat = "csv",
     ) -> None:
         """Go from responses to a published model, skipping the stages that are up to date."""
-        settings = self.settings
-        config = RunConfig(
-            responses=responses,
-            rates=rates,
-            output=output,
-            aliases=aliases,
-            ordinals=ordinals,
-            file_format=file_format,
-            limits=settings.limits,
-            features=settings.features,
-            trees=settings.trees,
-            search=settings.search,
-        )
-        run_all_stages(self.spark, config).show(truncate=False)
+        config = RunConfig(responses, rates, output, aliases, ordinals, file_format)
+        run_all_stages(self.spark, self._configured(config)).show(truncate=False)
+
+    def run_exports(
+        self,
+        exports: str,
+        rates: str,
+        output: str,
+        aliases: str | None = None,
+        ordinals: str | None = None,
+        file_format: FileFormat = "csv",
+    ) -> None:
+        """Go from tab-separated exports to a published model, and count the records' fates."""
+        config = RunConfig(exports, rates, output, aliases, ordinals, file_format)
+        run_all_stages(self.spark, replace(self._configured(config), from_exports=True))
+        record_fates(self.spark, output).groupBy("fate").count().show()
+
+    def backtest(
+        self,
+        responses: str,
+        rates: str,
+        output: str,
+        cut_off: str,
+        aliases: str | None = None,
+        ordinals: str | None = None,
+    ) -> None:
+        """Fit on the responses before a date and measure the error on each later month."""
+        lookups, settings = AnswerLookups.read(self.spark, aliases, ordinals), self.settings
+        chain = lookups, settings.limits, settings.features, settings.trees
+        run_backtest(self.spark, responses, rates, output, date.fromisoformat(cut_off), *chain)
 
     def score(self, models: str, requests: str, output: str, quarantine: str) -> None:
         """Estimate pay for a table of JSON requests with the latest model."""
@@ -228,6 +260,16 @@ class Commands:
         stream = request_streams.start_traffic_counts(self.spark, feed, output)
         stream.awaitTermination()
 
+    def _configured(self, config: RunConfig) -> RunConfig:
+        return replace(
+            config,
+            strict_amounts=self.settings.parsing.strict_amounts,
+            limits=self.settings.limits,
+            features=self.settings.features,
+            trees=self.settings.trees,
+            search=self.settings.search,
+        )
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per method of ``Commands``."""

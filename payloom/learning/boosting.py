@@ -1,163 +1,222 @@
-"""Squared-error boosted regression trees on encoded inputs, fitted by MLlib."""
+"""Squared-error boosted trees, grown one after the other by a team of tasks on all rows."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any, Self
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from typing import Self
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.numbers import deviation, finite
-from payloom.learning.encoding import Encoder
-from payloom.learning.weights import in_parcels
-from payloom.operators.metrics import r_squared
+from payloom.arrays import bounds_of, mix
+from payloom.functions.numbers import finite
+from payloom.learning.trees import (
+    NODE,
+    Cells,
+    Grower,
+    Histogram,
+    TreeSettings,
+    leaf_values,
+    number_codes,
+)
+from payloom.operators.reshape import columns_by_type
 from payloom.schemas import INPUTS, LABEL
-from payloom.scratch import materialize, materialize_measured
+from payloom.scratch import materialize_measured
 from payloom.sources.files import read_document, write_document
+from payloom.sources.tables import write_table
+from payloom.tasks import ship_library
+from payloom.team import Team, run_team, team_size
 
-# No parcel carries more than this share of the rows, so each tree sees its row share closely.
-_HEAVIEST_PARCEL_SHARE = 1e-4
-# Mean labels are kept to this many decimals, so the order of summation cannot change a fit.
-_LABEL_DECIMALS = 6
+_TREES_PER_CHECKPOINT = 50
+# A forest goes to the driver and is broadcast. Its size follows from depth and tree count.
+_MOST_NODES = 2**24
+
+
+def labelled(features: DataFrame) -> DataFrame:
+    """The feature rows that have a finite label."""
+    return features.where(F.isnotnull(LABEL) & F.isnotnull(finite(F.col(LABEL))))
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """Boosting settings.
+class Inputs:
+    """The columns that trees read, by name."""
 
-    ``row_share`` of the rows is drawn for each tree and ``colsample`` of the encoded inputs for
-    each node. A split must lower its node's variance by ``gamma`` and leave ``min_child_weight``
-    rows on each side. MLlib has no L1 or L2 penalty on leaves.
-    """
+    numeric: Sequence[str]
+    text: Sequence[str]
 
-    trees: int = 1000
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    row_share: float = 0.7
-    colsample: float = 1.0
-    gamma: float = 0.0
-    min_child_weight: int = 1
-    seed: int = 0
+    @property
+    def names(self) -> list[str]:
+        """All of them, in the order in which trees number them."""
+        return [*self.numeric, *self.text]
 
+    def columns(self) -> list[Column]:
+        """What a task needs of each input to find its code."""
+        numbers = [F.col(name).cast("double").alias(name) for name in self.numeric]
+        return [*numbers, *(F.xxhash64(name).alias(name) for name in self.text)]
 
-def labelled(features: DataFrame) -> DataFrame:
-    """The feature rows that have a finite label."""
-    return features.where(F.isnotnull(LABEL) & F.isnotnull(finite(F.col(LABEL))))
+    def codes(self, columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+        """The codes of those ``columns``, a row for each input."""
+        values = [column.to_numpy(zero_copy_only=False) for column in columns]
+        count = len(self.numeric)
+        return np.array([*map(number_codes, values[:count]), *values[count:]], np.int64)
 
 
 @dataclass(frozen=True)
-class Regressor:
-    """Encoder, scaler and trees as one model that finds its inputs by name."""
+class Forest:
+    """A starting value and the trees that add to it."""
 
-    encoder: Encoder
-    trees: GBTRegressionModel
+    inputs: Inputs
     settings: TreeSettings
+    start: float
+    trees: list[np.ndarray]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, settings: TreeSettings = TreeSettings()) -> "Regressor":
-        """Learn the encoding and the trees from labelled feature rows."""
-        return TrainingSet.of(rows).fit(settings)
+    def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
+        """Add the prediction, which is finite also for null and unseen inputs."""
+        ship_library(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, which is finite also for null and unseen inputs."""
-        return self.trees.transform(self.encoder.vectorize(rows, "_features")).drop("_features")
+        def predicted(*columns: pa.Array) -> pa.Array:
+            forest = shared.value
+            distinct, kinds = np.unique(forest.inputs.codes(columns), axis=1, return_inverse=True)
+            distinct = np.ascontiguousarray(distinct)
+            sums = sum((leaf_values(tree, distinct) for tree in forest.trees), forest.start)
+            return pa.array(sums[kinds])
 
-    def error_curve(self, rows: DataFrame) -> list[float]:
-        """The mean absolute error on labelled rows after 1, 2, 3 and more trees, in one pass."""
-        encoded = self.encoder.vectorize(rows, "_features").withColumn("_rows", F.lit(1))
-        return list(self.trees.evaluateEachIteration(encoded, "absolute"))
+        return rows.withColumn(name, F.arrow_udf(predicted, "double")(*self.inputs.columns()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees with their encoder, settings and input names."""
-        self.trees.write().overwrite().save(f"{path}/trees")
-        self.encoder.save(spark, f"{path}/encoder.json")
-        description = {"settings": asdict(self.settings), "inputs": self.encoder.inputs}
-        write_document(spark, f"{path}/regressor.json", description)
+        """Store the nodes as a table, with the starting value, settings and input names."""
+        nodes = np.concatenate(self.trees, dtype=NODE)
+        owners = np.repeat(np.arange(len(self.trees)), list(map(len, self.trees)))
+        table = pa.table({"tree": owners, **{name: nodes[name].copy() for name in NODE.names}})
+        write_table(spark.createDataFrame(table), f"{path}/trees")
+        description = {"inputs": asdict(self.inputs), "settings": asdict(self.settings)}
+        write_document(spark, f"{path}/regressor.json", {**description, "start": self.start})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The regressor saved at ``path``."""
-        settings = TreeSettings(**read_document(spark, f"{path}/regressor.json")["settings"])
-        encoder = Encoder.load(spark, f"{path}/encoder.json")
-        return cls(encoder, GBTRegressionModel.load(f"{path}/trees"), settings)
+        """The forest saved at ``path``."""
+        saved = read_document(spark, f"{path}/regressor.json")
+        table = spark.read.parquet(f"{path}/trees").toArrow()
+        table = table.sort_by([("tree", "ascending"), ("number", "ascending")])
+        nodes = np.empty(len(table), NODE)
+        for name in NODE.names:
+            nodes[name] = table[name].to_numpy()
+        trees = np.split(nodes, np.flatnonzero(nodes["number"] == 1)[1:])
+        inputs, settings = Inputs(**saved["inputs"]), TreeSettings(**saved["settings"])
+        return cls(inputs, settings, saved["start"], trees)
+
+
+@dataclass
+class ErrorCurves:
+    """Mean absolute errors of the starting value alone, and then after each tree."""
+
+    fitted: list[float] = field(default_factory=list)
+    held_out: list[float] = field(default_factory=list)
+
+    @property
+    def best_round(self) -> int:
+        """The fewest trees, at least one, that reach the lowest held-out error."""
+        return 1 + int(np.argmin(self.held_out[1:]))
+
+    def has_stalled(self, patience: int) -> bool:
+        """Whether ``patience`` trees in a row have failed to beat the best held-out error."""
+        trees = len(self.held_out) - 1
+        return trees > 0 and trees - self.best_round >= patience
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows prepared once for any number of fits.
+    """Labelled rows with an ``id``, stored once for any number of fits.
 
-    Rows with equal inputs always share a leaf, and under squared error a tree needs only their
-    number and their mean label. So they are pooled before boosting, and its many passes cost as
-    much as the distinct combinations of inputs, however many rows there are.
+    Which rows a tree draws depends only on the seed, the tree's number and the ids.
     """
 
-    encoder: Encoder
-    points: DataFrame
-    rows: int
+    inputs: Inputs
+    rows: DataFrame
+    count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, encoder: Encoder | None = None, apart: Sequence[str] = ()) -> Self:
-        """Pool and encode labelled rows, with an encoder learned from them unless one is given.
-
-        Rows that differ in a column of ``apart`` are not pooled, so subsets can be chosen by it.
-        """
-        encoder = encoder or Encoder.fit(rows.select(*INPUTS))
-        keys = [*encoder.inputs, *apart]
-        pooled, size = materialize_measured(
-            rows.groupBy(*keys).agg(
-                F.count("*").alias("_rows"),
-                F.round(F.avg(LABEL), _LABEL_DECIMALS).alias(LABEL),
-                deviation(F.col(LABEL), sample=False).alias("_deviation"),
-            ),
-            pools=F.count("*"),
-            total=F.sum("_rows"),
-        )
-        if not size["pools"]:
-            raise ValueError("There are no labelled rows to learn from")
-        heaviest = math.ceil(size["total"] * _HEAVIEST_PARCEL_SHARE)
-        parcels = in_parcels(pooled, keys, "_rows", heaviest, size["pools"])
-        points = encoder.vectorize(parcels, "_features").drop(*encoder.inputs)
-        return cls(encoder, materialize(points), size["total"])
-
-    def subset(self, condition: Column, rows: int) -> Self:
-        """The ``rows`` rows that meet a condition on the columns that were kept apart."""
-        if not rows:
+    def of(cls, rows: DataFrame, inputs: Sequence[str] = INPUTS, keep: Sequence[str] = ()) -> Self:
+        """Store what fits read of ``rows``, and the ``keep`` columns to choose subsets by."""
+        text, numeric = columns_by_type(rows.select(*inputs))
+        rows, size = materialize_measured(rows.select("id", LABEL, *inputs, *keep), n=F.count("*"))
+        if not size["n"]:
             raise ValueError("There are no labelled rows to learn from")
-        return replace(self, points=self.points.where(condition), rows=rows)
-
-    def r_squared(self, model: Regressor, part: Column) -> dict[Any, float]:
-        """The R-squared of a model fitted here on each non-null ``part``, from the pools alone."""
-        label, within = F.col(LABEL), F.pow("_deviation", 2)
-
-        def mean(value: Column) -> Column:
-            return F.sum(value * F.col("_rows")) / F.sum("_rows")
-
-        score = r_squared(
-            squared_error=mean(F.pow(label - F.col("predicted"), 2) + within),
-            variance=mean(label * label + within) - F.pow(mean(label), 2),
-            is_constant=(F.min(label) == F.max(label)) & (F.max(within) == 0),
-        )
-        judged = self.points.withColumn("_part", part).dropna(subset="_part")
-        return dict(model.trees.transform(judged).groupBy("_part").agg(score).collect())
-
-    def fit(self, settings: TreeSettings) -> Regressor:
-        """Grow the trees."""
-        learner = GBTRegressor(
-            featuresCol="_features",
-            labelCol=LABEL,
-            weightCol="_rows",
-            predictionCol="predicted",
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            # MLlib fits each tree to twice the residual, so its step is half the learning rate.
-            stepSize=settings.learning_rate / 2,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.colsample)),
-            minInfoGain=settings.gamma,
-            minWeightFractionPerNode=min(max(settings.min_child_weight - 0.5, 0) / self.rows, 0.49),
-            seed=settings.seed,
-        )
-        return Regressor(self.encoder, learner.fit(self.points), settings)
+        return cls(Inputs(numeric, text), rows, size["n"])
+
+    def fit(self, settings: TreeSettings, chosen: Column | None = None) -> Forest:
+        """Grow all trees on the ``chosen`` rows, by default on all. No other row has any effect."""
+        rows = self.rows if chosen is None else self.rows.where(chosen)
+        return self._boost(rows, F.lit(True), settings, None)[0]
+
+    def watch(self, settings: TreeSettings, fitted: Column, patience: int) -> ErrorCurves:
+        """Grow trees on the ``fitted`` rows until the others stop gaining; keep only the errors."""
+        return self._boost(self.rows, fitted, settings, patience)[1]
+
+    def _boost(
+        self, rows: DataFrame, fitted: Column, settings: TreeSettings, patience: int | None
+    ) -> tuple[Forest, ErrorCurves]:
+        dealt = rows.select(*self.inputs.columns(), "id", LABEL, fitted.alias("_fitted"))
+        work = partial(_boost_share, self.inputs, settings, patience)
+        return run_team(dealt, "id", team_size(rows.sparkSession, self.count), work)
+
+
+def _boost_share(
+    inputs: Inputs, settings: TreeSettings, patience: int | None, rows: pa.Table, team: Team
+) -> tuple[Forest, ErrorCurves]:
+    """One member's part in a fit. With a patience the errors are kept, without one the trees."""
+    rows = rows.sort_by([("_fitted", "descending"), ("id", "ascending"), (LABEL, "ascending")])
+    codes = inputs.codes(rows.select(inputs.names).columns)
+    labels, fitted = rows[LABEL].to_numpy().astype(float), int(rows["_fitted"].to_numpy().sum())
+    keys = mix(rows["id"].to_numpy()[:fitted])
+    cells, row_cells = _agreed_cells(codes[:, :fitted], len(inputs.numeric), team)
+
+    counts = team.combined(np.array([fitted, len(rows) - fitted]), np.add)
+    if not counts[0]:
+        raise ValueError("There are no labelled rows to learn from")
+    # Sums of up to 2 ** 53 units are exact, which leaves residuals eight times the labels' room.
+    largest = [np.abs(side).max(initial=0) for side in np.split(labels, [fitted])]
+    units = np.ldexp(1.0, np.frexp(counts * team.combined(largest, np.maximum))[1] - 50)
+
+    def means(values: np.ndarray) -> list[float]:
+        sums = [np.rint(side / unit).sum() for side, unit in zip(np.split(values, [fitted]), units)]
+        return (team.combined(sums, np.add) * units / np.maximum(counts, 1)).tolist()
+
+    def record_errors() -> None:
+        errors = means(np.abs(residuals))
+        curves.fitted.append(errors[0])
+        curves.held_out.append(errors[1])
+
+    start = means(labels)[0]
+    grower = Grower(settings, cells, units[0], partial(team.combined, combine=Histogram.merged))
+    grown, residuals, trees, curves = 0, labels - start, [], ErrorCurves()
+    record_errors()
+    grown, residuals, trees, curves = team.restore() or (grown, residuals, trees, curves)
+    while grown < settings.trees and not curves.has_stalled(patience or math.inf):
+        grown += 1
+        drawn = np.flatnonzero(settings.draws(keys, grown) < settings.row_share)
+        tree = grower.grow(grown, row_cells.take(drawn, 1), np.rint(residuals[drawn] / units[0]))
+        residuals -= leaf_values(tree, codes)
+        if patience:
+            record_errors()
+        elif team.member == 0:
+            trees.append(tree)
+        if grown % _TREES_PER_CHECKPOINT == 0:
+            if sum(map(len, trees)) > _MOST_NODES:
+                raise ValueError(f"Over {_MOST_NODES:,} nodes; grow fewer or shallower trees")
+            team.checkpoint((grown, residuals, trees, curves))
+    return Forest(inputs, settings, start, trees), curves
+
+
+def _agreed_cells(codes: np.ndarray, numeric_columns: int, team: Team) -> tuple[Cells, np.ndarray]:
+    """The cells of the whole team's fitted rows, and this member's codes as cell numbers."""
+    distinct = team.combined(
+        list(map(np.unique, codes)), lambda ours, theirs: list(map(np.union1d, ours, theirs))
+    )
+    offsets = bounds_of(list(map(len, distinct)))
+    places = [np.searchsorted(*pair) for pair in zip(distinct, codes)]
+    return Cells.of(distinct, numeric_columns), (places + offsets[:-1, None]).astype(np.int32)

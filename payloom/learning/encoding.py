@@ -5,48 +5,30 @@ each text column, by code point with null last. The slots are learned by plain a
 MLlib's indexer gives nulls and unseen values one slot and its scaler uses the sample deviation.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple, Self
+from typing import Self
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.literals import constant
+from payloom.functions.literals import computed_once
 from payloom.functions.numbers import deviation, finite
 from payloom.functions.text import as_label
 from payloom.operators.lookup import Lookup
 from payloom.operators.ranking import with_running_total
 from payloom.operators.reshape import columns_by_type, melt
-from payloom.sources.files import read_document, write_document
-from payloom.sources.tables import collect_small, small_table
+from payloom.scratch import materialize
+from payloom.sources.tables import small_table, write_table
 
-# Every encoded row holds a number for each slot, so wider vectors are of no use to a model.
-MAX_VECTOR_WIDTH = 100_000
-
-
-class Slot(NamedTuple):
-    """One encoded input with its mean and population deviation over the training rows."""
-
-    column_name: str
-    is_indicator: bool
-    category: str | None
-    feature_name: str
-    mean: float | None
-    std: float | None
-
-    def standardised(self, value: float | Column) -> float | Column:
-        """The value in deviations from the mean; a constant input is only centred."""
-        return (value - self.mean) / (self.std or 1.0)
+# What is known of a slot. The mean and population deviation are those of the training rows.
+SLOT_COLUMNS = ("column_name", "is_indicator", "category", "feature_name", "mean", "std")
 
 
 def slot_table(inputs: DataFrame) -> DataFrame:
     """The numbered ``slot`` of every encoded input, as a table that may have any size."""
     numbered = with_running_total(_slot_statistics(inputs), _slot_order())
-    return numbered.select(F.col("before").cast("int").alias("slot"), *Slot._fields)
+    return numbered.select(F.col("before").cast("int").alias("slot"), *SLOT_COLUMNS)
 
 
 def hot_slots(rows: DataFrame, slots: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -62,110 +44,62 @@ def hot_slots(rows: DataFrame, slots: DataFrame, columns: Sequence[str], key: st
 
 @dataclass(frozen=True)
 class Encoder:
-    """Turns a row's inputs, found by name, into standardised vectors without a shuffle."""
+    """The slots of some numeric and text columns. They stay a table, so there may be any number."""
 
-    slots: tuple[Slot, ...]
+    slots: DataFrame
+    numeric: Sequence[str]
+    text: Sequence[str]
 
     @classmethod
     def fit(cls, inputs: DataFrame) -> Self:
         """Learn from all columns of ``inputs``: text ones are categorical, the others numeric."""
-        ordered = _slot_statistics(inputs).orderBy(*_slot_order()).select(*Slot._fields)
-        slots = collect_small(ordered, MAX_VECTOR_WIDTH, "encoded inputs; merge rare values first")
-        return cls(tuple(Slot(*slot) for slot in slots))
+        text, numeric = columns_by_type(inputs)
+        return cls(materialize(slot_table(inputs)), numeric, text)
 
     @property
-    def inputs(self) -> list[str]:
-        """The columns that the encoder reads."""
-        return list(dict.fromkeys(slot.column_name for slot in self.slots))
-
-    def scaled(self) -> Column:
-        """An array with every slot standardised, in slot order. A null number stays null."""
-        numbers = [slot.standardised(_number(slot.column_name)) for slot in self._numbers]
-        blocks = [
-            _scaled_indicators(F.col(name), slots) for name, slots in self._indicators.items()
-        ]
-        return F.concat(F.array(*numbers), *blocks)
-
-    def vectorize(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the standardised inputs as a sparse MLlib vector. A null number takes the mean.
-
-        Indicators are divided by their deviation but not shifted by their mean. The shift cannot
-        change a tree, and it would make each row as long as the list of all categories.
+    def sparse_columns(self) -> list[str]:
+        """The columns that hold a row's encoded, unscaled inputs after ``with_hot_slots``."""
+        return [*self.numeric, *(f"{name}_slot" for name in self.text)]
+
+    def with_hot_slots(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_slot`` for each text column: its indicator that is 1, or null for none."""
+        cell = F.struct("column_name", "category").alias("_cell")
+        known = Lookup.of(self.slots.where("is_indicator").select(cell, "slot"), "_cell")
+        for name in self.text:
+            own = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("category"))
+            joined = known.join(rows.withColumn("_cell", own))
+            rows = joined.drop("_cell").withColumnRenamed("slot", f"{name}_slot")
+        return rows
+
+    def with_scaled(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add an array with every slot standardised, in slot order. A null number stays null.
+
+        A constant input is only centred. The statistics travel as one row, as long as two of the
+        arrays that are asked for.
         """
-        codes = [f"_code_{column}" for column in self._indicators]
-        blocks = [f"_hot_{column}" for column in self._indicators]
-        numbers = [f"_scaled_{slot.column_name}" for slot in self._numbers]
-        factors = [1 / (slot.std or 1.0) if slot.is_indicator else 1.0 for slot in self.slots]
-        stages = [
-            OneHotEncoder(inputCols=codes, outputCols=blocks, dropLast=True),
-            VectorAssembler(inputCols=[*numbers, *blocks], outputCol="_assembled"),
-            ElementwiseProduct(scalingVec=factors, inputCol="_assembled", outputCol=name),
-        ]
-        # The codes carry their number of categories, so this fit reads no rows.
-        coded = rows.select("*", *self._coded_inputs)
-        pipeline = Pipeline(stages=stages if codes else stages[1:]).fit(coded)
-        return pipeline.transform(coded).select(*rows.columns, name)
-
-    def unscaled(self) -> list[Column]:
-        """One column per slot, named after it: the numbers as they are, and 0/1 indicators.
-
-        Spark compares names without case, so a name that is taken gets the slot's number added.
-        """
-        columns, taken = [], set()
-        for number, slot in enumerate(self.slots):
-            name, value = slot.feature_name, F.col(slot.column_name)
-            while name.lower() in taken:
-                name = f"{name}_{number}"
-            taken.add(name.lower())
-            encoded = value.eqNullSafe(slot.category).cast("int") if slot.is_indicator else value
-            columns.append(encoded.alias(name))
-        return columns
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the categories and the statistics."""
-        write_document(spark, path, [slot._asdict() for slot in self.slots])
+        spread = F.ifnull(F.nullifzero("std"), F.lit(1.0)).alias("spread")
+        statistics = F.sort_array(F.collect_list(F.struct("slot", "mean", spread)))
+        scaler = computed_once(self.slots.agg(statistics).scalar())
+        numbers = F.array(*map(_number, self.numeric)).cast("array<double>")
+        hot = F.array(*(F.ifnull(f"{column}_slot", F.lit(-1)) for column in self.text))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """The encoder saved at ``path``."""
-        return cls(tuple(Slot(**slot) for slot in read_document(spark, path)))
+        def standardised(known: Column, slot: Column) -> Column:
+            indicator = F.array_contains(hot.cast("array<int>"), slot).cast("double")
+            value = F.when(slot < len(self.numeric), F.get(numbers, slot)).otherwise(indicator)
+            return (value - known["mean"]) / known["spread"]
 
-    @property
-    def _numbers(self) -> list[Slot]:
-        return [slot for slot in self.slots if not slot.is_indicator]
-
-    @cached_property
-    def _indicators(self) -> dict[str, list[Slot]]:
-        by_column: dict[str, list[Slot]] = {}
-        for slot in self.slots:
-            if slot.is_indicator:
-                by_column.setdefault(slot.column_name, []).append(slot)
-        return by_column
-
-    @cached_property
-    def _coded_inputs(self) -> list[Column]:
-        columns = []
-        for slot in self._numbers:
-            scaled = F.zeroifnull(slot.standardised(_number(slot.column_name)))
-            columns.append(scaled.alias(f"_scaled_{slot.column_name}"))
-        for name, slots in self._indicators.items():
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}
-            columns.append(_code(F.col(name), slots).alias(f"_code_{name}", metadata=nominal))
-        return columns
+        prepared = self.with_hot_slots(rows).withColumn("_scaler", scaler)
+        return prepared.select(*rows.columns, F.transform("_scaler", standardised).alias(name))
+
+    def save(self, path: str) -> None:
+        """Store the categories and the statistics as a table."""
+        write_table(self.slots, path)
 
 
 def _number(name: str) -> Column:
     return finite(F.col(name).cast("double"))
 
 
-def _code(value: Column, slots: Sequence[Slot]) -> Column:
-    """A value's 0-based place among its column's categories; one past the last if it is unseen."""
-    categories = [slot.category for slot in slots]
-    place = F.array_position(constant(categories, "array<string>"), value)
-    null_code = categories.index(None) if None in categories else len(categories)
-    return F.coalesce(F.pmod(place - 1, F.lit(len(categories) + 1)), F.lit(null_code))
-
-
 def _slot_order() -> list[Column]:
     return [F.col("is_indicator"), F.col("column_no"), F.asc_nulls_last("category")]
 
@@ -200,15 +134,3 @@ def _slot_statistics(inputs: DataFrame) -> DataFrame:
             F.sqrt(share * (1 - share)),
         )
     )
-
-
-def _scaled_indicators(value: Column, slots: Iterable[Slot]) -> Column:
-    """A column's indicators, mapped from one literal so that the plan does not grow with them."""
-    choices = [
-        {"category": slot.category, "on": slot.standardised(1.0), "off": slot.standardised(0.0)}
-        for slot in slots
-    ]
-    return F.transform(
-        constant(choices, "array<struct<category: string, on: double, off: double>>"),
-        lambda slot: F.when(slot["category"].eqNullSafe(value), slot["on"]).otherwise(slot["off"]),
-    )

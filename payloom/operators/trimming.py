@@ -14,15 +14,25 @@ from payloom.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Limits:
-    """The quantiles between which values are kept."""
+    """The quantiles between which values are kept.
+
+    With ``positive_only`` nothing is trimmed unless both bounds are positive, since the column is
+    then not plausible pay.
+    """
 
     lower: float = 0.02
     upper: float = 0.98
+    positive_only: bool = True
 
     def __post_init__(self) -> None:
         if not 0 <= self.lower < self.upper <= 1:
             raise ValueError(f"Limits must satisfy 0 <= lower < upper <= 1: {self}")
 
+    @property
+    def floor(self) -> float:
+        """The value that both bounds must exceed to be trusted."""
+        return 0.0 if self.positive_only else float("-inf")
+
     @property
     def quantiles(self) -> dict[str, float]:
         """The limits under the names of the bounds they lead to."""
@@ -35,6 +45,7 @@ class Bounds:
 
     lo: float | None
     hi: float | None
+    floor: float = 0.0
 
     def columns(self) -> dict[str, Column]:
         """Both bounds as literal columns."""
@@ -42,24 +53,25 @@ class Bounds:
 
     def keeps(self, value: Column) -> Column:
         """A filter for the rows that survive the trim, simple enough to reach a Parquet scan."""
-        if self.lo is None or min(self.lo, self.hi) <= 0:
+        if self.lo is None or min(self.lo, self.hi) <= self.floor:
             return F.lit(True)
         return (value > self.lo) & (value < self.hi)
 
 
-def trim_applies(lo: Column, hi: Column) -> Column:
-    """Bounds are trusted only if both are positive; otherwise the column is not plausible pay."""
-    return F.coalesce((lo > 0) & (hi > 0), F.lit(False))
+def trim_applies(lo: Column, hi: Column, floor: float = 0.0) -> Column:
+    """Bounds are trusted only if both lie above the floor."""
+    return F.coalesce((lo > floor) & (hi > floor), F.lit(False))
 
 
-def is_kept(value: Column, lo: Column, hi: Column) -> Column:
+def is_kept(value: Column, lo: Column, hi: Column, floor: float = 0.0) -> Column:
     """True strictly between trusted bounds, and for every row if the bounds are not trusted."""
-    return ~trim_applies(lo, hi) | F.coalesce((lo < value) & (value < hi), F.lit(False))
+    return ~trim_applies(lo, hi, floor) | F.coalesce((lo < value) & (value < hi), F.lit(False))
 
 
 def exact_bounds(rows: DataFrame, value: str, limits: Limits = Limits()) -> Bounds:
     """The exact quantiles of a column at both limits."""
-    return Bounds(*exact_quantiles(rows, value, limits.quantiles).select("lo", "hi").first())
+    lo, hi = exact_quantiles(rows, value, limits.quantiles).select("lo", "hi").first()
+    return Bounds(lo, hi, limits.floor)
 
 
 def approximate_bounds(
@@ -67,7 +79,7 @@ def approximate_bounds(
 ) -> Bounds:
     """Bounds from a mergeable sketch, off by at most the share ``rank_error`` of the values."""
     estimates = rows.approxQuantile(value, [limits.lower, limits.upper], rank_error)
-    return Bounds(*(estimates or (None, None)))
+    return Bounds(*(estimates or (None, None)), limits.floor)
 
 
 def trim(rows: DataFrame, value: str, limits: Limits = Limits()) -> DataFrame:
@@ -79,7 +91,7 @@ def trim_within(rows: DataFrame, value: str, group: str, limits: Limits = Limits
     """The rows that their own group's exact bounds keep, with these as ``lo`` and ``hi``."""
     bounds = exact_quantiles(rows, value, limits.quantiles, [group]).select(group, "lo", "hi")
     bounded = Lookup.of(bounds, group).join(rows)
-    return bounded.where(is_kept(F.col(value), F.col("lo"), F.col("hi")))
+    return bounded.where(is_kept(F.col(value), F.col("lo"), F.col("hi"), limits.floor))
 
 
 def bounds_report(rows: DataFrame, measures: Sequence[str], limits: Limits = Limits()) -> DataFrame:
@@ -95,12 +107,12 @@ def bounds_report(rows: DataFrame, measures: Sequence[str], limits: Limits = Lim
         "measure string, value double, occurrences bigint",
     )
     lo, hi = F.col("lo"), F.col("hi")
-    kept = F.when(is_kept(F.col("value"), lo, hi), F.col("occurrences")).otherwise(0)
+    kept = F.when(is_kept(F.col("value"), lo, hi, limits.floor), F.col("occurrences")).otherwise(0)
     # The broadcast side has one row per measure.
     return (
         tallies.unionByName(placeholders)
         .join(F.broadcast(bounds), "measure", "left")
-        .withColumns({"n": F.zeroifnull("n"), "trim_applies": trim_applies(lo, hi)})
+        .withColumns({"n": F.zeroifnull("n"), "trim_applies": trim_applies(lo, hi, limits.floor)})
         .groupBy("measure", "n", "lo", "hi", "trim_applies")
         .agg(F.sum(kept).alias("kept"))
     )

@@ -14,7 +14,7 @@ from payloom.operators.currency import RateSnapshot, currency_code, rate_snapsho
 from payloom.operators.ranking import with_position, with_running_total
 from payloom.operators.trimming import Limits, approximate_bounds, exact_bounds
 from payloom.scratch import materialize
-from payloom.sources.exports import accepted_records, read_exports, rejected_records
+from payloom.sources.exports import OK, accepted_records, read_exports, rejected_records
 from payloom.sources.files import write_document
 from payloom.sources.rates import read_rates
 from payloom.sources.tables import FileFormat, read_table, write_table
@@ -91,13 +91,22 @@ def current_rates(spark: SparkSession, rates: str) -> RateSnapshot:
 
 
 def run_cleaning(
-    spark: SparkSession, responses: str, rates: str, output: str, file_format: FileFormat = "csv"
+    spark: SparkSession,
+    responses: str,
+    rates: str,
+    output: str,
+    file_format: FileFormat = "csv",
+    strict_amounts: bool = False,
 ) -> CleaningResult:
-    """Store the converted table of a response table. ``id`` counts responses in export order."""
+    """Store the converted table of a response table. ``id`` counts responses in export order.
+
+    A salary that cannot be parsed becomes null, or with ``strict_amounts`` stops the job.
+    """
     numbered, _ = with_position(
         read_table(spark, responses, schemas.RESPONSES), "response_id", "id"
     )
-    return _store_converted(numbered, current_rates(spark, rates), output, file_format)
+    snapshot = current_rates(spark, rates)
+    return _store_converted(numbered, snapshot, output, file_format, strict_amounts)
 
 
 def run_export_scan(spark: SparkSession, exports: str, output: str, quarantine: str) -> DataFrame:
@@ -115,14 +124,25 @@ def run_export_cleaning(
     output: str,
     quarantine: str,
     file_format: FileFormat = "csv",
+    strict_amounts: bool = False,
+    origins: str | None = None,
 ) -> CleaningResult:
-    """Store the converted table of raw exports. ``id`` counts accepted records, file by file."""
-    parsed = read_exports(spark, exports)
+    """Store the converted table of raw exports. ``id`` counts accepted records, file by file.
+
+    ``origins`` can receive the file and position of every id.
+    """
+    unused = set(schemas.ANSWER_COLUMNS) - set(KEPT_QUESTIONS)
+    records = read_exports(spark, exports).drop(*unused)
+    text_if_rejected = F.when(F.col("status") != OK, F.col("record_text"))
+    parsed = materialize(records.withColumn("record_text", text_if_rejected))
     write_table(rejected_records(parsed), quarantine)
+    accepted = parsed.where(F.col("status") == OK).drop("status", "record_text")
     place = ["file_id", "record_no"]
-    answers = accepted_records(parsed).select(*place, *KEPT_QUESTIONS)
-    numbered = with_running_total(answers, place).withColumnRenamed("before", "id")
-    return _store_converted(numbered, current_rates(spark, rates), output, file_format)
+    numbered = with_running_total(accepted, place).withColumnRenamed("before", "id")
+    if origins is not None:
+        write_table(numbered.drop("total", *KEPT_QUESTIONS), origins)
+    snapshot = current_rates(spark, rates)
+    return _store_converted(numbered, snapshot, output, file_format, strict_amounts)
 
 
 def run_trimming(
@@ -144,9 +164,14 @@ def run_trimming(
 
 
 def _store_converted(
-    numbered: DataFrame, rates: RateSnapshot, output: str, file_format: FileFormat
+    numbered: DataFrame, rates: RateSnapshot, output: str, file_format: FileFormat, strict: bool
 ) -> CleaningResult:
-    answered = numbered.withColumn("_answered", is_present(F.col("annual_salary")))
+    salary = F.col("annual_salary")
+    is_refused = F.lit(strict) & is_present(salary) & amount(salary).isNull()
+    refusal = F.raise_error(F.concat(F.lit("This salary is not an amount: "), salary))
+    answered = numbered.withColumn(
+        "_answered", F.when(is_refused, refusal).otherwise(is_present(salary))
+    )
     counts = Observation()
     converted = clean(answered, rates, ["id", "_answered"]).observe(
         counts,

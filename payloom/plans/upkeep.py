@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.answers import AnswerLookups
-from payloom.learning.boosting import TreeSettings
 from payloom.learning.pay_model import FeatureSettings, ModelRegistry, PayModel
+from payloom.learning.trees import TreeSettings
 from payloom.operators.currency import RateSnapshot
 from payloom.operators.trimming import Limits, trim
 from payloom.plans.cleaning import KEPT_QUESTIONS, convert, has_named_currency, price

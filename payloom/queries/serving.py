@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.analysis import traffic
-from payloom.learning.boosting import TreeSettings
 from payloom.learning.pay_model import ModelRegistry, PayModel
 from payloom.learning.recodes import Recoder
+from payloom.learning.trees import TreeSettings
 from payloom.operators.requests import REQUEST_FIELDS, valid_requests
 from payloom.plans.scoring import run_request_parsing, run_scoring
 from payloom.plans.upkeep import ConvertedStore, ScoreStore, retrain
 from payloom.queries.dataset import Dataset
-from payloom.queries.training import PREVIEW_TREES
 from payloom.schemas import NUMERIC_INPUTS
 from payloom.scratch import materialize, new_workspace
 
@@ -56,7 +55,7 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_batch(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """A pay estimate or an error for every request, from a model that was saved and loaded."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "score_batch")
@@ -66,7 +65,7 @@ def score_batch(
 
 
 def model_roundtrip(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Each valid request's cluster and estimate from the model as fitted and as loaded again."""
     data, models = Dataset(spark, data_dir), new_workspace(spark, "model_roundtrip")
@@ -84,7 +83,7 @@ def model_roundtrip(
 
 
 def retrain_and_rescore(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """The stored scores after the edits were merged and a second model replaced the first."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "retrain_and_rescore")

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payloom.learning.boosting import TreeSettings
 from payloom.learning.pay_model import ModelRegistry
 from payloom.learning.recodes import RecodeSettings
+from payloom.learning.trees import TreeSettings
 from payloom.plans.upkeep import ConvertedStore, retrain
 from payloom.queries.dataset import Dataset
 from payloom.queries.serving import publish_model
-from payloom.queries.training import PREVIEW_TREES
 from payloom.scratch import new_workspace
 from payloom.sources.keyed_table import KeyedTable
 from payloom.streaming import requests, responses
@@ -70,7 +69,7 @@ def request_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stream(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """One estimate or error per request, given as the requests arrived."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "score_stream")
@@ -85,7 +84,7 @@ def score_stream(
 
 
 def score_stream_model_swap(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Each request's answer and the model version that gave it.
 
@@ -100,15 +99,14 @@ def score_stream_model_swap(
     retrain(store, registry, lookups, trees=trees)
 
     deliveries = arrivals(data.table("score_requests"), out, interval="200 milliseconds")
-    stream = requests.start_scoring(spark, next(deliveries), models, scores, quarantine)
+    feed = next(deliveries)
+    stream = requests.start_scoring(spark, feed, models, scores, quarantine)
     try:
-        stream.processAllAvailable()
+        feed.await_drained(spark, stream)
         store.merge(data.table("response_edits"))
         retrain(store, registry, lookups, trees=trees)
-        for _ in deliveries:
-            stream.processAllAvailable()
-        # A look at the inbox that began just before the last delivery may have missed it.
-        stream.processAllAvailable()
+        for feed in deliveries:
+            feed.await_drained(spark, stream)
     finally:
         stream.stop()
     answers = spark.read.parquet(scores)

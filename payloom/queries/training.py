@@ -1,30 +1,34 @@
-"""Splitting, encoding, boosting and judging models on the stored feature rows.
+"""Splitting, encoding, boosting and judging models."""
 
-Queries that grow trees use all rows but, unless told otherwise, a preview budget that answers in
-seconds. ``TreeSettings()`` and ``SearchSettings()`` give the full 1,000 trees and 100 trials.
-"""
-
-from dataclasses import replace
+from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.learning import validation
-from payloom.learning.boosting import Regressor, TreeSettings, labelled
+from payloom.learning.boosting import TrainingSet, labelled
 from payloom.learning.encoding import Encoder, hot_slots, slot_table
+from payloom.learning.pay_model import Featurizer
+from payloom.learning.regressor import TITLE_INPUTS, Regressor
+from payloom.learning.trees import TreeSettings
 from payloom.learning.tuning import Holdout, SearchSettings, trial_table
+from payloom.operators.groups import well_supported
 from payloom.operators.metrics import regression_metrics, with_diff
 from payloom.operators.splits import TRAIN, VALIDATION, sides, stable_side, with_folds, with_side
 from payloom.plans import all_stages
+from payloom.plans.backtest import run_backtest
 from payloom.plans.training import run_training
 from payloom.queries.dataset import Dataset
 from payloom.schemas import INPUTS, LABEL, TEXT_INPUTS
 from payloom.scratch import materialize, new_workspace
+from payloom.session import run_concurrently, shuffle_partitions
 from payloom.sources.files import write_document
 from payloom.sources.tables import write_table
 
-PREVIEW_TREES = TreeSettings(trees=10, max_depth=4)
-PREVIEW_SEARCH = SearchSettings(trials=3, patience=5)
+PENALIZED_TREES = TreeSettings(
+    gamma=5.0, min_child_weight=5, reg_alpha=110.0, reg_lambda=0.5, colsample=0.75
+)
 
 
 def train_val_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -50,10 +54,11 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows as a plain numeric table, with a named column for each training category."""
+    """Labelled rows as a numeric table: the numbers, and the slot that each text input sets."""
     split = Dataset(spark, data_dir).split()
     encoder = Encoder.fit(sides(split)[0].select(*INPUTS))
-    return split.select("id", "side", LABEL, *encoder.unscaled())
+    encoder.save(new_workspace(spark, "assemble_features"))
+    return encoder.with_hot_slots(split).select("id", "side", LABEL, *encoder.sparse_columns)
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row as one vector, standardised by training statistics."""
     split = Dataset(spark, data_dir).split()
     encoder = Encoder.fit(sides(split)[0].select(*INPUTS))
-    return split.select("id", "side", encoder.scaled().alias("scaled"))
+    return encoder.with_scaled(split, "scaled").select("id", "side", "scaled")
 
 
 def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,19 +86,69 @@ def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def gbt_fit(spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES) -> DataFrame:
+def gbt_fit(spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()) -> DataFrame:
     """Every labelled row as predicted by trees grown on the training rows."""
     split = Dataset(spark, data_dir).split()
     regressor = Regressor.fit(sides(split)[0], trees)
     regressor.save(spark, new_workspace(spark, "gbt_fit"))
-    return regressor.predict(split).select("id", "side", F.col(LABEL).alias("actual"), "predicted")
+    predicted = regressor.predict(split.repartition(shuffle_partitions(spark), "id"))
+    return predicted.select("id", "side", F.col(LABEL).alias("actual"), "predicted")
+
+
+def gbt_penalized_trees(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = PENALIZED_TREES
+) -> DataFrame:
+    """Every node of trees grown with leaf penalties and a draw of inputs for each tree."""
+    training, held_out = sides(Dataset(spark, data_dir).split())
+    regressor, out = Regressor.fit(training, trees), new_workspace(spark, "gbt_penalized_trees")
+    regressor.save(spark, out)
+    _store_metrics(regressor.predict(held_out), "predicted", f"{out}/metrics.json")
+    return regressor.node_table()
+
+
+def train_with_title_stats(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Held-out responses of well-supported titles, predicted without and with their title's pay."""
+    data, out = Dataset(spark, data_dir), new_workspace(spark, "train_with_title_stats")
+    trimmed = materialize(data.trimmed(numbered=True))
+    _, features = Featurizer.fit_transform(trimmed, data.lookups(), keep=["title"])
+    supported = well_supported(materialize(labelled(features)), "title", LABEL).drop("support")
+    training, held_out = sides(with_side(supported))
+    fits = [
+        lambda: Regressor.fit(training, trees),
+        lambda: Regressor.fit(training, trees, title_pay=True),
+    ]
+    plain, informed = run_concurrently(spark, call, fits)
+    informed.save(spark, out)
+    scored = materialize(
+        Regressor.load(spark, out).predict(plain.predict(held_out, "plain_predicted"))
+    )
+    for name in ("plain_predicted", "predicted"):
+        _store_metrics(scored, name, f"{out}/{name}_metrics.json")
+    actual = F.col(LABEL).alias("actual")
+    return scored.select(
+        "id", "title", "support", *TITLE_INPUTS, actual, "plain_predicted", "predicted"
+    )
+
+
+def backtest_by_date(
+    spark: SparkSession,
+    data_dir: str,
+    trees: TreeSettings = TreeSettings(),
+    cut_off: date = date(2025, 1, 1),
+) -> DataFrame:
+    """The pay of responses from ``cut_off`` on, predicted by a chain fitted on earlier ones."""
+    data, out = Dataset(spark, data_dir), new_workspace(spark, "backtest_by_date")
+    locations = data.path("survey_responses"), data.path("fx_rates"), out
+    return run_backtest(spark, *locations, cut_off, data.lookups(), trees=trees)
 
 
 def gbt_early_stop(
     spark: SparkSession,
     data_dir: str,
-    trees: TreeSettings = replace(PREVIEW_TREES, trees=25),
-    patience: int = PREVIEW_SEARCH.patience,
+    trees: TreeSettings = TreeSettings(),
+    patience: int = SearchSettings.patience,
 ) -> DataFrame:
     """The error after each tree, until the holdout stops improving or the budget is spent."""
     training, _ = sides(Dataset(spark, data_dir).split())
@@ -103,17 +158,17 @@ def gbt_early_stop(
 def param_search(
     spark: SparkSession,
     data_dir: str,
-    trees: TreeSettings = PREVIEW_TREES,
-    search: SearchSettings = PREVIEW_SEARCH,
+    trees: TreeSettings = TreeSettings(),
+    search: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """One row per tried combination of boosting settings, with the best one marked."""
     holdout = Holdout(sides(Dataset(spark, data_dir).split())[0])
     trials = holdout.search(trees, search, new_workspace(spark, "param_search"))
-    return trial_table(spark, trials, holdout.baseline_mae)
+    return trial_table(spark, trials)
 
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Every labelled row as predicted by a model that never saw its fold."""
     predictions = materialize(validation.cross_validate(Dataset(spark, data_dir).labelled(), trees))
@@ -122,25 +177,26 @@ def cross_validate(
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = replace(PREVIEW_TREES, trees=5)
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fitted and held-out R-squared for ten amounts of training data, over five folds."""
     return validation.learning_curve(sides(Dataset(spark, data_dir).split())[0], trees)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, trees: TreeSettings = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, trees: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """The validation error that the model gains when each input is scrambled."""
     training, held_out = sides(Dataset(spark, data_dir).split())
-    return validation.permutation_importance(Regressor.fit(training, trees), held_out, trees.seed)
+    forest = TrainingSet.of(training).fit(trees)
+    return validation.permutation_importance(forest, held_out, trees.seed)
 
 
 def train_evaluate(
     spark: SparkSession,
     data_dir: str,
-    trees: TreeSettings = PREVIEW_TREES,
-    search: SearchSettings = PREVIEW_SEARCH,
+    trees: TreeSettings = TreeSettings(),
+    search: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """The validation rows as predicted by the tuned and stored model, with the absolute error."""
     data, out = Dataset(spark, data_dir), new_workspace(spark, "train_evaluate")
@@ -151,8 +207,8 @@ def train_evaluate(
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,
-    trees: TreeSettings = PREVIEW_TREES,
-    search: SearchSettings = PREVIEW_SEARCH,
+    trees: TreeSettings = TreeSettings(),
+    search: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """The ledger of a whole run from raw responses to a published model."""
     data = Dataset(spark, data_dir)
@@ -166,3 +222,8 @@ def run_all_stages(
         search=search,
     )
     return all_stages.run_all_stages(spark, config)
+
+
+def _store_metrics(scored: DataFrame, predicted: str, path: str) -> None:
+    metrics = regression_metrics(scored.select(LABEL, predicted).toDF("actual", "predicted"))
+    write_document(scored.sparkSession, path, metrics.first().asDict())

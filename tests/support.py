@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payloom.learning.boosting import TreeSettings
 from payloom.learning.kmeans import KMeansSettings
 from payloom.learning.pay_model import FeatureSettings
+from payloom.learning.trees import TreeSettings
 from payloom.learning.tuning import SearchSettings
 from payloom.queries.dataset import TABLES
 from payloom.sources.tables import small_table
 
 # Budgets for tests of how jobs behave, as opposed to how good their models are.
-FEW_TREES = TreeSettings(trees=2, max_depth=3)
+FEW_TREES = TreeSettings(trees=20, max_depth=3)
 FEW_TRIALS = SearchSettings(trials=1)
 FEW_RESTARTS = FeatureSettings(clusters=KMeansSettings(restarts=1))
 

@@ -1,24 +1,33 @@
 """Encoding, boosting, tuning and validation, by worked examples and brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payloom.learning import validation
-from payloom.learning.boosting import Regressor, TrainingSet, TreeSettings
+from payloom import team
+from payloom.learning import boosting, validation
+from payloom.learning.boosting import Inputs, TrainingSet
 from payloom.learning.encoding import Encoder
-from payloom.learning.tuning import (
-    SEARCH_RANGES,
-    Holdout,
-    SearchSettings,
-    stopping_point,
-    trial_settings,
+from payloom.learning.regressor import Regressor
+from payloom.learning.trees import (
+    Cells,
+    Grower,
+    TreeSettings,
+    leaf_values,
+    lowest_numbers,
+    number_codes,
 )
+from payloom.learning.tuning import SEARCH_RANGES, Holdout, SearchSettings, trial_settings
 from payloom.schemas import FEATURES
 from payloom.sources.tables import small_table
-from tests.support import FEW_TREES, column, table_of
+from tests.support import FEW_TREES, column, physical_plan, table_of
+
+EXACT_STUMP = TreeSettings(trees=1, max_depth=1, learning_rate=1.0, row_share=1.0)
 
 
 def feature_rows(spark, salaries):
@@ -30,44 +39,162 @@ def feature_rows(spark, salaries):
     return table_of(spark, FEATURES, cells)
 
 
-def test_sparse_vectors_differ_from_scaled_arrays_only_by_a_shift(spark):
-    columns = "years int, kind string"
-    encoder = Encoder.fit(small_table(spark, [(1, "b"), (2, "a"), (3, None), (None, "a")], columns))
-    assert [slot.feature_name for slot in encoder.slots] == [
-        "years",
-        "kind_a",
-        "kind_b",
-        "kind_nan",
-    ]
+def noisy_rows(spark, count):
+    """Distinct rows whose pay follows from ``years`` and ``country``, with much noise."""
+    return spark.range(count).selectExpr(
+        "id",
+        "id / 7 AS serial",
+        "nullif(id % 40, 3) AS years",
+        "string(id % 11) AS country",
+        "50000D + 500 * (id % 40) + 1000 * (id % 11) + pmod(hash(id), 20000) / 1.7 AS salary",
+    )
+
+
+def same_trees(one, other):
+    return one.start == other.start and all(map(np.array_equal, one.trees, other.trees))
+
 
-    later = small_table(spark, [(3, "a"), (None, "unseen"), (1, None), (9, "b")], columns)
-    shift = [slot.mean / slot.std if slot.is_indicator else 0 for slot in encoder.slots]
-    for row in encoder.vectorize(later, "vector").withColumn("scaled", encoder.scaled()).collect():
-        assert row.vector.toArray() - shift == pytest.approx([x or 0 for x in row.scaled])
+def test_encoding_of_null_and_unseen_inputs(spark):
+    columns = "years int, kind string"
+    fitted = small_table(spark, [(1, "b"), (3, "a"), (None, None), (None, "a")], columns)
+    encoder = Encoder.fit(fitted)
+    names = column(encoder.slots, "feature_name", "slot")
+    assert names == ["years", "kind_a", "kind_b", "kind_nan"]
+    later = small_table(spark, [(9, "a"), (None, "unseen"), (1, None)], columns)
+    hot = encoder.with_hot_slots(later).select(*encoder.sparse_columns)
+    assert dict(hot.collect()) == {9: 1, None: None, 1: 3}
+    on, off = 3**0.5, -(3**-0.5)
+    assert dict(encoder.with_scaled(later, "scaled").drop("kind").collect()) == {
+        9: pytest.approx([7, 1, off, off]),
+        None: pytest.approx([None, -1, off, off]),
+        1: pytest.approx([-1, -1, off, on]),
+    }
+
+
+def test_the_plan_of_an_encoding_does_not_grow_with_its_categories(spark):
+    def plan_and_slots(categories):
+        rows = spark.range(categories).select(F.col("id").cast("string").alias("kind"))
+        encoded = Encoder.fit(rows).with_hot_slots(rows)
+        return len(physical_plan(encoded)), encoded.select("kind_slot").distinct().count()
+
+    (short, _), (long, slots) = plan_and_slots(10), plan_and_slots(150_000)
+    assert slots == 150_000 and long < 1.2 * short
+
+
+def test_a_threshold_separates_numbers_as_their_codes_do():
+    numbers = np.sort([*np.random.default_rng(0).normal(0, 1e4, 500), *range(-5, 2049), -0.0])
+    codes = number_codes(numbers)
+    assert ((numbers[:, None] >= lowest_numbers(codes)) == (codes[:, None] >= codes)).all()
+    assert len(set(number_codes(np.arange(2049.0)))) == 2049
 
 
-def test_each_further_tree_adds_the_learning_rate_of_the_residual(spark):
+@pytest.mark.parametrize(
+    "settings",
+    [TreeSettings(max_depth=3), TreeSettings(6, 9, 0.3, 1, 1, 900, 4, 110, 0.5)],
+    ids=["plain", "penalized"],
+)
+def test_a_tree_equals_one_grown_by_trying_every_split(settings):
+    random = np.random.default_rng(1)
+    numbers = random.choice([np.nan, -2, 0, 1, 5, 8], (2, 400))
+    kinds, residuals = random.integers(9, size=400), random.integers(-999, 999, 400).astype(float)
+
+    def pull(rows):
+        total = residuals[rows].sum()
+        shrunk = np.sign(total) * max(abs(total) - settings.reg_alpha, 0)
+        return shrunk, rows.sum() + settings.reg_lambda
+
+    def score(rows):
+        return pull(rows)[0] ** 2 / pull(rows)[1]
+
+    def grown(rows, depth):
+        tests = [x >= cut for x in numbers for cut in (-2, 0, 1, 5, 8)]
+        tests += [x < cut for x in numbers for cut in (0, 1, 5, 8)] + [kinds == k for k in range(9)]
+        sides = [(rows & test, rows & ~test) for test in tests]
+        allowed = [pair for pair in sides if min(map(sum, pair)) >= settings.min_child_weight]
+        best = max(allowed, key=lambda pair: sum(map(score, pair)), default=None)
+        gain = sum(map(score, best)) - score(rows) if best else -1
+        if depth == settings.max_depth or gain < settings.gamma:
+            return rows * settings.learning_rate * np.divide(*pull(rows))
+        return sum(grown(side, depth + 1) for side in best)
+
+    codes = np.vstack([number_codes(numbers), kinds])
+    cells = Cells.of(list(map(np.unique, codes)), 2)
+    row_cells = np.array([np.unique(c, return_inverse=True)[1] for c in codes]) + [[0], [6], [12]]
+    tree = Grower(settings, cells, 1.0, lambda histogram: histogram).grow(1, row_cells, residuals)
+    assert leaf_values(tree, codes) == pytest.approx(grown(np.ones(400, bool), 0))
+
+
+def test_every_tree_adds_the_learning_rate_of_the_residual_to_the_mean(spark):
     rows = feature_rows(spark, [0, 1000, 100, 1100] * 5)
     model = Regressor.fit(rows, TreeSettings(trees=2, max_depth=1, row_share=1.0))
-    assert column(model.predict(rows), "predicted", "id")[:4] == pytest.approx([45, 1045, 55, 1055])
-    assert model.error_curve(rows) == pytest.approx([50, 45])
+    assert column(model.predict(rows), "predicted", "id")[:4] == pytest.approx([455, 645, 455, 645])
 
 
-def test_pooled_rows_keep_their_weight(spark):
-    number = F.col("id")
-    rows = spark.range(60_000).select(
-        (number < 6).cast("int").alias("senior"),
-        F.when(number < 6, 1e6).otherwise(number % 3 * 10.0).alias("salary"),
+def test_a_child_needs_its_least_number_of_rows(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id", "int(id < 6) AS senior", "if(id < 6, 1e6, id % 3 * 10D) AS salary"
     )
-    pooled = TrainingSet.of(rows, Encoder.fit(rows.select("senior")))
-    assert pooled.points.count() <= 10_001
+    training = TrainingSet.of(rows, ["senior"])
 
     def predictions(least):
-        model = pooled.fit(TreeSettings(trees=1, row_share=1.0, min_child_weight=least))
+        model = training.fit(replace(EXACT_STUMP, min_child_weight=least))
         return column(model.predict(rows.select("senior").distinct()), "predicted", "senior")
 
-    assert predictions(6) == pytest.approx([10, 1e6])
-    assert predictions(7) == pytest.approx([109.999, 109.999])
+    assert predictions(6) == pytest.approx([10, 1e6], abs=1e-3)
+    assert predictions(7) == pytest.approx([109.999, 109.999], abs=1e-3)
+
+
+def test_rare_categories_are_learned_among_many_distinct_rows(spark):
+    is_rare = F.col("id") < 60
+    rows = noisy_rows(spark, 200_000).withColumns(
+        {
+            "country": F.when(is_rare, F.concat(F.lit("rare"), F.col("id") % 6)).otherwise("usual"),
+            "salary": F.when(is_rare, 1e6).otherwise(5e4),
+        }
+    )
+    forest = TrainingSet.of(rows, ["serial", "country"]).fit(TreeSettings(trees=40, max_depth=6))
+    lowest = forest.predict(rows.where(is_rare)).agg(F.min("predicted")).first()[0]
+    assert lowest > 950_000
+
+
+def test_a_fit_is_the_same_for_any_partitioning_and_team(spark):
+    settings, forests = TreeSettings(trees=5, max_depth=7, colsample=0.8), []
+    for size in (1, 4):
+        session = spark.newSession()
+        session.conf.set(team.TEAM_SIZE_SETTING, size)
+        rows = noisy_rows(session, 50_000).repartition(size + 2)
+        forests.append(TrainingSet.of(rows, ["serial", "years", "country"]).fit(settings))
+    assert same_trees(*forests)
+    assert [tree["n"][0] for tree in forests[0].trees] == pytest.approx([35_000] * 5, rel=0.02)
+
+
+def test_a_team_that_lost_a_member_goes_on_from_its_checkpoint(tmp_path, monkeypatch):
+    ids = np.arange(200)
+    rows = pa.table({"x": ids % 9.0, "id": ids, "salary": ids * ids % 37.0, "_fitted": ids >= 0})
+    grow, grown = Grower.grow, []
+    monkeypatch.setattr(team, "_LONGEST_WAIT", 2)
+
+    def attempt(folder, lost_at=None):
+        def watched(grower, tree, *arguments):
+            grown.append(tree)
+            if tree == lost_at and grown.count(tree) == 1:
+                raise ConnectionError
+            return grow(grower, tree, *arguments)
+
+        def member(number):
+            joined = team.Team((tmp_path / folder).as_uri(), number, 2)
+            share, settings = rows.slice(100 * number, 100), TreeSettings(trees=70)
+            return boosting._boost_share(Inputs(["x"], []), settings, None, share, joined)[0]
+
+        grown.clear()
+        monkeypatch.setattr(Grower, "grow", watched)
+        with ThreadPoolExecutor(2) as pool:
+            return list(pool.map(member, range(2)))[0]
+
+    undisturbed = attempt("calm")
+    with pytest.raises((ConnectionError, TimeoutError)):
+        attempt("shaken", lost_at=60)
+    assert same_trees(attempt("shaken"), undisturbed) and min(grown) == 51
 
 
 def test_there_must_be_rows_to_learn_from(spark):
@@ -75,24 +202,32 @@ def test_there_must_be_rows_to_learn_from(spark):
         Regressor.fit(feature_rows(spark, []))
 
 
-def test_a_fit_does_not_depend_on_partitioning(sample):
-    rows = sample.labelled()
-    first, second = (Regressor.fit(r, FEW_TREES).predict(rows) for r in (rows, rows.repartition(5)))
-    assert column(first, "predicted", "id") == pytest.approx(column(second, "predicted", "id"))
+def test_rows_outside_a_fit_cannot_change_it(spark):
+    rows, chosen = noisy_rows(spark, 3000), F.col("id") % 5 > 0
+    changed = rows.withColumns(
+        {
+            name: F.when(chosen, F.col(name)).otherwise(F.lit(other))
+            for name, other in {"years": 1000, "country": "new", "salary": 1e12}.items()
+        }
+    )
+    settings = replace(FEW_TREES, colsample=0.6)
+    fits = (TrainingSet.of(r, ["years", "country"]).fit(settings, chosen) for r in (rows, changed))
+    assert same_trees(*fits)
 
 
 @pytest.mark.parametrize(
-    ("errors", "stop"),
-    [([5, 4, 3], None), ([5, 4, 4, 4, 1], 4), ([5, 6, 4, 6], None), ([5, 6, 7, 8], 3)],
+    ("errors", "stalled"),
+    [([5, 4, 3], False), ([5, 4, 4, 4], True), ([5, 6, 4, 6], False), ([5, 6, 7], True)],
 )
-def test_patience(errors, stop):
-    assert stopping_point(errors, patience=2) == stop
+def test_patience(errors, stalled):
+    assert boosting.ErrorCurves(held_out=[0, *errors]).has_stalled(patience=2) == stalled
 
 
-def test_a_stalled_fit_does_not_spend_its_budget(spark):
-    holdout = Holdout(feature_rows(spark, [50.0] * 20))
-    model, errors = holdout.early_stop(TreeSettings(trees=1000), patience=2)
-    assert (len(errors), model.trees.getNumTrees) == (3, 4)
+def test_patience_ends_a_fit_on_noisy_labels(spark):
+    training = TrainingSet.of(noisy_rows(spark, 2000), ["serial", "years", "country"])
+    curves = training.watch(TreeSettings(), F.col("id") % 7 > 0, patience=50)
+    assert 10 < curves.best_round == len(curves.held_out) - 1 - 50 < 500
+    assert curves.fitted[-1] < curves.fitted[curves.best_round] < curves.fitted[1]
 
 
 @pytest.mark.parametrize("seed", [0, 1])
@@ -110,7 +245,7 @@ def test_a_search_resumes_unless_its_rows_changed(spark, tmp_path, monkeypatch):
 
     def record_fit(holdout, settings, patience):
         fitted.append(settings)
-        return None, [settings.gamma]
+        return boosting.ErrorCurves(held_out=[10, settings.gamma])
 
     monkeypatch.setattr(Holdout, "early_stop", record_fit)
     holdout, store = Holdout(feature_rows(spark, range(10))), str(tmp_path)
@@ -129,9 +264,8 @@ def test_a_fold_is_predicted_without_its_own_salaries(spark):
 def test_learning_curve_equals_brute_force_group_means(spark):
     ids = np.arange(41)
     salaries = ids % 2 * 100.0 + ids
-    exact_stump = TreeSettings(trees=1, max_depth=1, row_share=1.0)
     curve = validation.learning_curve(
-        feature_rows(spark, salaries), exact_stump, [Fraction(1, 3), 1], 3
+        feature_rows(spark, salaries), EXACT_STUMP, [Fraction(1, 3), 1], 3
     )
 
     def r2(fitted, judged):

@@ -12,10 +12,11 @@ def test_settings_change_only_what_is_named():
     assert settings.limits == Limits(0.99, 1.0)
     assert settings.features.recodes.whole_words
     assert (settings.trees.trees, settings.search.trials) == (1000, 100)
+    assert parse_settings(['parsing.stop_words=["of"]']).features.stop_words == ("of",)
 
 
 @pytest.mark.parametrize(
-    "assignment", ["trees.reg_alpha=40", "trees.trees=1.5", "limits.lower=2", "k"]
+    "assignment", ["trees.leaves=40", "trees.trees=1.5", "limits.lower=2", "k"]
 )
 def test_a_wrong_setting_is_refused_before_spark_starts(assignment, capsys):
     with pytest.raises(SystemExit):

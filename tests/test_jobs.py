@@ -91,6 +91,21 @@ def test_cleaning_converts_numbers_and_reports(spark, tmp_path):
     ]
 
 
+def test_strict_amounts_and_an_unguarded_trim(spark, tmp_path):
+    salaries = ["-5", "0", "7", "9", "64k"]
+    responses = [{"response_id": n, "annual_salary": salary} for n, salary in enumerate(salaries)]
+    data = Dataset(
+        spark, write_dataset(tmp_path, {"survey_responses": responses, "fx_rates": [RATE_LINE]})
+    )
+    locations = data.path("survey_responses"), data.path("fx_rates"), f"{tmp_path}/converted"
+    with pytest.raises(Exception, match="not an amount: 64k"):
+        run_cleaning(spark, *locations, strict_amounts=True)
+    run_cleaning(spark, *locations)
+    for limits, kept in ((Limits(), [0, 1, 2, 3, 4]), (Limits(positive_only=False), [1, 2])):
+        trimmed = run_trimming(spark, locations[-1], f"{tmp_path}/trimmed", limits)
+        assert column(trimmed, "id", "id") == kept
+
+
 def test_cleaning_names_an_absent_question(spark, sample, tmp_path):
     write_table(sample.responses.drop("city"), f"{tmp_path}/responses")
     with pytest.raises(schemas.SchemaError, match="'city' is absent"):
@@ -224,11 +239,59 @@ def test_a_whole_run_redoes_exactly_the_stages_that_need_it(spark, sample, tmp_p
     residuals = read_with_pandas(tmp_path / "training" / "residuals")
     metrics = json.loads((tmp_path / "training" / "metrics.json").read_text())
     assert metrics["mae"] == pytest.approx(residuals["diff"].mean())
-    assert set(residuals["country_united states"]) == {0, 1}
+    names = pd.read_parquet(tmp_path / "training/model/encoder").set_index("slot").feature_name
+    assert residuals.country_slot.map(names).mode()[0] == "country_united states"
+    assert sorted(read_with_pandas(tmp_path / "elbow").k) == list(range(4, 12))
     published = ModelRegistry(spark, f"{tmp_path}/models").versions.require()
     assert published.note == {"metrics": metrics}
 
+    os.truncate(f"{published.path}/centres/_sq_lengths.json", 3)
+    assert run(config)[0] == []
+    assert ModelRegistry(spark, f"{tmp_path}/models").load().regressor.forest.trees
+
     assert run(replace(config, search=replace(FEW_TRIALS, trials=2)), "training")[0] == ["training"]
     os.truncate(next((tmp_path / "features").glob("*.csv")), 500)
     assert run(config, stop_at="features")[0] == ["features"]
     assert run(replace(config, limits=Limits(0.1, 0.9)), "features")[0] == ["trimming", "features"]
+
+
+def test_a_stopped_run_from_export_files_accounts_for_every_record(spark, tmp_path, monkeypatch):
+    header = "\t".join(schemas.QUESTION_HEADERS.values())
+    paid = [f'\t\t\t"Head\r\nChef {n % 3}"\t\t{1000 + n}\t\tUSD' for n in range(22)]
+    (exports := tmp_path / "exports").mkdir()
+    lines = [header, '\t"open', "\t\t\tPilot\t\t5\t\tOther", "", *paid]
+    (exports / "a.tsv").write_bytes("\r\n".join(lines).encode())
+    (exports / "b.tsv").write_text("Other\theader\n\t\t\tPilot\n")
+    (tmp_path / "rates.csv").write_text("Date,USD\n2022-05-03,1.0\n")
+    config = all_stages.RunConfig(
+        responses=str(exports),
+        from_exports=True,
+        rates=f"{tmp_path}/rates.csv",
+        output=f"{tmp_path}/out",
+        features=FEW_RESTARTS,
+        trees=FEW_TREES,
+        search=FEW_TRIALS,
+    )
+
+    def stop(*arguments):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(all_stages, "run_features", stop)
+        all_stages.run_all_stages(spark, config)
+    monkeypatch.setattr(all_stages, "run_export_cleaning", stop)
+    all_stages.run_all_stages(spark, config)
+
+    fates = all_stages.record_fates(spark, config.output).toPandas()
+    assert fates.fate.value_counts().to_dict() == {
+        "bad_header": 1,
+        "malformed": 1,
+        "other_currency": 1,
+        "trimmed": 2,
+        "train": 16,
+        "validation": 4,
+    }
+    assert (fates.predicted.notna() == (fates.fate == "validation")).all()
+    last = fates.loc[fates.record_no.idxmax(), ["record_no", "first_line", "id", "job"]]
+    assert tuple(last) == (25, 47, 22, "Head\r\nChef 0")
+    assert ModelRegistry(spark, f"{config.output}/models").versions.require().number == 1

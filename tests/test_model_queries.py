@@ -1,20 +1,35 @@
 """Queries that fit a model, against brute force, exact round trips and held-out accuracy."""
 
+import json
+import math
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from payloom.learning.boosting import TreeSettings
 from payloom.learning.kmeans import KMeansSettings, elbow
-from payloom.queries import recoding, recoding_sql, serving, serving_sql, streams, titles, training
+from payloom.learning.tuning import SearchSettings
+from payloom.queries import (
+    cleaning_sql,
+    recoding,
+    recoding_sql,
+    serving,
+    serving_sql,
+    streams,
+    titles,
+    training,
+)
 from payloom.queries.common_sql import SPLIT
 from payloom.queries.training_sql import ENCODED
-from payloom.schemas import INPUTS
+from payloom.schemas import INPUTS, TEXT_INPUTS
 from tests.geometry import assert_is_settled, base_cost, sq_distances, tfidf
-from tests.support import FEW_TREES, assert_same_rows, run_sql, runs
+from tests.support import FEW_TREES, assert_same_rows, run_sql, runs, write_dataset
 
 CLUSTERS = [f"c{number}" for number in range(8)]
+THREE_TRIALS = SearchSettings(trials=3)
 
 
 @pytest.fixture
@@ -48,7 +63,7 @@ def assert_answers_each_request_once(scores, parsed):
     assert (np.isfinite(scores.predicted) == scores.error.isna()).all()
 
 
-@runs(training.learning_curve, TreeSettings(trees=1, max_depth=2))
+@runs(training.learning_curve, FEW_TREES)
 def test_learning_curve(result, split):
     curve, largest = result.sort_values("size_step"), (split.side == "train").sum() * 4 // 5
     assert list(curve.train_rows) == [largest * (27 + 7 * step) // 90 for step in range(10)]
@@ -110,7 +125,7 @@ def test_every_response_gets_its_nearest_cluster(result, title_space):
     assert_is_settled(result)
 
 
-@runs(titles.kmeans_sweep, KMeansSettings(restarts=2))
+@runs(titles.kmeans_sweep)
 def test_sweep(result, title_space):
     costs, base = dict(zip(result.k, result.cost, strict=True)), base_cost(title_space[1])
     assert sorted(costs) == list(range(4, 12))
@@ -140,15 +155,19 @@ def test_feature_table(outcome, result):
     expected = run_sql(outcome.folder, recoding_sql.FEATURE_TABLE_WITHOUT_CLUSTER)
     assert_same_rows(outcome.rows.drop_columns("job_cluster"), expected)
     assert sorted(set(result.job_cluster)) == CLUSTERS
+    cleaned = run_sql(outcome.folder, recoding_sql.TITLE_FEATURES).sort_by("response_id")["title"]
+    assert_is_settled(result.assign(title=cleaned.take(result.id.to_numpy()).to_pylist()))
 
 
 @runs(training.assemble_features, tables="awkward_dir")
-def test_assembled_features_have_a_distinct_column_per_slot(outcome):
+def test_assembled_features_name_the_slots_that_are_set(outcome):
     statement = f"""WITH {ENCODED} SELECT id, list(x ORDER BY slot) AS encoded
                     FROM encoded SEMI JOIN split USING (id) GROUP BY id"""
     expected = {row["id"]: row["encoded"] for row in run_sql(outcome.folder, statement).to_pylist()}
-    assert len({name.lower() for name in outcome.rows.column_names}) == outcome.rows.num_columns
-    assert {row["id"]: list(row.values())[3:] for row in outcome.rows.to_pylist()} == expected
+    assert outcome.rows.num_rows == len(expected)
+    for key, _, _, *inputs in (row.values() for row in outcome.rows.to_pylist()):
+        indicators = [slot in inputs[7:] for slot in range(7, len(expected[key]))]
+        assert inputs[:7] + indicators == expected[key]
 
 
 @runs(training.gbt_fit)
@@ -160,22 +179,108 @@ def test_fitted_trees_beat_the_mean_on_both_sides(result, split):
         assert_beats_the_mean(side, split[split.side == "train"].salary.mean())
 
 
-@runs(training.gbt_early_stop, replace(FEW_TREES, trees=5))
+@runs(training.gbt_penalized_trees, replace(training.PENALIZED_TREES, trees=30))
+def test_the_node_table_obeys_its_formulas(result, split):
+    fitted = split[split.side == "train"]
+    inputs = 7 + sum(fitted[name].nunique(dropna=False) for name in TEXT_INPUTS)
+    pull = result.residual_sum - result.residual_sum.clip(-110, 110)
+    nodes = result.assign(score=pull**2 / (result.n + 0.5), step=0.1 * pull / (result.n + 0.5))
+    nodes = {(node.tree, node.node): node for node in nodes.itertuples()}
+    offers = [frozenset(nodes[tree, 1].offered) for tree in range(1, 31)]
+    assert len(set(offers)) == 30 and set(map(len, offers)) == {math.floor(0.75 * inputs)}
+    for (tree, number), node in nodes.items():
+        if node.feature_name is None:
+            assert node.leaf_value == pytest.approx(node.step) and (tree, 2 * number) not in nodes
+            continue
+        left, right = nodes[tree, 2 * number], nodes[tree, 2 * number + 1]
+        assert node.n == left.n + right.n and min(left.n, right.n) >= 5
+        assert node.residual_sum == pytest.approx(left.residual_sum + right.residual_sum)
+        assert 5 <= node.gain == pytest.approx(left.score + right.score - node.score)
+        assert node.feature_name in offers[tree - 1]
+
+
+@runs(training.gbt_early_stop)
 def test_early_stopping_table(result):
-    assert list(result.boost_round) == [1, 2, 3, 4, 5]
-    assert list(result.index[result.is_best]) == [result.holdout_mae.idxmin()]
-    assert result.fit_mae.iloc[-1] < result.fit_mae.iloc[0]
-    assert result.holdout_mae.min() <= 0.9 * result.baseline_mae[0]
+    best = result.holdout_mae.idxmin()
+    assert list(result.boost_round) == list(range(1, best + 52)) and len(result) < 1000
+    assert list(result.index[result.is_best]) == [best]
+    assert result.fit_mae.iloc[-1] < result.fit_mae[best]
+    assert result.holdout_mae[best] <= 0.7 * result.holdout_mae[0] < 0.7 * result.baseline_mae[0]
 
 
-@runs(training.param_search, FEW_TREES)
+@runs(training.param_search, FEW_TREES, THREE_TRIALS)
 def test_search_table(result):
-    assert list(result.trial) == [1, 2, 3] and result.reg_alpha.isna().all()
+    assert list(result.trial) == [1, 2, 3] and result.reg_alpha.between(40, 180).all()
     assert list(result.index[result.is_best]) == [result.holdout_mae.idxmin()]
     assert result.holdout_mae.min() <= 0.9 * result.baseline_mae[0]
 
 
-@runs(training.train_evaluate, FEW_TREES)
+@pytest.fixture(scope="module")
+def other_validation_pay_dir(sample_dir, tmp_path_factory):
+    held_out = run_sql(sample_dir, f"WITH {SPLIT} SELECT id FROM split WHERE side = 'validation'")
+    ids, rows = set(held_out["id"].to_pylist()), pq.read_table(f"{sample_dir}/feature_rows.parquet")
+    changed = [{**row, "salary": 1e9} if row["id"] in ids else row for row in rows.to_pylist()]
+    return write_dataset(tmp_path_factory.mktemp("changed"), {"feature_rows": changed})
+
+
+@pytest.mark.parametrize(
+    ("query", "budgets"),
+    [
+        (training.gbt_fit, [FEW_TREES]),
+        (training.param_search, [FEW_TREES, THREE_TRIALS]),
+        (training.train_evaluate, [FEW_TREES, THREE_TRIALS]),
+    ],
+)
+def test_nothing_is_learned_from_validation_pay(
+    spark, sample_dir, other_validation_pay_dir, query, budgets
+):
+    folders = sample_dir, other_validation_pay_dir
+    assert_same_rows(*(query(spark, folder, *budgets).drop("actual", "diff") for folder in folders))
+
+
+def test_splits_and_metrics_are_stored(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "new_workspace", lambda _, purpose: f"{tmp_path}/{purpose}")
+    sides = training.train_val_split(spark, sample_dir).toPandas().groupby("side").id
+    for side, ids in sides:
+        assert sorted(pd.read_parquet(tmp_path / "train_val_split" / side).id) == sorted(ids)
+
+    baseline = training.baseline_model(spark, sample_dir).toPandas()
+    stored = json.loads((tmp_path / "baseline_model" / "metrics.json").read_text())
+    assert stored["mae"] == pytest.approx((baseline.actual - baseline.predicted).abs().mean())
+
+    folded = training.cross_validate(spark, sample_dir, FEW_TREES).toPandas()
+    errors = (folded.actual - folded.predicted).abs().groupby(folded.fold).mean()
+    stored = pd.read_parquet(tmp_path / "cross_validate").sort_values("fold")
+    assert list(stored.mae) == pytest.approx(list(errors))
+
+
+@runs(training.train_with_title_stats, replace(FEW_TREES, trees=60))
+def test_title_pay_improves_held_out_estimates(result):
+    assert result.id.is_unique and (result.job_salary_mean.isna() == (result.support == 0)).all()
+    assert (result.job_salary_std.isna() == (result.support < 2)).all()
+    errors = (result[["plain_predicted", "predicted"]].T - result.actual).abs().mean(axis=1)
+    assert errors.predicted < errors.plain_predicted
+
+
+@runs(training.backtest_by_date, FEW_TREES)
+def test_the_backtest_judges_later_responses_by_earlier_bounds(outcome, result):
+    days = run_sql(outcome.folder, cleaning_sql.CONVERT_AT_RESPONSE_DATE).sort_by("response_id")
+    converted = run_sql(outcome.folder, cleaning_sql.CLEAN_SURVEY).sort_by("id")
+    rows = days.to_pandas().assign(pay=converted["salary_usd"].to_numpy())
+    rows = rows.dropna(subset=["response_date", "pay"]).set_index("response_id")
+    is_later = rows.response_date >= date(2025, 1, 1)
+    in_range = rows.pay.between(*rows.pay[~is_later].quantile([0.02, 0.98]), inclusive="neither")
+    assert result.set_index("response_id").in_range.to_dict() == in_range[is_later].to_dict()
+    assert result.baseline[0] == pytest.approx(rows.pay[in_range & ~is_later].mean())
+    assert_beats_the_mean(result[result.in_range], result.baseline[0])
+
+
+@runs(training.backtest_by_date, FEW_TREES, date(2000, 1, 1))
+def test_a_backtest_without_earlier_responses_is_empty(result):
+    assert result.empty
+
+
+@runs(training.train_evaluate, FEW_TREES, THREE_TRIALS)
 def test_the_tuned_model_beats_the_mean(result, split):
     assert sorted(result.id) == list(split.id[split.side == "validation"])
     assert (result["diff"] == (result.actual - result.predicted).abs()).all()

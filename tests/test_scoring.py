@@ -7,13 +7,13 @@ import numpy as np
 import pytest
 
 from payloom.answers import AnswerLookups
-from payloom.learning.boosting import Regressor
 from payloom.learning.pay_model import PayModel
 from payloom.learning.recodes import CareerTransformer, RecodeSettings
+from payloom.learning.regressor import Regressor
 from payloom.operators.requests import parse_requests, valid_requests
 from payloom.plans.upkeep import ConvertedStore, ScoreStore, retrain
 from payloom.schemas import FEATURES, REQUESTS, RESPONSES
-from tests.support import FEW_TREES, column, table_of
+from tests.support import FEW_RESTARTS, FEW_TREES, assert_same_rows, column, table_of
 
 
 def requests_of(spark, *bodies):
@@ -63,7 +63,16 @@ def test_a_half_saved_model_is_never_the_latest(registry, pay_model, monkeypatch
         registry.publish(pay_model)
     assert registry.versions.require().number == 1
     assert registry.publish(pay_model).number == 2
-    assert registry.load(1).regressor.encoder == pay_model.regressor.encoder
+    assert_same_rows(registry.load(1).regressor.encoder.slots, pay_model.regressor.encoder.slots)
+
+
+def test_a_loaded_model_with_title_pay_scores_any_title(spark, sample, registry):
+    model = PayModel.fit(sample.trimmed(), AnswerLookups(), FEW_RESTARTS, FEW_TREES, title_pay=True)
+    registry.publish(model)
+    requests = parse_requests(requests_of(spark, {"job": "Software Engineer"}, {"job": "zzz"}))
+    scores = (fitted.score(requests) for fitted in (model, registry.load()))
+    before, after = (column(some, "predicted", "request_id") for some in scores)
+    assert before == after and np.isfinite(after).all() and after[0] != after[1]
 
 
 def test_retraining_and_rescoring_can_be_repeated(
