@@ -41,6 +41,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
@@ -76,6 +78,8 @@ def started_queries(request, spark):
     for item in request.session.items:
         if item.module is request.module and (mark := item.get_closest_marker("query")):
             tables, *call = mark.args
+            if tables == "sample_dir" and "TEST_DATA_DIR" not in os.environ:
+                continue
             started[item] = pool.submit(run, request.getfixturevalue(tables), *call)
     yield started
     pool.shutdown(cancel_futures=True)
@@ -84,6 +88,7 @@ def started_queries(request, spark):
 @pytest.fixture
 def outcome(request, started_queries):
     """What came of the query that the test names with ``runs``."""
+    request.getfixturevalue(request.node.get_closest_marker("query").args[0])
     return started_queries[request.node].result()
 
 
