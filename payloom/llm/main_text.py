@@ -103,7 +103,7 @@ def _labelled_nodes(examples: DataFrame) -> DataFrame:
             pages = block["html"].fill_null("").to_pylist()
             nodes = Nodes.parse(pages)
             wanted = [set(blocks or ()) - {""} for blocks in block["main_blocks"].to_pylist()]
-            is_main = np.array([text in wanted[page] for text, page in zip(nodes.texts, nodes.pages)])
+            is_main = np.array([t in wanted[page] for t, page in zip(nodes.texts, nodes.pages)])
             names = np.array([xxhash.xxh3_64_intdigest(page.encode()) for page in pages], np.uint64)
             places = np.arange(len(is_main)) - np.flatnonzero(nodes.depths == 0)[nodes.pages]
             rows = nodes.features()

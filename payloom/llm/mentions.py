@@ -93,6 +93,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         "rank",
         F.posexplode(zipped.cast("array<struct<value: string, gap: string, next: string>>")),
     ).select("doc_id", "rank", "pos", "col.*")
+    reach = F.lit(_CONTEXT_CHARACTERS)
     measured = matches.select(
         "doc_id",
         "rank",
@@ -100,8 +101,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         "value",
         (F.length(gap) + F.length(value)).alias("characters"),
         (F.octet_length(gap) + F.octet_length(value)).alias("bytes"),
-        F.slice(F.reverse(cue_words(F.right(gap, F.lit(_CONTEXT_CHARACTERS)))), 1, 2).alias("before"),
-        F.slice(cue_words(F.left("next", F.lit(_CONTEXT_CHARACTERS))), 1, 1).alias("after"),
+        F.slice(F.reverse(cue_words(F.right(gap, reach))), 1, 2).alias("before"),
+        F.slice(cue_words(F.left("next", reach)), 1, 1).alias("after"),
     ).repartition("doc_id")
 
     so_far = Window.partitionBy("doc_id", "rank").orderBy("pos")

@@ -53,7 +53,8 @@ class NodeTrees:
         for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
             nodes = np.ones(len(rows), np.intp)
             for _ in range(len(leaves).bit_length() - 1):
-                nodes += nodes + (cells.take(firsts + features.take(nodes)) > thresholds.take(nodes))
+                values = cells.take(firsts + features.take(nodes))
+                nodes += nodes + (values > thresholds.take(nodes))
             logits += leaves.take(nodes - len(leaves))
         return logits
 

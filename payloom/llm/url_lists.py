@@ -84,7 +84,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     in_force = _as_of(probes, versions).where(_is_before(F.col("fetched_at"), F.col("valid_to")))
     reported = [*_ENTRY, "action", "valid_from"]
-    precedence = F.struct("labels", "segments", (F.col("action") == ALLOW).alias("allows"), *reported)
+    allows = (F.col("action") == ALLOW).alias("allows")
+    precedence = F.struct("labels", "segments", allows, *reported)
     decided = in_force.groupBy("url", "fetched_at").agg(F.max(precedence).alias("entry"))
     verdicts = decided.select("url", "fetched_at", *(f"entry.{name}" for name in reported))
     judged = Lookup.of(verdicts, "url", "fetched_at").join(captures)

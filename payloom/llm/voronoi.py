@@ -97,7 +97,8 @@ def _split(sets: Ragged, region: Region, threshold: Fraction, pivots: int) -> It
         second, facing = first, combinations(cells, 2)
     else:
         facing = product(cells, cells)
-    yield from (Region(window(first, one, other), window(second, other, one)) for one, other in facing)
+    for one, other in facing:
+        yield Region(window(first, one, other), window(second, other, one))
 
 
 def _compare(sets: Ragged, region: Region, threshold: Fraction) -> Links:
