@@ -32,7 +32,8 @@ NODE = np.dtype(
         ("residual_sum", "<f8"),
         ("gain", "<f8"),
         ("value", "<f8"),
-    ]
+    ],
+    align=True,
 )
 
 _DROPPED_BITS = 42
