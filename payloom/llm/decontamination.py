@@ -26,9 +26,11 @@ class LeakSettings:
     """How candidates are retrieved, and when a candidate is a leak.
 
     Documents and items are cut into overlapping passages of 64 words. A pair of passages is a
-    candidate from a latent cosine of ``min_cosine``; the bar is lower for a shorter item, which
-    cannot fill a passage. It is a leak if ``min_share`` of the item passage's words appear in
-    order within twice its length, or ``min_share_with_answer`` do and the answer is close by.
+    candidate from a latent cosine of ``min_cosine``; for an item with a shorter vector than the
+    passage, which it cannot fill, the bar is lower in proportion. A candidate is a leak if
+    ``min_share`` of the item passage's words appear in order within twice its length, or if
+    ``min_share_with_answer`` do and the answer is close by.
+
     An item without an ``answer`` is read as a cloze, with its last ``cloze_words`` as the answer.
     Items of fewer than ``min_item_words`` words would match by chance and are ignored.
     """
@@ -107,7 +109,7 @@ class _Index:
     answers: list[np.ndarray]
     passages: Passages
     queries: np.ndarray
-    bars: np.ndarray
+    query_lengths: np.ndarray
 
     @classmethod
     def of(cls, block: DataFrame, space: LatentSpace, settings: LeakSettings) -> Self:
@@ -121,21 +123,18 @@ class _Index:
         # Scaled so that a passage has cosine 1 with itself, whatever the projection lost of it.
         vectors = space.project(passages)
         queries = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-12)
-        item_words = passages.words.lengths[passages.owners]
-        filled = np.minimum((item_words - passages.starts) / PASSAGE_WORDS, 1)
-        bars = np.where(
-            item_words >= settings.min_item_words, settings.min_cosine * np.sqrt(filled), np.inf
-        )
-        item_ids = items["item_id"].to_pylist()
-        return cls(settings, space, item_ids, answers, passages, queries, bars.astype(np.float32))
+        queries[passages.words.lengths[passages.owners] < settings.min_item_words] = 0
+        item_ids, lengths = items["item_id"].to_pylist(), space.weights.lengths(passages)[:, 0]
+        return cls(settings, space, item_ids, answers, passages, queries, lengths)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """The document passage, item passage and cosine of every pair that reaches its bar."""
-        vectors = self.space.project(passages)
+        vectors, lengths = self.space.project(passages), self.space.weights.lengths(passages)
         for top in range(0, len(self.queries), _QUERIES_PER_PRODUCT):
             some = slice(top, top + _QUERIES_PER_PRODUCT)
             cosines = vectors @ self.queries[some].T
-            rows, columns = np.divmod(np.flatnonzero(cosines >= self.bars[some]), cosines.shape[1])
+            bars = self.settings.min_cosine * np.minimum(self.query_lengths[some] / lengths, 1)
+            rows, columns = np.divmod(np.flatnonzero(cosines >= bars), cosines.shape[1])
             yield from zip(rows.tolist(), (top + columns).tolist(), cosines[rows, columns].tolist())
 
     def verify(self, passages: Passages, passage: int, query: int) -> tuple[float, bool] | None:

@@ -36,7 +36,11 @@ def plain_words(texts: pa.Array) -> Ragged:
 
 @dataclass(frozen=True)
 class Passages:
-    """The overlapping passages that cover a block of texts. A text without words has none."""
+    """The overlapping passages that cover a block of texts. A text without words has none.
+
+    A term counts once per stride. Otherwise a word repeated many times would outweigh the rest of
+    its passage, and hide an item that stands next to it.
+    """
 
     words: Ragged
     strides: np.ndarray
@@ -55,9 +59,11 @@ class Passages:
         strides = np.full(tops[-1] * STRIDE, _BLANK, np.int32)
         terms = 1 + slots_of(words.values, _TERM_SLOTS - 1)
         strides[ranges(tops[:-1] * STRIDE, words.lengths)] = terms
+        strides = np.sort(strides.reshape(-1, STRIDE))
+        strides[:, 1:] *= strides[:, 1:] != strides[:, :-1]
         owners, numbers = np.repeat(np.arange(len(words)), counts), ranges(0, counts)
         firsts = tops[owners] + numbers
-        return cls(words, strides.reshape(-1, STRIDE), firsts, owners, numbers * STRIDE)
+        return cls(words, strides, firsts, owners, numbers * STRIDE)
 
     def __len__(self) -> int:
         return len(self.firsts)
@@ -119,12 +125,12 @@ class TermWeights:
             rows = slice(top, top + _STRIDES_PER_GATHER)
             for words in columns[rows].T.astype(np.intp, order="C"):
                 sums[rows] += scaled.take(words, axis=0)
-        return (sums[passages.firsts] + sums[passages.firsts + 1]) / self._lengths(passages)
+        return (sums[passages.firsts] + sums[passages.firsts + 1]) / self.lengths(passages)
 
     def multiply_transposed(self, passages: Passages, matrix: np.ndarray) -> np.ndarray:
         """``A.T @ matrix`` for these passages."""
         by_stride = np.zeros((len(passages.strides), matrix.shape[1]), np.float32)
-        by_stride[passages.firsts] = weighted = matrix / self._lengths(passages)
+        by_stride[passages.firsts] = weighted = matrix / self.lengths(passages)
         by_stride[passages.firsts + 1] += weighted
         columns = self.columns.take(passages.strides.reshape(-1))
         places = np.flatnonzero(columns)
@@ -136,7 +142,8 @@ class TermWeights:
             np.add.reduce(by_stride.take(strides, axis=0), out=product[column])
         return product * self.column_idf[:, None]
 
-    def _lengths(self, passages: Passages) -> np.ndarray:
+    def lengths(self, passages: Passages) -> np.ndarray:
+        """A column with the length of each passage's TF-IDF vector before it is scaled."""
         terms, frequencies = passages.term_counts
         weights = self.idf.take(terms.values) * frequencies.astype(np.float32)
         return np.sqrt(terms.with_values(weights * weights).sums())[:, None]
