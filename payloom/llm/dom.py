@@ -244,7 +244,9 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        """End the page. A tag or comment that was cut off is not text."""
+        if not re.match("<[!/?A-Za-z]", self.rawdata):
+            super().close()
         self._end_run()
 
     def _end_run(self) -> None:
