@@ -28,7 +28,7 @@ class PackingSettings:
 
     sequence_tokens: int = 4096
     end_id: int = 2
-    dimensions: int = 4
+    dimensions: int = 8
 
 
 def pack_documents(
