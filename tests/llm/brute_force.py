@@ -21,7 +21,8 @@ def links(texts, percent=75, width=5):
         for shingle in held:
             holders[shingle].append(doc_id)
     found = {}
-    for one, other in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    for one, other in sharing:
         shared = len(sets[one] & sets[other])
         either = len(sets[one]) + len(sets[other]) - shared
         if 100 * shared >= percent * either:
@@ -92,7 +93,7 @@ def seed_spans(text):
         return [int(character) for character in value if character.isdigit()]
 
     def is_card(value):
-        terms = [sum(divmod(digit * (1 + i % 2), 10)) for i, digit in enumerate(digits(value)[::-1])]
+        terms = [sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits(value)[::-1])]
         return 12 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
     def is_address(value):
