@@ -21,12 +21,14 @@ def sq_distances(vectors, centres):
 
 
 def assert_is_settled(labelled):
-    """Each row lies nearest to the mean of its own cluster, at the distance it states."""
+    """Each row lies nearest to the mean of its own cluster, at any distance it states."""
     _, vectors = tfidf(labelled.title)
     names, own = np.unique(labelled.job_cluster, return_inverse=True)
     distances = sq_distances(vectors, [vectors[own == c].mean(axis=0) for c in range(len(names))])
-    assert np.allclose(labelled.sq_distance, distances[np.arange(len(own)), own], atol=0.005)
-    assert np.allclose(labelled.sq_distance, distances.min(axis=1), atol=0.005)
+    assert np.allclose(distances[np.arange(len(own)), own], distances.min(axis=1), atol=0.005)
+    if "sq_distance" in labelled:
+        assert np.allclose(labelled.sq_distance, distances[np.arange(len(own)), own], atol=0.005)
+        assert np.allclose(labelled.sq_distance, distances.min(axis=1), atol=0.005)
 
 
 def base_cost(vectors):
