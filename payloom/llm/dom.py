@@ -10,7 +10,8 @@ from typing import Self
 
 import numpy as np
 
-# The elements that start a block, by their role. All other elements flow within the text.
+# The elements that start a block, by their role. Others flow within the text, except that a `span`
+# or `ins` which is named as clutter counts as a box.
 ROLE_TAGS = {
     "paragraph": "p pre blockquote",
     "title": "h1",
@@ -142,6 +143,7 @@ class Nodes:
                 titles > 0,
             )
         )
+        titled = self.path_maxima(np.where(titles > 0, np.arange(len(up)), roots))
         children = np.bincount(up, minlength=len(up))
         largest_child = np.zeros(len(up))
         np.maximum.at(largest_child, up, chars * (self.depths > 0))
@@ -167,6 +169,10 @@ class Nodes:
             header_depth > 0,
             self.depths - title_depth,
             title_depth,
+            link_share[titled],
+            page_share[titled],
+            np.bincount(up, self.marked("title"), len(up))[titled],
+            self.path_maxima(cluttered * (1 - page_share)),
             self.marked("title")[up],
             self.marked("paragraph")[up],
             self.marked("box")[up],
@@ -202,15 +208,19 @@ class _Reader(HTMLParser):
         hints, hidden = _read_attributes(attributes)
         if tag in ("input", "button", "select", "textarea"):
             self.rows[self.open_blocks[-1][1]][-1] += 1
-        if tag in _ROLE_BITS or tag == "hr":
+        is_named_clutter = tag in ("span", "ins") and hints & ~_HINT_BITS["content"]
+        if is_named_clutter:
+            self._end_run()
+        elif tag in _ROLE_BITS or tag == "hr":
             self._end_run()
             while self.open_blocks[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
                 self.open_tags[self.open_blocks.pop()[0]] -= 1
 
         if tag in UNSEEN_TAGS or (hidden and tag not in VOID_TAGS and tag not in ("html", "body")):
             self.unseen_tag, self.unseen_open = tag, Counter([tag])
-        elif tag in _ROLE_BITS:
-            self.open_blocks.append((tag, self._add(_ROLE_BITS[tag] | hints, 0, 1, "")))
+        elif tag in _ROLE_BITS or is_named_clutter:
+            role = _ROLE_BITS.get(tag, _ROLE_BITS["div"])
+            self.open_blocks.append((tag, self._add(role | hints, 0, 1, "")))
             self.open_tags[tag] += 1
         else:
             self.inline_tags += 1

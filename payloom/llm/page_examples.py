@@ -21,7 +21,7 @@ from payloom.scratch import materialize_measured
 from payloom.tasks import Batches, map_batches
 
 _SEMANTIC_TAGS = {"menu": "nav", "side": "aside", "frame": "footer", "action": "form"}
-_MOST_PARAGRAPHS = 12
+_MOST_PARAGRAPHS = 18
 
 
 def self_labelled(pages: DataFrame, max_pages: int, layouts: int) -> DataFrame:
@@ -94,6 +94,7 @@ class _Layout:
         tag = (tag or _SEMANTIC_TAGS.get(hint)) if self.semantic else None
         if self.random.random() < self.named or (told and not tag):
             name = self.random.choice(HINT_WORDS[hint].split())
+            name += self.random.choice(["", "", "", "", "-content"])
         else:
             name = f"c{self.random.randrange(100)}"
         tag = tag or self.random.choice(["div", "div", "section"])
@@ -106,7 +107,8 @@ class _Layout:
         return f'<{tag} class="{self.random.choice(names)}">{content}</{tag}>'
 
     def _prose(self, fewest: int, most: int) -> str:
-        return self.random.choice(["{}", "<p>{}</p>"]).format(self._text(fewest, most))
+        forms = ["{}", "<p>{}</p>"] * 4 + ['<p class="text">{}</p>'] * bool(self.named)
+        return self.random.choice(forms).format(self._text(fewest, most))
 
     def _links(self, most_words: int) -> str:
         links = [f"<a>{self._text(1, most_words)}</a> " for _ in range(self.random.randint(2, 6))]
@@ -141,8 +143,13 @@ class _Layout:
 
     def _sidebar(self, told: bool = False) -> str:
         parts = self._some(0.6, lambda: self._links(9), lambda: self._prose(8, 80))
+        parts += self._some(0.15, self._teaser, self._teaser, self._teaser)
         return self._box("side", self._some(0.6, self._heading) + parts, told=told)
 
+    def _teaser(self) -> str:
+        tag = "article" if self.semantic else "div"
+        return f"<{tag}><h2><a>{self._text(2, 9)}</a></h2>{self._prose(10, 50)}</{tag}>"
+
     def _comments(self, told: bool = False) -> str:
         author = self.random.choice(["", "<b>{}</b> ", "<div><a>{}</a></div>"])
         tag = self.random.choice([None, None, "article"])
@@ -157,8 +164,7 @@ class _Layout:
         title = title and title.format(self._text(1, 14, main=True))
         if self.semantic and self.random.random() < 0.3:
             title = f"<header>{title}</header>"
-        tag = self.random.choice(["p"] * 5 + ["div"])
-        parts = [self._passage(tag) for _ in range(self.random.randint(1, _MOST_PARAGRAPHS))]
+        parts = self._paragraphs()
         for insert in (self._advert, self._sidebar, self._form, self._notice):
             if self.random.random() < 0.12:
                 parts.insert(self.random.randint(0, len(parts)), insert(told=True))
@@ -166,8 +172,21 @@ class _Layout:
         if self.random.random() < 0.4:
             body = self._box("content", body)
         body += self._some(0.12, lambda: self._comments(told=True), self._menu)
+        if self.random.random() < 0.15:
+            return title + self._wrapper(self._wrapper(body, "div"), "div")
         return self._box("content", title + body, "article")
 
+    def _paragraphs(self) -> list[str]:
+        count = self.random.choice([1, 2, 3, 5, 8, _MOST_PARAGRAPHS])
+        match self.random.randrange(10):
+            case 0:
+                return [self._text(15, 600, main=True).replace(" ", "<br>", count)]
+            case 1 | 2:
+                return [self._passage("div") for _ in range(count)]
+            case 3:
+                return [f"<div>{self._passage('p')}</div>" for _ in range(count)]
+        return [self._passage("p") for _ in range(count)]
+
     def _passage(self, tag: str) -> str:
         def element(name: str, fewest: int, most: int) -> str:
             return f"<{name}>{self._text(fewest, most, main=True)}</{name}>"
