@@ -145,6 +145,23 @@ class Histogram(NamedTuple):
         amounts[:, 1:] -= amounts[:, :-1].copy()
         return type(self)(keys[order[firsts]], amounts)
 
+    def handed_down(self, heirs: np.ndarray, siblings: Self, width: int) -> Self:
+        """The next level's histogram, given that of one child of each split.
+
+        The other child, which ``heirs`` names for each node (-1 for a leaf), gets what is left.
+        """
+        nodes = self.keys // width
+        split = np.flatnonzero(heirs.take(nodes) >= 0)
+        keys = (self.keys + (heirs.take(nodes) - nodes) * width).take(split)
+        amounts, others = self.amounts.take(split, axis=1), siblings.keys // width
+        places = np.searchsorted(keys, siblings.keys + ((others ^ 1) - others) * width)
+        for inherited, taken in zip(amounts, siblings.amounts):
+            inherited[places] -= taken
+        keys, amounts = np.append(keys, siblings.keys), np.hstack([amounts, siblings.amounts])
+        order = np.argsort(keys, kind="stable")
+        order = order[amounts[0].take(order) > 0]
+        return type(self)(keys.take(order), amounts.take(order, axis=1))
+
 
 @dataclass(frozen=True)
 class Grower:
@@ -158,31 +175,34 @@ class Grower:
     def grow(self, tree: int, row_cells: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """The nodes of a tree for rows with these cells, by column, and residuals in units."""
         width, offered = len(self.cells.codes), self.cells.offered(self.settings, tree)
-        at, totals = np.zeros(len(residuals), np.intp), None
-        levels, numbers, stored = [], np.ones(1, np.int32), 0
-        while len(numbers):
-            may_split = len(levels) < self.settings.max_depth
-            if may_split:
-                own = Histogram.of(row_cells + at * width, residuals, len(numbers) * width)
-                histogram = self.over_all_tasks(own)
-            if totals is None:
-                first_column = self.cells.columns[histogram.keys] == 0
-                totals = histogram.amounts[:, first_column].sum(axis=1, keepdims=True)
-            level = self._leaves(numbers, totals, stored)
-            levels.append(level)
-            stored += len(level)
-            if not may_split:
-                break
-
+        histogram = self.over_all_tasks(Histogram.of(row_cells, residuals, width))
+        first_column = self.cells.columns[histogram.keys] == 0
+        totals = histogram.amounts[:, first_column].sum(axis=1, keepdims=True)
+        rows, at = np.arange(len(residuals)), np.zeros(len(residuals), np.intp)
+        levels, stored = [self._leaves(np.ones(1, np.int32), totals, 0)], 1
+        while True:
+            level = levels[-1]
             split, totals = self._split(level, totals, histogram, offered)
             level["left"][split] = stored + 2 * np.arange(len(split))
-            numbers = (2 * numbers[split, None] + np.arange(2)).reshape(-1)
-            tested = row_cells[level["column"].take(at), np.arange(len(at))]
-            at = _next_nodes(level, at, self.cells.codes.take(tested)) - np.intp(stored)
+            numbers = (2 * level["number"][split, None] + np.arange(2)).reshape(-1)
+            levels.append(self._leaves(numbers, totals, stored))
+            if not len(split) or len(levels) > self.settings.max_depth:
+                return np.concatenate(levels, dtype=NODE)
+
+            tested = row_cells.take((level["column"] * np.intp(len(residuals))).take(at) + rows)
+            at = _next_nodes(level, at, self.cells.codes.take(tested)) - stored
+            stored += len(numbers)
             if len(split) < len(level):
-                going = np.flatnonzero(at >= 0)
-                at, residuals, row_cells = at[going], residuals[going], row_cells.take(going, 1)
-        return np.concatenate(levels, dtype=NODE)
+                rows, at = rows[at >= 0], at[at >= 0]
+
+            # Only the smaller child of each split is counted. The other has the parent's rest.
+            smaller = 2 * np.arange(len(split)) + (totals[0, 1::2] < totals[0, 0::2])
+            counted = np.flatnonzero(smaller.take(at >> 1) == at)
+            keys = row_cells.take(rows[counted], axis=1) + at[counted] * width
+            own = Histogram.of(keys, residuals[rows[counted]], len(numbers) * width)
+            larger = np.full(len(level), -1)
+            larger[split] = smaller ^ 1
+            histogram = histogram.handed_down(larger, self.over_all_tasks(own), width)
 
     def _leaves(self, numbers: np.ndarray, totals: np.ndarray, stored: int) -> np.ndarray:
         level, count, total = np.zeros(len(numbers), NODE), totals[0], totals[1] * self.unit
