@@ -31,7 +31,7 @@ from payloom.tasks import ship_library
 from payloom.team import Team, run_team, team_size
 
 _TREES_PER_CHECKPOINT = 50
-# A forest goes to the driver and is broadcast. Its size follows from depth and tree count.
+# A forest is collected and broadcast, so its size is checked. Depth and tree count bound it.
 _MOST_NODES = 2**24
 
 
@@ -138,15 +138,25 @@ class TrainingSet:
     inputs: Inputs
     rows: DataFrame
     count: int
+    fits: int
 
     @classmethod
-    def of(cls, rows: DataFrame, inputs: Sequence[str] = INPUTS, keep: Sequence[str] = ()) -> Self:
-        """Store what fits read of ``rows``, and the ``keep`` columns to choose subsets by."""
+    def of(
+        cls,
+        rows: DataFrame,
+        inputs: Sequence[str] = INPUTS,
+        keep: Sequence[str] = (),
+        fits: int = 1,
+    ) -> Self:
+        """Store what fits read of ``rows``, and the ``keep`` columns to choose subsets by.
+
+        If several ``fits`` will run side by side each gets a smaller team, which waits less.
+        """
         text, numeric = columns_by_type(rows.select(*inputs))
         rows, size = materialize_measured(rows.select("id", LABEL, *inputs, *keep), n=F.count("*"))
         if not size["n"]:
             raise ValueError("There are no labelled rows to learn from")
-        return cls(Inputs(numeric, text), rows, size["n"])
+        return cls(Inputs(numeric, text), rows, size["n"], fits)
 
     def fit(self, settings: TreeSettings, chosen: Column | None = None) -> Forest:
         """Grow all trees on the ``chosen`` rows, by default on all. No other row has any effect."""
@@ -162,7 +172,7 @@ class TrainingSet:
     ) -> tuple[Forest, ErrorCurves]:
         dealt = rows.select(*self.inputs.columns(), "id", LABEL, fitted.alias("_fitted"))
         work = partial(_boost_share, self.inputs, settings, patience)
-        return run_team(dealt, "id", team_size(rows.sparkSession, self.count), work)
+        return run_team(dealt, "id", team_size(rows.sparkSession, self.count // self.fits), work)
 
 
 def _boost_share(

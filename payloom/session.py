@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many jobs ``run_concurrently`` runs at once."""
+    return int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
+
+
 def run_concurrently(
     spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -47,8 +52,7 @@ def run_concurrently(
 
     Iterative fits are long chains of short jobs, so one fit alone leaves most executors idle.
     """
-    workers = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
-    pool = ThreadPoolExecutor(workers)
+    pool = ThreadPoolExecutor(concurrent_jobs(spark))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]
