@@ -120,6 +120,7 @@ def run_team(
             yield pa.record_batch({"result": [pickle.dumps(result)]})
 
     ship_library(spark)
-    dealt = rows.repartition(size, key)
-    (reported,) = dealt.mapInArrow(take_part, "result binary", barrier=True).collect()
+    results = rows.repartition(size, key).mapInArrow(take_part, "result binary", barrier=True)
+    # Spark runs a failed barrier stage again only if a shuffle follows it.
+    (reported,) = results.repartition(1).collect()
     return pickle.loads(reported.result)

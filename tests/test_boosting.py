@@ -1,5 +1,6 @@
 """Encoding, boosting, tuning and validation, by worked examples and brute force."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from fractions import Fraction
@@ -197,6 +198,24 @@ def test_a_team_that_lost_a_member_goes_on_from_its_checkpoint(tmp_path, monkeyp
     assert same_trees(attempt("shaken"), undisturbed) and min(grown) == 51
 
 
+def test_spark_restarts_a_team_whose_member_dies(spark, tmp_path):
+    marker = tmp_path / "died"
+
+    def add_up_ids(rows, joined):
+        done, total = joined.restore() or (0, 0)
+        for step in range(done, 6):
+            total += joined.combined(rows["id"].to_numpy().sum(), np.add)
+            if (step, joined.member) == (4, joined.size - 1) and not marker.exists():
+                marker.touch()
+                os._exit(1)
+            if step == 2:
+                joined.checkpoint((step + 1, total))
+        return done, total
+
+    size = team.team_size(spark, 64_000)
+    assert team.run_team(spark.range(100), "id", size, add_up_ids) == (3, 6 * 4950)
+
+
 def test_there_must_be_rows_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Regressor.fit(feature_rows(spark, []))
