@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.llm.documents import texts_by_id
-from payloom.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, plain_words
+from payloom.llm.latent_space import LatentSpace, Passages, plain_words
 from payloom.llm.texts import text_blocks
 from payloom.scratch import materialize
 from payloom.tasks import Batches, map_batches

@@ -131,15 +131,19 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, settings: BootstrapSet
 
 
 def _occurrences(texts: DataFrame, cues: DataFrame) -> DataFrame:
-    """How often each cue stands anywhere in the corpus."""
+    """How often each cue stands anywhere in the corpus.
+
+    While the cues can be broadcast, Spark filters by them before it counts. Beyond that it counts
+    first, so a frequent word is one row per task in the shuffle either way.
+    """
     worded = texts.select(computed_once(cue_words(F.col("text"))).alias("words"))
     neighbours = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
     word, following = F.col("word"), F.col("following")
     stated = worded.select(F.inline(neighbours).alias("word", "following")).select(
         F.explode(F.array(_cue(word), _cue(word, following))).alias("cue")
     )
-    wanted = Lookup.of(cues, "cue").join(stated, "inner")
-    return wanted.groupBy("cue").agg(F.count("*").alias("occurrences"))
+    counted = stated.groupBy("cue").agg(F.count("*").alias("occurrences"))
+    return Lookup.of(cues, "cue").join_unique(counted, "left_semi")
 
 
 def _propagate(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> DataFrame:
