@@ -59,7 +59,9 @@ class Segmenter:
 
         Each task first settles the copies and crowds that it sees itself, and sends on one
         record for each. So a passage in a third of all documents does not flood its bucket.
+        What a task settles depends on the order of its rows, which is fixed for the sake of reruns.
         """
+        pieces = pieces.sortWithinPartitions("doc_id", "start")
         combined = map_batches(pieces, lambda batches: pack(self._combined(batches)), PARCELS)
         return map_groups(combined, "bucket", self._settled, PARCELS)
 
