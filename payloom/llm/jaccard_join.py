@@ -11,7 +11,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -25,7 +25,7 @@ from payloom.arrays import Ragged
 from payloom.llm.components import connected_components
 from payloom.llm.documents import texts_by_id
 from payloom.llm.neighbourhoods import neighbourhoods
-from payloom.llm.regions import BOTH, LEFT, RIGHT, RegionSplitter
+from payloom.llm.regions import BOTH, OPPOSITE_SIDES, SIDES, RegionSplitter
 from payloom.llm.texts import Texts, text_blocks, word_grams
 from payloom.llm.voronoi import Links, Region, join_region, overlaps
 from payloom.operators.lookup import Lookup
@@ -52,6 +52,12 @@ class JaccardSettings:
         """The similarity as a ratio, so that pairs right on it are decided without rounding."""
         return Fraction(self.similarity).limit_denominator(10**6)
 
+    @property
+    def splitter(self) -> RegionSplitter:
+        """What cuts regions down to the size of a task."""
+        limits = self.region_documents, self.region_shingles
+        return RegionSplitter(self.threshold, self.pivots, *limits)
+
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """The sorted hashes of each text's distinct shingles.
 
@@ -78,7 +84,7 @@ class JaccardJoin:
 
     @classmethod
     def of(cls, docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> Self:
-        """Lay out the documents (``doc_id``, ``text``) in regions that each fit a task."""
+        """Deal the documents (``doc_id``, ``text``) to the regions that the join starts from."""
         texts = texts_by_id(docs)
         profiles, measured = materialize_measured(
             _profiles(texts, settings), shingles=F.sum("n_shingles")
@@ -106,16 +112,14 @@ class JaccardJoin:
             measured["shingles"] or 0,
         )
         candidates = Lookup.of(near.join(sets.select("doc_id", "copies"), "doc_id"), "doc_id")
-        splitter = RegionSplitter(
-            settings.threshold, settings.pivots, settings.region_documents, settings.region_shingles
-        )
         members = _members(candidates.join_unique(texts, "inner"), settings)
-        return cls(settings, membership, splitter.split(members))
+        return cls(settings, membership, members)
 
     def links(self) -> DataFrame:
         """Every link between representatives: ``doc_id`` < ``other_id``, and ``similarity``."""
         schema = "doc_id bigint, other_id bigint, similarity double"
-        return map_groups(self.members, "region", partial(_list_links, self.settings), schema)
+        members = self.settings.splitter.split(self.members, F.lit(False)).to_compare
+        return map_groups(members, "region", partial(_list_links, self.settings), schema)
 
     def groups(self) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` and ``n_links``.
@@ -126,7 +130,10 @@ class JaccardJoin:
         """
         schema = "representative bigint, root bigint, partners bigint"
         summarise = partial(_summarise_links, self.settings)
-        forest = materialize(map_groups(self.members, "region", summarise, schema))
+        regions = self.settings.splitter.split(self.members, F.size("earlier") == 0)
+        compared = map_groups(regions.to_compare, "region", summarise, schema)
+        counted = map(_summarise_all_linked, regions.all_linked)
+        forest = materialize(reduce(DataFrame.union, counted, compared))
         components = connected_components(forest.select("representative", "root"))
         partners = forest.groupBy("representative").agg(F.sum("partners").alias("partners"))
         linked = partners.join(components.toDF("representative", "component"), "representative")
@@ -174,7 +181,7 @@ def _members(candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
 def _region_links(settings: JaccardSettings, members: pa.Table) -> Links:
     """The links of a region, but for those that an earlier neighbourhood of both ends reports."""
     sides = members["side"].to_numpy()
-    both, left, right = (np.flatnonzero(sides == side) for side in (BOTH, LEFT, RIGHT))
+    both, left, right = (np.flatnonzero(sides == side) for side in SIDES)
     region = Region(both) if len(both) else Region(left, right)
     sets = Ragged.from_binary(members["shingles"], np.uint64)
     links = join_region(sets, region, settings.threshold, settings.pivots)
@@ -191,6 +198,16 @@ def _list_links(settings: JaccardSettings, members: pa.Table) -> Batches:
     yield pa.record_batch({"doc_id": lower, "other_id": higher, "similarity": links.similarity})
 
 
+def _summarise_all_linked(members: DataFrame) -> DataFrame:
+    """The forest and counts of regions in which every pair is a link, by aggregation alone."""
+    side, copies = F.col("side"), F.col("copies")
+    facing = F.array(*(F.sum(F.when(side == opposite, copies)) for opposite in OPPOSITE_SIDES))
+    totals = members.groupBy("region").agg(F.min("doc_id").alias("root"), facing.alias("facing"))
+    partners = F.get("facing", side) - F.when(side == BOTH, copies).otherwise(0)
+    ends = members.select("region", "side", "doc_id", "copies")
+    return Lookup.of(totals, "region").join(ends).select("doc_id", "root", partners)
+
+
 def _summarise_links(settings: JaccardSettings, members: pa.Table) -> Batches:
     members = members.sort_by("doc_id")
     links, doc_ids = _region_links(settings, members), members["doc_id"].to_numpy()

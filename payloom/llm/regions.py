@@ -8,6 +8,7 @@ along. Members on side ``BOTH`` are joined with each other, those on the ``LEFT`
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,20 @@ from pyspark.sql.types import StructType
 
 from payloom.arrays import Ragged, bounds_of
 from payloom.llm.texts import text_blocks
-from payloom.llm.voronoi import WORTHWHILE_SHARE, place
+from payloom.llm.voronoi import WORTHWHILE_SHARE, distances, place_with_cores
 from payloom.operators.lookup import Lookup
 from payloom.scratch import materialize
 from payloom.tasks import Batches, map_batches
 
-BOTH, LEFT, RIGHT = 0, 1, 2
+BOTH, LEFT, RIGHT = SIDES = 0, 1, 2
+OPPOSITE_SIDES = BOTH, RIGHT, LEFT
+
+
+class Regions(NamedTuple):
+    """Members of regions that fit a task, and of regions in which every pair is surely a link."""
+
+    to_compare: DataFrame
+    all_linked: list[DataFrame]
 
 
 @dataclass(frozen=True)
@@ -34,40 +43,50 @@ class RegionSplitter:
     max_documents: int
     max_shingles: int
 
-    def split(self, members: DataFrame) -> DataFrame:
-        """The members, copied as needed, in regions that fit a task.
+    def split(self, members: DataFrame, may_skip_comparison: Column) -> Regions:
+        """The members, copied as needed, in regions that need no further split.
 
-        A crowded region is cut into Voronoi cells and windows, which are split again in turn. If
-        its members are so close together that the windows hold nearly all of them, no pivot can
-        help: it is then cut into equal tiles instead.
+        A crowded region is cut into Voronoi cells and windows, which are split again in turn.
+        Members that ``may_skip_comparison`` can form a pivot's core, so a tight group of near
+        copies costs no more than its size. If the windows hold nearly everyone, no pivot can
+        help, and the region is cut into equal tiles instead.
         """
-        columns, finished = members.columns, []
+        columns, finished, all_linked = members.columns, [], []
         while (crowded := self._crowded(members)).rows:
-            marked = crowded.join(members)
-            finished.append(marked.where(F.col("tiles").isNull()).select(columns))
-            placed = materialize(self._placed(marked.where(F.col("tiles").isNotNull())))
-            pruned = Lookup.of(_pruned(placed), "region")
+            marked = crowded.join(members).withColumn("may_skip", may_skip_comparison)
+            finished.append(marked.where(F.isnull("pairs")).select(columns))
+            placed = materialize(self._placed(marked.where(F.col("pairs") > 0)))
+            parts = self._parts(placed)
+            pruned = Lookup.of(_pruned(parts.table), "region")
             judged = pruned.join(placed)
-            finished.append(_dealt(_tiled(judged.where(F.col("pruned").isNull()))).select(columns))
+            finished.append(_dealt(_tiled(judged.where(F.isnull("pruned")))).select(columns))
             if not pruned.rows:
                 break
-            members = materialize(_dealt(judged.where("pruned")).select(columns))
+            dealt = parts.join(_dealt(judged.where("pruned")).select(columns), "inner")
+            dealt = materialize(dealt.select(*columns, "is_core"))
+            all_linked.append(dealt.where("is_core").select(columns))
+            members = dealt.where("NOT is_core").select(columns)
         else:
             finished.append(members)
-        return reduce(DataFrame.union, finished)
+        return Regions(reduce(DataFrame.union, finished), all_linked)
 
     def _crowded(self, members: DataFrame) -> Lookup:
-        """The regions to split, with their pairs and the number of tiles to a side they need."""
-        documents, shingles = F.count("*"), F.sum(F.length("shingles")) / 8
-        load = F.greatest(documents / self.max_documents, shingles / self.max_shingles)
+        """The regions to split: their ``pairs``, ``tiles`` for each side and ``tiled_rows``."""
+        shingles = F.length("shingles") / 8
+        load = F.greatest(F.lit(1 / self.max_documents), shingles / self.max_shingles)
+        tiles = [F.ceil(F.sum(_on_side(side, F.least(2 * load, F.lit(1))))) for side in SIDES]
+        rows = [F.count_if(F.col("side") == side) * tiles[OPPOSITE_SIDES[side]] for side in SIDES]
         loads = members.groupBy("region").agg(
-            _pairs().alias("pairs"), F.ceil(2 * load).alias("tiles")
+            _pairs().alias("pairs"),
+            F.array(*tiles).alias("tiles"),
+            sum(rows).alias("tiled_rows"),
+            F.sum(load).alias("load"),
         )
-        return Lookup.of(loads.where((F.col("tiles") > 2) & (F.col("pairs") != 1)), "region")
+        crowded = loads.where((F.round("load", 6) > 1) & (F.col("pairs") != 1))
+        return Lookup.of(crowded.drop("load"), "region")
 
     def _placed(self, members: DataFrame) -> DataFrame:
-        """Add each member's ``home`` cell and the cells it is ``near``. Drop one-sided regions."""
-        members = members.where(F.col("pairs") > 0)
+        """Add each member's ``home`` cell and the cells that it is ``near``."""
         draws = [
             F.min_by("shingles", F.xxhash64("doc_id", "region", F.lit(draw))).alias(f"pivot{draw}")
             for draw in range(self.pivots)
@@ -79,13 +98,14 @@ class RegionSplitter:
         def locate(batches: Batches) -> Batches:
             for block in text_blocks(batches, "shingles", 2**23):
                 sets = Ragged.from_binary(block["shingles"], np.uint64)
-                regions = block["region"].to_numpy()
-                home, near = np.zeros(len(block), int), np.zeros((len(block), self.pivots), bool)
+                regions, to_pivots = block["region"].to_numpy(), np.empty((len(block), self.pivots))
                 for region in np.unique(regions):
                     rows = np.flatnonzero(regions == region)
                     cells = pa.array([block[name][rows[0]].as_py() for name in pivot_columns])
                     pivots = Ragged.from_binary(cells, np.uint64)
-                    home[rows], near[rows] = place(sets.take(rows), pivots, self.threshold)
+                    to_pivots[rows] = distances(sets.take(rows), pivots)
+                may_skip = block["may_skip"].to_numpy(zero_copy_only=False)
+                home, near = place_with_cores(to_pivots, self.threshold, may_skip)
                 windows = Ragged(np.nonzero(near)[1].copy(), bounds_of(near.sum(axis=1)))
                 located = block.select(columns).append_column("home", pa.array(home))
                 yield located.append_column("near", windows.to_lists())
@@ -93,31 +113,44 @@ class RegionSplitter:
         schema = StructType([*members.schema, *added]).toNullable()
         return map_batches(drawn.join(members, "inner"), locate, schema)
 
+    def _parts(self, placed: DataFrame) -> Lookup:
+        """The cells and windows that hold any pair, with their pairs as ``remaining``."""
+        is_core = (F.col("home") == F.col("cell")) & (F.col("cell") >= self.pivots)
+        parts = (
+            _dealt(placed.withColumn("whole", F.col("region")))
+            .groupBy("whole", "pairs", "tiled_rows", "region", is_core.alias("is_core"))
+            .agg(_pairs().alias("remaining"), F.count("*").alias("rows"))
+        )
+        return Lookup.of(parts.where(F.col("remaining") > 0), "region")
+
+
+def _on_side(side: int, value: Column) -> Column:
+    return F.when(F.col("side") == side, value).otherwise(0)
+
 
 def _pairs() -> Column:
-    both, left, right = (
-        F.count_if(F.col("side") == side).cast("double") for side in (BOTH, LEFT, RIGHT)
-    )
+    both, left, right = (F.sum(_on_side(side, F.lit(1.0))) for side in SIDES)
     return both * (both - 1) / 2 + left * right
 
 
-def _pruned(placed: DataFrame) -> DataFrame:
-    """The regions whose cells and windows hold clearly fewer pairs than they do themselves."""
-    parts = _dealt(placed.withColumn("whole", F.col("region")))
+def _pruned(parts: DataFrame) -> DataFrame:
+    """The regions whose parts leave clearly fewer pairs to compare, in no more rows than tiles."""
+    to_compare = F.sum(F.when(F.col("is_core"), 0).otherwise(F.col("remaining")))
     return (
-        parts.groupBy("whole", "pairs", "region")
-        .agg(_pairs().alias("remaining"))
-        .groupBy("whole", "pairs")
-        .agg(F.sum("remaining").alias("remaining"))
+        parts.groupBy("whole", "pairs", "tiled_rows")
+        .agg(to_compare.alias("remaining"), F.sum("rows").alias("rows"))
         .where(F.col("remaining") <= WORTHWHILE_SHARE * F.col("pairs"))
+        .where(F.col("rows") <= F.col("tiled_rows"))
         .select(F.col("whole").alias("region"), F.lit(True).alias("pruned"))
     )
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Place the members in cells by a hash, each of them near all cells."""
-    home = F.pmod(F.xxhash64("doc_id", "region"), F.col("tiles"))
-    return members.withColumns({"home": home, "near": F.sequence(F.lit(0), F.col("tiles") - 1)})
+    """Place each member in one of its side's cells by a hash, near all of the opposite side's."""
+    own = F.get("tiles", "side")
+    opposite = F.get("tiles", F.get(F.lit(list(OPPOSITE_SIDES)), "side"))
+    home = F.pmod(F.xxhash64("doc_id", "region"), own)
+    return members.withColumns({"home": home, "near": F.sequence(F.lit(0), opposite - 1)})
 
 
 def _dealt(placed: DataFrame) -> DataFrame:

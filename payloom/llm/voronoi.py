@@ -63,12 +63,30 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     return sizes
 
 
-def place(sets: Ragged, pivots: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's nearest pivot, and a mask of the cells it may have links into, its own too."""
+def distances(sets: Ragged, pivots: Ragged) -> np.ndarray:
+    """The Jaccard distance of each set to each pivot."""
     shared = overlaps(sets, pivots)
-    distances = 1 - shared / (sets.lengths[:, None] + pivots.lengths - shared)
-    reach = distances.min(axis=1, keepdims=True) + 2 * float(1 - threshold) + _ROUNDING
-    return distances.argmin(axis=1), distances <= reach
+    return 1 - shared / (sets.lengths[:, None] + pivots.lengths - shared)
+
+
+def place(to_pivots: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's nearest pivot, and a mask of the cells it may have links into, its own too."""
+    reach = to_pivots.min(axis=1, keepdims=True) + 2 * float(1 - threshold) + _ROUNDING
+    return to_pivots.argmin(axis=1), to_pivots <= reach
+
+
+def place_with_cores(
+    to_pivots: np.ndarray, threshold: Fraction, eligible: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """As ``place``, with one more cell for each pivot, numbered after the others: its *core*.
+
+    An eligible set joins the core of the first pivot within ``r / 2``. Any two sets of a core are
+    then within ``r`` of each other, and only sets within ``3r / 2`` of the pivot can reach it.
+    """
+    (home, near), radius = place(to_pivots, threshold), float(1 - threshold)
+    inside = (to_pivots <= radius / 2 - _ROUNDING) & eligible[:, None]
+    home = np.where(inside.any(axis=1), near.shape[1] + inside.argmax(axis=1), home)
+    return home, np.hstack([near, to_pivots <= 1.5 * radius + _ROUNDING])
 
 
 def join_region(sets: Ragged, region: Region, threshold: Fraction, pivots: int) -> Links:
@@ -86,7 +104,7 @@ def _split(sets: Ragged, region: Region, threshold: Fraction, pivots: int) -> It
     rows = left if right is None else np.concatenate(region)
     chosen = sets.take(rows[np.argsort(mix(rows + len(rows)))[:pivots]])
     cells = range(len(chosen))
-    home, near = place(sets.take(rows), chosen, threshold)
+    home, near = place(distances(sets.take(rows), chosen), threshold)
 
     def window(side: slice, cell: int, towards: int) -> np.ndarray:
         return rows[side][(home[side] == cell) & near[side, towards]]

@@ -6,12 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payloom.arrays import Ragged, bounds_of
 from payloom.llm import voronoi
 from payloom.llm.components import connected_components
 from payloom.llm.jaccard_join import JaccardJoin, JaccardSettings
-from payloom.llm.regions import BOTH, RIGHT, RegionSplitter
+from payloom.llm.regions import BOTH, RegionSplitter
 from payloom.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, made_awkward
@@ -68,7 +69,16 @@ def test_crowded_regions_lose_no_link_and_repeat_none(spark, texts, no_broadcast
     representatives = {row.representative for row in join.membership.collect()}
     expected = brute_force.links({doc_id: texts[doc_id] for doc_id in representatives}, 80, 3)
     assert sorted(join.links().collect()) == sorted((*pair, s) for pair, s in expected.items())
-    assert join.members.where(f"side = {RIGHT}").count() > 0
+
+
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    writer = Writer(2)
+    template = writer.text(100)
+    texts = [f"{template} serial {number % 300}" for number in range(330)]
+    texts = dict(enumerate([*texts, *(writer.edited(template, edits) for edits in (2, 3, 4))]))
+    join = JaccardJoin.of(documents(spark, texts), JaccardSettings(region_documents=20))
+    assert by_id(join.groups()) == brute_force.groups(texts)
+    assert join.settings.splitter.split(join.members, F.lit(True)).to_compare.count() < 1500
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -95,7 +105,8 @@ def test_pivots_prune_across_tasks_and_keep_each_pair_in_one_region(spark):
     rows = [(0, BOTH, i, np.array(sorted(s), np.uint64).tobytes()) for i, s in enumerate(sets)]
     members = small_table(spark, rows, "region bigint, side int, doc_id bigint, shingles binary")
     regions = {}
-    for row in RegionSplitter(THREE_QUARTERS, 8, 24, 10**6).split(members).collect():
+    split = RegionSplitter(THREE_QUARTERS, 8, 24, 10**6).split(members, F.lit(False))
+    for row in split.to_compare.collect():
         regions.setdefault(row.region, []).append(row)
     met = [
         tuple(sorted((one.doc_id, other.doc_id)))
