@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from payloom.arrays import Ragged, mix, runs, slots_of
+from payloom.arrays import Ragged, bounds_of, mix, runs, slots_of
 from payloom.llm.exchange import PARCELS, pack, records_of, unpack
 from payloom.llm.texts import eight_byte_loads, text_blocks
 from payloom.tasks import Batches, map_batches, map_groups
@@ -32,7 +32,7 @@ SEGMENT = np.dtype(
     [
         ("doc_id", "<i8"),
         ("start", "<i4"),
-        ("windows", "<i2"),
+        ("windows", "<i4"),
         ("lead", "<i2"),
         ("anchor", "<i8"),
         ("digest", "<i8"),
@@ -66,8 +66,16 @@ class Segmenter:
         return map_groups(combined, "bucket", self._settled, PARCELS)
 
     def by_document(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Address settled segments to their documents, without the hashes nobody needs again."""
+        """Address settled segments to their documents, without the hashes nobody needs again.
+
+        Repeated segments in a row become one, so that even a text of one letter stays small.
+        """
         segments = segments.take(np.lexsort((segments["start"], segments["doc_id"])))
+        apart = np.where(segments["kind"] == REPEATED, -1, np.arange(len(segments)))
+        covered = bounds_of(segments["windows"])
+        firsts, counts = runs(segments["doc_id"], apart, segments["start"] - covered[:-1])
+        segments = segments.take(firsts)
+        segments["windows"] = covered[firsts + counts] - covered[firsts]
         segments["digest"] = 0
         segments["anchor"][segments["kind"] != CONTESTED] = 0
         return slots_of(mix(segments["doc_id"]), self.result_buckets), segments

@@ -60,6 +60,7 @@ def test_repeats_of_400_bytes_go_from_awkward_rows(spark):
         passage[1000:1600],
         "x" * 400,
         "y" * 401,
+        "<" + "z" * 300_000 + ">",
         "é" * 300 + "è",
         "ä" + "🐕" * 100,
         "¤" + "🐕" * 100,
