@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from payloom.arrays import mix, runs
+from payloom.arrays import find, mix, runs
 
 NULL = np.iinfo(np.int64).min
 
@@ -149,18 +149,23 @@ class Histogram(NamedTuple):
         """The next level's histogram, given that of one child of each split.
 
         The other child, which ``heirs`` names for each node (-1 for a leaf), gets what is left.
+        Cells that were dropped from a parent stay dropped.
         """
         nodes = self.keys // width
         split = np.flatnonzero(heirs.take(nodes) >= 0)
-        keys = (self.keys + (heirs.take(nodes) - nodes) * width).take(split)
-        amounts, others = self.amounts.take(split, axis=1), siblings.keys // width
-        places = np.searchsorted(keys, siblings.keys + ((others ^ 1) - others) * width)
+        keys, amounts = self.take(split)
+        keys += (heirs - np.arange(len(heirs))).take(nodes[split]) * width
+        others = siblings.keys // width
+        known, places = find(keys, siblings.keys + ((others ^ 1) - others) * width)
+        siblings = siblings.take(known)
         for inherited, taken in zip(amounts, siblings.amounts):
             inherited[places] -= taken
-        keys, amounts = np.append(keys, siblings.keys), np.hstack([amounts, siblings.amounts])
-        order = np.argsort(keys, kind="stable")
-        order = order[amounts[0].take(order) > 0]
-        return type(self)(keys.take(order), amounts.take(order, axis=1))
+        both = type(self)(np.append(keys, siblings.keys), np.hstack([amounts, siblings.amounts]))
+        return both.take(np.argsort(both.keys, kind="stable"))
+
+    def take(self, entries: np.ndarray) -> Self:
+        """The given entries."""
+        return type(self)(self.keys.take(entries), self.amounts.take(entries, axis=1))
 
 
 @dataclass(frozen=True)
@@ -181,8 +186,8 @@ class Grower:
         rows, at = np.arange(len(residuals)), np.zeros(len(residuals), np.intp)
         levels, stored = [self._leaves(np.ones(1, np.int32), totals, 0)], 1
         while True:
-            level = levels[-1]
-            split, totals = self._split(level, totals, histogram, offered)
+            level, histogram = levels[-1], self._usable(histogram, totals, offered)
+            split, totals = self._split(level, totals, histogram)
             level["left"][split] = stored + 2 * np.arange(len(split))
             numbers = (2 * level["number"][split, None] + np.arange(2)).reshape(-1)
             levels.append(self._leaves(numbers, totals, stored))
@@ -211,18 +216,27 @@ class Grower:
         level["value"] = self.settings.learning_rate * self.settings.mean_pull(count, total)[0]
         return level
 
+    def _usable(self, histogram: Histogram, totals: np.ndarray, offered: np.ndarray) -> Histogram:
+        """Without the cells on which neither their node nor any node below it can be split."""
+        nodes = histogram.keys // len(offered)
+        cells, least = histogram.keys - nodes * len(offered), max(self.settings.min_child_weight, 1)
+        inside, everyone = histogram.amounts[0], totals[0].take(nodes)
+        needed = np.where(self.cells.is_number, 1, least).take(cells)
+        divides = (np.minimum(inside, everyone - inside) >= needed) & (everyone >= 2 * least)
+        return histogram.take(np.flatnonzero(divides & offered.take(cells)))
+
     def _score(self, amounts: np.ndarray) -> np.ndarray:
         return np.multiply(*self.settings.mean_pull(amounts[0], amounts[1] * self.unit))
 
     def _split(
-        self, level: np.ndarray, totals: np.ndarray, histogram: Histogram, offered: np.ndarray
+        self, level: np.ndarray, totals: np.ndarray, histogram: Histogram
     ) -> tuple[np.ndarray, np.ndarray]:
         """Give each node its best split; return the split nodes and their children's totals."""
         nodes, cells, right, nulls_right = self._candidates(histogram, totals)
         left = totals.take(nodes, axis=1) - right
         gains = self._score(left) + self._score(right) - self._score(totals).take(nodes)
         balanced = np.minimum(left[0], right[0]) >= max(self.settings.min_child_weight, 1)
-        gains *= balanced & offered.take(cells) & (gains >= self.settings.gamma)
+        gains *= balanced & (gains >= self.settings.gamma)
         highest = np.zeros(len(level))
         np.maximum.at(highest, nodes, gains)
         winners = np.flatnonzero((gains > 0) & (gains == highest.take(nodes)))
