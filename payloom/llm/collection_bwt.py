@@ -1,10 +1,10 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built by columns.
 
-This is the construction of Bauer, Cox and Rosone. The strings are aligned at their ends, and step
-``t`` inserts the suffix of length ``t`` of every string. A file lists, for all suffixes so far in
-sorted order, the symbol before the suffix and the length of the prefix it has in common with the
-suffix above. Each step reads that file once from front to back and writes the next one, and while
-writing gathers where the following column has to go.
+This is the construction of Bauer, Cox and Rosone. The strings are written one below the other, and
+each step inserts the suffixes that start in one column, from the last column to the first. A file
+lists, for all suffixes so far in sorted order, the symbol before the suffix and the length of the
+prefix it has in common with the suffix above. Each step reads that file once from front to back
+and writes the next one, and while writing gathers where the following column has to go.
 """
 
 import uuid
@@ -78,28 +78,29 @@ class CollectionBwt:
 
 
 def _insert_columns(strings: Ragged, files: FileSystem, folder: str, block_entries: int) -> str:
-    """Run all steps and name the last file. An entry is ``common << 16 | symbol``."""
-    count, alphabet = len(strings), int(strings.values.max(initial=END)) + 1
+    """Run all steps and name the last file. An entry is ``common << 16 | symbol``.
+
+    A string joins in when its end is reached, so the file stays short for as long as it can.
+    """
+    alphabet, longest = int(strings.values.max(initial=END)) + 1, strings.lengths.max(initial=-1)
     marked = np.insert(strings.values, strings.bounds[:-1], END).astype(np.uint32)
-    last_symbols = strings.bounds[1:] + np.arange(count)
-    edits = _Edits(np.arange(count), np.zeros(count, np.uint32), np.arange(count))
-    step = size = 0
-    files.open_output_stream(f"{folder}/0").close()
-    while len(edits.positions):
-        size += np.count_nonzero(edits.strings >= 0)
-        column, scan = marked[np.maximum(last_symbols - step, 0)], _Scan(alphabet)
+    marks, scan = strings.bounds[:-1] + np.arange(len(strings)), _Scan(alphabet)
+    files.open_output_stream(f"{folder}/{longest + 1}").close()
+    for step in range(longest, -1, -1):
+        edits, scan = scan.next_edits(strings.lengths, step), _Scan(alphabet)
+        column = marked[marks + np.minimum(strings.lengths, step)]
+        size = np.maximum(strings.lengths - step + 1, 0).sum()
         with (
-            files.open_input_stream(f"{folder}/{step}") as source,
-            files.open_output_stream(f"{folder}/{step + 1}") as sink,
+            files.open_input_stream(f"{folder}/{step + 1}") as source,
+            files.open_output_stream(f"{folder}/{step}") as sink,
         ):
             for start in range(0, size, block_entries):
                 end = min(start + block_entries, size)
                 block, owners = _merged_block(source, start, end, edits, column)
                 sink.write(block)
                 scan.feed(block, owners)
-        files.delete_file(f"{folder}/{step}")
-        edits, step = scan.next_edits(count), step + 1
-    return f"{folder}/{step}"
+        files.delete_file(f"{folder}/{step + 1}")
+    return f"{folder}/0"
 
 
 def _merged_block(
@@ -134,7 +135,7 @@ class _Scan:
     def __init__(self, alphabet: int) -> None:
         self.seen = np.zeros(alphabet, np.int64)
         self.entries, self.owners = np.empty(0, np.uint32), np.empty(0, np.int32)
-        self.found: list[tuple[np.ndarray, ...]] = []
+        self.found = [tuple(np.empty(0, kind) for kind in (np.uint16, int, np.uint32, np.int32))]
 
     def feed(self, block: np.ndarray, owners: np.ndarray) -> None:
         """Take in the next block."""
@@ -161,12 +162,18 @@ class _Scan:
         skipped = np.minimum.reduceat(common, np.append(0, lasts[:-1] + 1))
         self.entries, self.owners = skipped.astype(np.uint32) << 16 | symbols[lasts], owners[lasts]
 
-    def next_edits(self, strings: int) -> _Edits:
-        """The edits for the next column, once the whole file has passed."""
+    def next_edits(self, lengths: np.ndarray, column: int) -> _Edits:
+        """The edits for the next column, and the end marks of the strings that end there."""
         symbol, rank, shared, owners = map(np.concatenate, zip(*self.found))
-        positions = bounds_of(np.append(strings, self.seen[END + 1 :]))[symbol] + rank
+        joined = np.flatnonzero(lengths >= column)
+        marks = np.flatnonzero(lengths[joined] == column)
+        positions = bounds_of(np.append(len(joined), self.seen[END + 1 :]))[symbol] + rank
         order = np.argsort(positions)
-        return _Edits(positions[order], shared[order], owners[order])
+        return _Edits(
+            np.append(marks, positions[order]),
+            np.append(np.zeros(len(marks), np.uint32), shared[order]),
+            np.append(joined[marks], owners[order]),
+        )
 
 
 def _least(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

@@ -31,6 +31,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 _FIRST_ANCHOR_SYMBOL = 257
 _WIDEST_SPREAD = 256
 _SEGMENTS_PER_BUCKET = 2**18
+_SHARDS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def remove_repeats(
     spark, length = docs.sparkSession, settings.min_bytes
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary").alias("content"))
     total_bytes = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    spread = min(max(length // 3, 1), _WIDEST_SPREAD)
+    spread = min(max(length // 5, 1), _WIDEST_SPREAD)
     buckets = bucket_count(spark, 2 * total_bytes // (spread + 1), _SEGMENTS_PER_BUCKET)
     segmenter = Segmenter(length, spread, settings.crowd, buckets, buckets)
 
@@ -157,7 +158,8 @@ def _repeats_in_shards(
     dealt = contested.select(
         shard.alias("shard"), "doc_id", "start", "lead", "anchor", flanks.alias("flanks")
     )
-    return map_groups(dealt, "shard", index, PARCELS)
+    tasks = bucket_count(dealt.sparkSession, shards, _SHARDS_PER_TASK)
+    return map_groups(dealt, "shard", index, PARCELS, tasks)
 
 
 def _merge(length: int, parcels: pa.Table) -> Batches:
