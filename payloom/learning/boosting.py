@@ -27,7 +27,7 @@ from payloom.schemas import INPUTS, LABEL
 from payloom.scratch import materialize_measured
 from payloom.sources.files import read_document, write_document
 from payloom.sources.tables import write_table
-from payloom.tasks import ship_library
+from payloom.tasks import prepare_workers
 from payloom.team import Team, run_team, team_size
 
 _TREES_PER_CHECKPOINT = 50
@@ -75,7 +75,7 @@ class Forest:
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the prediction, which is finite also for null and unseen inputs."""
-        ship_library(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self)
 
         def predicted(*columns: pa.Array) -> pa.Array:

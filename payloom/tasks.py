@@ -15,11 +15,24 @@ from payloom.sources.files import qualified, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+_LARGE_GROUP_BYTES = 2**20
+
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has a limit of its own.
+
+    Both the JVM and Python hold a batch outside the heap, where executors have little room.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, once for each application.
 
     A package that was imported from an archive came by ``--py-files`` and is there already.
@@ -38,12 +51,23 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def on_partition(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(on_partition, schema)
 
 
 def map_groups(
@@ -59,8 +83,11 @@ def map_groups(
     """
 
     def on_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(pa.Table.from_batches(batches).combine_chunks())
+        group = pa.Table.from_batches(batches).combine_chunks()
+        yield from function(group)
+        if group.nbytes > _LARGE_GROUP_BYTES:
+            release_memory()
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     dealt = rows.repartition(tasks, key) if tasks else rows
     return dealt.groupBy(key).applyInArrow(on_group, schema)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from payloom.scratch import new_workspace
 from payloom.sources.files import qualified
-from payloom.tasks import Batches, ship_library
+from payloom.tasks import Batches, prepare_workers
 
 TEAM_SIZE_SETTING = "spark.payloom.teamSize"
 
@@ -119,7 +119,7 @@ def run_team(
         if team.member == 0:
             yield pa.record_batch({"result": [pickle.dumps(result)]})
 
-    ship_library(spark)
+    prepare_workers(spark)
     results = rows.repartition(size, key).mapInArrow(take_part, "result binary", barrier=True)
     # Spark runs a failed barrier stage again only if a shuffle follows it.
     (reported,) = results.repartition(1).collect()
