@@ -16,7 +16,7 @@ from payloom.llm.node_trees import NodeTrees
 from payloom.llm.page_examples import self_labelled
 from payloom.llm.texts import text_blocks
 from payloom.scratch import materialize
-from payloom.tasks import Batches, map_batches, ship_library
+from payloom.tasks import Batches, map_batches, prepare_workers
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class MainTextExtractor:
         chosen blocks are joined by a space in page order. A page that is null, empty or without
         an article gives an empty text. Broken markup is read much as a browser would.
         """
-        ship_library(spark)
+        prepare_workers(spark)
 
         def main_text(pages: pa.Array) -> pa.Array:
             blocks = text_blocks([pa.record_batch({"html": pages})], "html", 2**20)

@@ -82,17 +82,18 @@ def _encoded(texts: DataFrame, tokenizer: TokenizerFile, settings: PackingSettin
     """Each text's key and ids, which are stored as narrow as the vocabulary allows."""
 
     def encode(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            ids = tokenizer.encode(block["text"])
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"],
-                    "key": curve_keys(ids, settings.dimensions),
-                    "doc_tokens": ids.lengths + 1,
-                    "id_bytes": np.full(len(ids), ids.values.itemsize),
-                    "ids": ids.to_binary(),
-                }
-            )
+        with tokenizer.opened() as ids_of:
+            for block in text_blocks(batches):
+                ids = ids_of(block["text"])
+                yield pa.record_batch(
+                    {
+                        "doc_id": block["doc_id"],
+                        "key": curve_keys(ids, settings.dimensions),
+                        "doc_tokens": ids.lengths + 1,
+                        "id_bytes": np.full(len(ids), ids.values.itemsize),
+                        "ids": ids.to_binary(),
+                    }
+                )
 
     schema = "doc_id bigint, key bigint, doc_tokens bigint, id_bytes bigint, ids binary"
     return map_batches(texts, encode, schema)

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.arrays import Ragged, slots_of
@@ -16,7 +16,7 @@ from payloom.llm.factorization import FactorizationMachine, SparseRows
 from payloom.llm.statistics import text_counts
 from payloom.llm.texts import Texts, text_blocks
 from payloom.scratch import materialize_measured
-from payloom.tasks import Batches, map_batches, map_groups, ship_library
+from payloom.tasks import Batches, map_batches, map_groups, prepare_workers, release_memory
 
 # The first features are a constant and the structure statistics; hashed ones follow.
 _FIXED_FEATURES = 12
@@ -125,19 +125,18 @@ class QualityClassifier:
         It depends on the text and the metadata alone, so repeated rows score alike. A null text
         scores as an empty one, and null is a metadata value like any other.
         """
-        scorer = self._scorer(docs.sparkSession)
-        return scorer(F.col("text").cast("string"), self.settings.metadata_hashes(docs))
-
-    def _scorer(self, spark: SparkSession):
-        ship_library(spark)
-        shared = spark.sparkContext.broadcast(self)
+        prepare_workers(docs.sparkSession)
+        shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def quality(texts: pa.Array, metadata: pa.Array) -> pa.Array:
             model, batch = shared.value, pa.record_batch({"text": texts, "metadata": metadata})
             rows = map(model.settings.describe, text_blocks([batch]))
-            return pa.array(np.concatenate([[], *map(model.machine.probabilities, rows)]))
+            scores = np.concatenate([[], *map(model.machine.probabilities, rows)])
+            release_memory()
+            return pa.array(scores)
 
-        return F.arrow_udf(quality, "double")
+        scorer = F.arrow_udf(quality, "double")
+        return scorer(F.col("text").cast("string"), self.settings.metadata_hashes(docs))
 
 
 def _structure(texts: Texts, words: Ragged, distinct_words: np.ndarray) -> np.ndarray:

@@ -1,9 +1,12 @@
 """Token ids of texts by a public tokenizer, with each distinct word encoded only once."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 from uuid import UUID, uuid4
 
 import numpy as np
@@ -12,10 +15,12 @@ from tokenizers import Tokenizer
 
 from payloom.arrays import Ragged, bounds_of, ranges, slots_of
 from payloom.llm.texts import Pieces, Texts
+from payloom.tasks import release_memory
 
 _CACHED_WORDS = 2**22
 _CACHED_IDS = 2**24
 _WORDS_PER_CALL = 2**12
+_IDLE_SECONDS = 2
 
 
 @dataclass(frozen=True)
@@ -31,10 +36,19 @@ class TokenizerFile:
     wordwise: bool = False
     run: UUID = field(default_factory=uuid4, repr=False)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, without added special tokens. A null text has none."""
+    @contextmanager
+    def opened(self) -> Iterator[Callable[[pa.Array], Ragged]]:
+        """A function for the ids of each text, without added special tokens; none for null.
+
+        A Python worker keeps its cache for the run's next task, and frees it if none follows.
+        """
         encoder = _encoder(self)
-        return encoder.by_words(texts) if self.wordwise else encoder.whole(texts.fill_null(""))
+        encoder.expiry.cancel()
+        try:
+            yield encoder.by_words if self.wordwise else encoder.whole
+        finally:
+            encoder.expiry = _expiry()
+            encoder.expiry.start()
 
 
 class _Encoder:
@@ -49,12 +63,13 @@ class _Encoder:
         self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         self.slots = np.zeros(_CACHED_WORDS, [("hash", "<u8"), ("start", "<i4"), ("count", "<i4")])
         self.pool, self.used = np.empty(_CACHED_IDS, self.id_type), 0
+        self.expiry = _expiry()
 
     def whole(self, texts: pa.Array) -> Ragged:
         """Encode each text as it is."""
         lists = []
         for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts.slice(start, _WORDS_PER_CALL).to_pylist()
+            some = texts.slice(start, _WORDS_PER_CALL).fill_null("").to_pylist()
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists += [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -88,10 +103,19 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(source: TokenizerFile) -> _Encoder:
-    """The encoder that a Python worker keeps from one task of a run to the next."""
     return _Encoder(source.path)
 
 
+def _expiry() -> Timer:
+    def forget() -> None:
+        _encoder.cache_clear()
+        release_memory()
+
+    timer = Timer(_IDLE_SECONDS, forget)
+    timer.daemon = True
+    return timer
+
+
 def _words(texts: Texts) -> Pieces:
     """The words, cut once more between an ASCII letter and a full stop or comma."""
     data, words = texts.data, texts.words

@@ -42,7 +42,8 @@ def test_cached_words_give_the_ids_of_whole_texts_even_when_the_cache_overflows(
     pieces = [*"aZΣİé1.,'!  \n\t\x1c\xa0́🐕", "'s", "word", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)]
     blocks = (pa.array(texts[start : start + 17]) for start in range(0, len(texts), 17))
-    assert [ids.tolist() for block in blocks for ids in source.encode(block)] == plain_ids(texts)
+    with source.opened() as ids_of:
+        assert [ids.tolist() for block in blocks for ids in ids_of(block)] == plain_ids(texts)
 
 
 def test_pieces_rebuild_every_document_and_fill_every_sequence(spark, many_partitions):
