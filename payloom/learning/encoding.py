@@ -74,22 +74,28 @@ class Encoder:
     def with_scaled(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with every slot standardised, in slot order. A null number stays null.
 
-        A constant input is only centred. The statistics travel as one row, as long as two of the
-        arrays that are asked for.
+        A constant input is only centred. What 0 and 1 become in each slot travels as one row, about
+        as long as the arrays that are asked for, and a row's indicators are cut from that.
         """
-        spread = F.ifnull(F.nullifzero("std"), F.lit(1.0)).alias("spread")
-        statistics = F.sort_array(F.collect_list(F.struct("slot", "mean", spread)))
-        scaler = computed_once(self.slots.agg(statistics).scalar())
-        numbers = F.array(*map(_number, self.numeric)).cast("array<double>")
-        hot = F.array(*(F.ifnull(f"{column}_slot", F.lit(-1)) for column in self.text))
-
-        def standardised(known: Column, slot: Column) -> Column:
-            indicator = F.array_contains(hot.cast("array<int>"), slot).cast("double")
-            value = F.when(slot < len(self.numeric), F.get(numbers, slot)).otherwise(indicator)
-            return (value - known["mean"]) / known["spread"]
-
+        spread = F.ifnull(F.nullifzero("std"), F.lit(1.0))
+        off, on = ((value - F.col("mean")) / spread for value in (0, 1))
+        known = F.struct("slot", "mean", spread.alias("spread"), off.alias("off"), on.alias("on"))
+        ordered = self.slots.agg(F.sort_array(F.collect_list(known)).alias("all"))
+        fields = (F.col("all")[field].alias(field) for field in ("mean", "spread", "off", "on"))
+        scaler = computed_once(ordered.select(F.struct(*fields)).scalar())
+
+        numbers = [
+            (_number(column) - F.get("_scaler.mean", slot)) / F.get("_scaler.spread", slot)
+            for slot, column in enumerate(self.numeric)
+        ]
+        parts, done = [F.array(*numbers)], F.lit(len(self.numeric))
+        for hot in (F.col(f"{column}_slot") for column in self.text):
+            skipped = F.slice("_scaler.off", done + 1, hot - done)
+            parts.append(F.ifnull(F.array_append(skipped, F.get("_scaler.on", hot)), F.array()))
+            done = F.ifnull(hot + 1, done)
+        scaled = F.concat(*parts, F.slice("_scaler.off", done + 1, F.size("_scaler.off")))
         prepared = self.with_hot_slots(rows).withColumn("_scaler", scaler)
-        return prepared.select(*rows.columns, F.transform("_scaler", standardised).alias(name))
+        return prepared.select(*rows.columns, scaled.alias(name))
 
     def save(self, path: str) -> None:
         """Store the categories and the statistics as a table."""
