@@ -68,6 +68,10 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits, which names no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+# A block with less text outside links is a label, such as a name or a date, rather than prose.
+_PROSE_CHARACTERS = 40
+_LONGEST_MOTTO = 160
+_CONTROLS, _STYLE = 5, 7
 
 
 @dataclass(frozen=True)
@@ -80,6 +84,10 @@ class Nodes:
     link_chars: np.ndarray
     tags: np.ndarray
     controls: np.ndarray
+    signed: np.ndarray
+    """Whether a run of text opens with a short inline element, such as its author's name."""
+    styles: np.ndarray
+    """The page's first node that is reached through the same tags and classes."""
     texts: list[str]
 
     @classmethod
@@ -90,7 +98,7 @@ class Nodes:
             reader = _Reader(rows, texts)
             reader.feed(_ENDLESS_REFERENCE.sub("�", html or ""))
             reader.close()
-        return cls(*np.array(rows, np.int64).reshape(-1, 6).T.copy(), texts)
+        return cls(*np.array(rows, np.int64).reshape(-1, 8).T.copy(), texts)
 
     @cached_property
     def pages(self) -> np.ndarray:
@@ -183,9 +191,62 @@ class Nodes:
             self.path_maxima(prose / (chars[roots] + 1)),
             chars_before / (chars[roots] + 1),
             titles_before,
+            *(self.path_maxima(self.marked(hint) & cluttered) for hint in ("comment", "side")),
+            self.path_maxima(cluttered & ~self.marked("side")),
+            *self._likeness(own_chars, chars, link_share, clutter_depth == 0, titles_before),
         ]
         return np.array(columns, np.float32).T
 
+    def _likeness(
+        self,
+        own_chars: np.ndarray,
+        chars: np.ndarray,
+        link_share: np.ndarray,
+        uncluttered: np.ndarray,
+        titles_before: np.ndarray,
+    ) -> list[np.ndarray]:
+        """Features that need no telling names: what a node resembles, and where it branches off.
+
+        A page's *lead* is its first prose after the last title that any follows, passing over a
+        lone motto. An article's blocks tend to be styled like it and to stand near it. A node's
+        *branch* is its highest ancestor without the lead; a branch of comments or teasers is full
+        of labels and links.
+        """
+        places, text = np.arange(len(self.parents)), self.marked("text")
+        roots = np.flatnonzero(self.depths == 0)[self.pages]
+        prose = own_chars - self.link_chars >= _PROSE_CHARACTERS
+        styled_chars = np.bincount(self.styles, chars)[self.styles]
+        claims = (prose & uncluttered) * (1 + 2 * titles_before + (styled_chars > _LONGEST_MOTTO))
+        lead = np.lexsort((-claims, self.pages))[roots]
+        holds_lead, titles, signed, labels, blocks, like_lead = map(
+            self.subtree_sums,
+            (places == lead, self.marked("title"), self.signed * prose, text & ~prose, text)
+            + (own_chars * (self.styles == self.styles[lead]),),
+        )
+        fork, title_fork = (self.path_maxima(self.depths * (n > 0)) for n in (holds_lead, titles))
+        branch = self.path_maxima(np.where(holds_lead[self.parents] > 0, places, roots))
+        opens_with_heading = np.append(self.marked("heading")[1:], False) & ~text
+        texture = [
+            signed / np.maximum(blocks - labels, 1),
+            labels / np.maximum(blocks, 1),
+            like_lead / (chars + 1),
+            opens_with_heading,
+            blocks,
+        ]
+        return [
+            *texture,
+            *(values[branch] for values in (*texture, link_share, self.marked("box"))),
+            np.bincount(self.styles)[self.styles],
+            styled_chars / (chars[roots] + 1),
+            np.bincount(self.styles, holds_lead)[self.styles],
+            holds_lead,
+            like_lead[roots] / (chars[roots] + 1),
+            self.depths - fork,
+            self.depths[lead] - fork,
+            fork - title_fork[lead],
+            np.sign(places - lead),
+        ]
+
 
 class _Reader(HTMLParser):
     """Appends the nodes of one page to ``rows``, as the fields of ``Nodes``, and to ``texts``."""
@@ -196,7 +257,8 @@ class _Reader(HTMLParser):
         self.open_blocks, self.open_tags = [("", len(rows))], Counter()
         self.run, self.link_chars, self.inline_tags, self.in_link = [], 0, 0, False
         self.unseen_tag, self.unseen_open = None, Counter()
-        rows.append([len(rows), 0, 0, 0, 0, 0])
+        self.opening_tag, self.signed, self.styles = None, False, {}
+        rows.append([len(rows), 0, 0, 0, 0, 0, 0, len(rows)])
         texts.append("")
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -207,7 +269,7 @@ class _Reader(HTMLParser):
             return
         hints, hidden = _read_attributes(attributes)
         if tag in ("input", "button", "select", "textarea"):
-            self.rows[self.open_blocks[-1][1]][-1] += 1
+            self.rows[self.open_blocks[-1][1]][_CONTROLS] += 1
         is_named_clutter = tag in ("span", "ins") and hints & ~_HINT_BITS["content"]
         if is_named_clutter:
             self._end_run()
@@ -220,15 +282,20 @@ class _Reader(HTMLParser):
             self.unseen_tag, self.unseen_open = tag, Counter([tag])
         elif tag in _ROLE_BITS or is_named_clutter:
             role = _ROLE_BITS.get(tag, _ROLE_BITS["div"])
-            self.open_blocks.append((tag, self._add(role | hints, 0, 1, "")))
+            look = tag, dict(attributes).get("class")
+            self.open_blocks.append((tag, self._add(role | hints, 0, 1, "", look)))
             self.open_tags[tag] += 1
         else:
             self.inline_tags += 1
             self.in_link |= tag == "a"
             if tag == "br":
                 self.run.append(" ")
+            elif self.inline_tags == 1 and tag not in VOID_TAGS:
+                self.opening_tag = None if "".join(self.run).strip() else tag
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == self.opening_tag:
+            self.signed, self.opening_tag = sum(map(len, self.run)) < _PROSE_CHARACTERS, None
         if self.unseen_tag and self.unseen_open[tag]:
             self.unseen_open[tag] -= 1
             if not self.unseen_open[self.unseen_tag]:
@@ -263,10 +330,12 @@ class _Reader(HTMLParser):
         if text := " ".join("".join(self.run).split()):
             self._add(1 << MARKS.index("text"), self.link_chars, self.inline_tags, text)
         self.run, self.link_chars, self.inline_tags = [], 0, 0
+        self.opening_tag, self.signed = None, False
 
-    def _add(self, marks: int, link_chars: int, tags: int, text: str) -> int:
+    def _add(self, marks: int, link_chars: int, tags: int, text: str, look: tuple = ()) -> int:
         parent, depth = self.open_blocks[-1][1], len(self.open_blocks)
-        self.rows.append([parent, depth, marks, link_chars, tags, 0])
+        style = self.styles.setdefault((self.rows[parent][_STYLE], look), len(self.rows))
+        self.rows.append([parent, depth, marks, link_chars, tags, 0, self.signed, style])
         self.texts.append(text)
         return len(self.rows) - 1
 

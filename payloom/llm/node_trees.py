@@ -28,16 +28,19 @@ class NodeTrees:
         cuts = np.full((width, _BINS), np.inf, np.float32)
         if count:
             cuts[:, :-1] = np.quantile(rows, np.linspace(0, 1, _BINS)[:-1], 0, method="lower").T
-        bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, rows.T)])
+        bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, rows.T)], np.uint8)
         shape = (trees, 2**depth)
         model = cls(np.zeros(shape, np.intp), np.zeros(shape, np.float32), np.zeros(shape))
         logits, everyone = np.zeros(count), np.arange(count)
         for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
             chances = logistic(logits)
-            gradients = labels - chances, chances * (1 - chances)
+            gradients = np.array([labels - chances, chances * (1 - chances)])
             nodes = np.zeros(count, np.intp)
+            sums = _histograms(bins, nodes, 1, gradients)
             for level in 2 ** np.arange(depth):
-                chosen, last_bins = _best_splits(bins, nodes, level, gradients)
+                if level > 1:
+                    sums = _child_histograms(sums, bins, nodes, gradients)
+                chosen, last_bins = _best_splits(sums)
                 features[level : 2 * level] = chosen
                 thresholds[level : 2 * level] = cuts[chosen, last_bins]
                 nodes = 2 * nodes + (bins[chosen[nodes], everyone] > last_bins[nodes])
@@ -59,15 +62,34 @@ class NodeTrees:
         return logits
 
 
-def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, level: int, gradients: tuple[np.ndarray, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each of a level's nodes, the feature and last left bin with the highest gain."""
+def _histograms(
+    bins: np.ndarray, nodes: np.ndarray, level: int, gradients: np.ndarray
+) -> np.ndarray:
+    """The sums of both gradients by node, feature and bin."""
     offsets, sums = nodes * _BINS, []
     for column in bins:
         cells = offsets + column
         sums.append([np.bincount(cells, values, level * _BINS) for values in gradients])
-    left = np.reshape(sums, (len(bins), 2, level, _BINS)).transpose(1, 2, 0, 3).cumsum(axis=-1)
+    return np.array(sums, float).reshape(len(bins), 2, level, _BINS).transpose(1, 2, 0, 3)
+
+
+def _child_histograms(
+    parents: np.ndarray, bins: np.ndarray, nodes: np.ndarray, gradients: np.ndarray
+) -> np.ndarray:
+    """Only the smaller of two siblings is summed; the other is what remains of their parent."""
+    level = parents.shape[1]
+    smaller = np.bincount(nodes, minlength=2 * level).reshape(level, 2).argmin(axis=1)
+    smaller += 2 * np.arange(level)
+    rows = np.flatnonzero(smaller[nodes // 2] == nodes)
+    summed = _histograms(bins.take(rows, 1), nodes[rows] // 2, level, gradients.take(rows, 1))
+    children = np.repeat(parents - summed, 2, axis=1)
+    children[:, smaller] = summed
+    return children
+
+
+def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a level's nodes, the feature and last left bin with the highest gain."""
+    left = histograms.cumsum(axis=-1)
     sides = left, left[..., -1:] - left
     gains = sum(pull * pull / (weight + _LEAF_PENALTY) for pull, weight in sides)
-    return np.divmod(gains.reshape(level, -1).argmax(axis=1), _BINS)
+    return np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), _BINS)

@@ -7,6 +7,7 @@ telling class names, or with neither.
 """
 
 import math
+from functools import partial
 from html import escape
 from random import Random
 
@@ -22,6 +23,8 @@ from payloom.tasks import Batches, map_batches
 
 _SEMANTIC_TAGS = {"menu": "nav", "side": "aside", "frame": "footer", "action": "form"}
 _MOST_PARAGRAPHS = 18
+_AUTHORS = ("", "<b>{0}</b> ", "<div><a>{0}</a></div>", "<div>{0}</div>", "<h4>{0}</h4>")
+_BODIES = ("{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>")
 
 
 def self_labelled(pages: DataFrame, max_pages: int, layouts: int) -> DataFrame:
@@ -61,7 +64,7 @@ class _Layout:
     def __init__(self, words: list[str], random: Random) -> None:
         self.words, self.random, self.main_blocks = words, random, []
         self.semantic, self.named = random.random() < 0.5, random.choice([0, 0.7, 1])
-        self.blocks = 0
+        self.blocks, self.title_tag = 0, random.choice(["h1"] * 6 + ["h2", None])
 
     def example(self) -> dict[str, object]:
         """The page and the blocks of its article."""
@@ -69,7 +72,11 @@ class _Layout:
         column = self._some(0.15, self._menu, self._advert, self._notice) + self._article()
         column += self._some(0.3, self._comments, self._sidebar, self._form, self._advert)
         column = self._wrapper(column, "main" if self.semantic else "div")
-        middle = self._wrapper(self._some(0.15, *beside) + column + self._some(0.3, *beside), "div")
+        columns = [self._some(0.15, *beside), column, self._some(0.3, *beside)]
+        if self.random.random() < 0.1:
+            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
+        else:
+            middle = self._wrapper("".join(columns), "div")
         top = self._some(0.55, self._header, self._menu, self._notice, self._advert)
         bottom = self._some(0.25, self._comments, self._form, self._notice)
         html = f"<body>{self._wrapper(top + middle + bottom + self._footer(), 'div')}</body>"
@@ -123,8 +130,10 @@ class _Layout:
         return self._box("menu", self._links(2))
 
     def _header(self) -> str:
-        name = self.random.choice(["<a>{}</a>", "<div>{}</div>", "<p>{}</p>", "<h1>{}</h1>"])
-        content = name.format(self._text(1, 8)) + self._some(0.5, self._menu)
+        headings = ["<h1>{}</h1>", "<h1><a>{}</a></h1>"] * (1 if self.title_tag == "h1" else 3)
+        name = self.random.choice(["<a>{}</a>", "<div>{}</div>", "<p>{}</p>", *headings])
+        motto = self._some(0.35, lambda: self._prose(4, 25))
+        content = name.format(self._text(1, 5)) + motto + self._some(0.5, self._menu)
         return self._box("frame", content, "header")
 
     def _footer(self) -> str:
@@ -136,44 +145,63 @@ class _Layout:
 
     def _advert(self, told: bool = False) -> str:
         content = self.random.choice(["{}", "<a>{}</a>"]).format(self._prose(3, 40))
-        return self._box("advert", content, told=told)
+        return self._box("advert", content, told=told and not content.startswith("<a>"))
+
+    def _related(self) -> str:
+        """A box of links, which needs no name to be told from the article around it."""
+        return self._box("side", self._some(0.7, self._heading) + self._links(14))
 
     def _form(self, told: bool = False) -> str:
         return self._box("action", f"{self._prose(2, 25)}<input><button>Go</button>", told=told)
 
     def _sidebar(self, told: bool = False) -> str:
         parts = self._some(0.6, lambda: self._links(9), lambda: self._prose(8, 80))
-        parts += self._some(0.15, self._teaser, self._teaser, self._teaser)
+        parts += self._some(0.35, self._teasers)
         return self._box("side", self._some(0.6, self._heading) + parts, told=told)
 
-    def _teaser(self) -> str:
+    def _teasers(self) -> str:
         tag = "article" if self.semantic else "div"
-        return f"<{tag}><h2><a>{self._text(2, 9)}</a></h2>{self._prose(10, 50)}</{tag}>"
+        link = self.random.choice(["<h2><a>{}</a></h2>", "<a>{}</a> "])
+        return self._entries(f"<{tag}>{link}{self.random.choice(_BODIES)}</{tag}>", 14, 50)
+
+    def _entries(self, form: str, label_words: int, body_words: int) -> str:
+        """A few entries of one form, which has places for a label and a body."""
+        return "".join(
+            form.format(self._text(1, label_words), self._text(6, body_words))
+            for _ in range(self.random.randint(1, 6))
+        )
 
     def _comments(self, told: bool = False) -> str:
-        author = self.random.choice(["", "<b>{}</b> ", "<div><a>{}</a></div>"])
-        tag = self.random.choice([None, None, "article"])
-        comments = "".join(
-            self._box("comment", author.format(self._text(1, 2)) + self._prose(4, 150), tag)
-            for _ in range(self.random.randint(1, 5))
-        )
+        choose = self.random.choice
+        entry = choose(_AUTHORS) + choose(_BODIES).format("{1}") + choose(["", "", "<a>Reply</a>"])
+        match self.random.randrange(6):
+            case 0:
+                comments = f"<ul>{self._entries(f'<li>{entry}</li>', 4, 150)}</ul>"
+            case 1:
+                comments = self._entries("<p><b>{0}</b> {1}</p>", 4, 150)
+            case _:
+                box = self._box("comment", entry, choose([None, None, "article"]))
+                comments = self._entries(box, 4, 150)
         return self._box("comment", self._some(0.6, self._heading) + comments, told=told)
 
     def _article(self) -> str:
-        title = self.random.choice(["<h1>{}</h1>"] * 8 + ["<h2>{}</h2>", ""])
-        title = title and title.format(self._text(1, 14, main=True))
-        if self.semantic and self.random.random() < 0.3:
-            title = f"<header>{title}</header>"
+        tag = self.title_tag
+        title = f"<{tag}>{self._text(1, 14, main=True)}</{tag}>" if tag else ""
+        if self.random.random() < 0.3:
+            tag = "header" if self.semantic else "div"
+            title = f'<{tag} class="top">{self._wrapper(title, "div")}</{tag}>'
         parts = self._paragraphs()
-        for insert in (self._advert, self._sidebar, self._form, self._notice):
+        named = (self._advert, self._sidebar, self._form, self._notice)
+        for insert in (self._related, *(partial(box, told=True) for box in named)):
             if self.random.random() < 0.12:
-                parts.insert(self.random.randint(0, len(parts)), insert(told=True))
+                parts.insert(self.random.randint(0, len(parts)), insert())
         body = "".join(parts)
         if self.random.random() < 0.4:
-            body = self._box("content", body)
+            body = self._box("content", body) + self._some(0.15, self._sidebar)
+            body = self._wrapper(body, "div")
         body += self._some(0.12, lambda: self._comments(told=True), self._menu)
-        if self.random.random() < 0.15:
-            return title + self._wrapper(self._wrapper(body, "div"), "div")
+        if self.random.random() < 0.25:
+            return title + self._wrapper(body, "div")
         return self._box("content", title + body, "article")
 
     def _paragraphs(self) -> list[str]:
@@ -183,8 +211,10 @@ class _Layout:
                 return [self._text(15, 600, main=True).replace(" ", "<br>", count)]
             case 1 | 2:
                 return [self._passage("div") for _ in range(count)]
-            case 3:
-                return [f"<div>{self._passage('p')}</div>" for _ in range(count)]
+            case 3 | 4:
+                depth = self.random.randint(1, 3)
+                wrapped = "<div>" * depth + "{}" + "</div>" * depth
+                return [wrapped.format(self._passage("p")) for _ in range(count)]
         return [self._passage("p") for _ in range(count)]
 
     def _passage(self, tag: str) -> str:

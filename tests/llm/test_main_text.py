@@ -14,6 +14,7 @@ from payloom.llm.main_text import MainTextExtractor, decode
 from payloom.llm.node_trees import NodeTrees
 from payloom.sources.tables import small_table
 from tests.llm.corpora import Writer
+from tests.llm.sites import SITES, Page
 from tests.support import evaluate
 
 WRITER = Writer(12)
@@ -53,6 +54,20 @@ def test_only_the_article_is_kept(extract, layout):
     assert extract(LAYOUTS[layout]) == [f"{TITLE} {FIRST} Yes. {SECOND}"]
 
 
+@pytest.mark.parametrize(("anonymous", "least_share"), [(False, 0.97), (True, 0.85)])
+def test_most_pages_of_other_sites_give_exactly_their_article(extract, anonymous, least_share):
+    pages = [Page(site, seed, anonymous) for site in SITES for seed in range(20)]
+    found = extract(*(page.html for page in pages))
+    exact = [text == " ".join(page.article) for text, page in zip(found, pages, strict=True)]
+    assert np.mean(exact) >= least_share
+
+
+def test_the_features_of_a_page_do_not_depend_on_its_neighbours():
+    pages = [None, *(Page(site, 0, anonymous=True).html for site in SITES), "", "<h2>a</h2>"]
+    apart = np.vstack([Nodes.parse([page]).features() for page in pages])
+    assert np.array_equal(Nodes.parse(pages).features(), apart)
+
+
 def test_pages_without_an_article_and_very_long_ones(extract):
     long_page = f"<nav>{LINKS}</nav><article>{f'<p>{FIRST}' * 3000}</article>"
     found = extract(None, "", f"<nav>{LINKS}</nav>", "<!--", long_page, long_page)
