@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.lookup import Lookup
 from payloom.scratch import materialize, materialize_measured
 
 
@@ -14,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two integer columns. In each step every node takes the name of the first of
     itself and its neighbours, and the links are rewritten between the names until none is left.
     Ordering by id collapses stars at once; every other step orders by a hash, which shortens
-    chains by a constant share. Only partial aggregates and joins that Spark can split are used,
-    so no component ever has to fit in a task.
+    chains by a constant share. Aggregates are partial, and a hub or a frequent name is salted
+    wherever a join has to shuffle, so no component ever has to fit in a task.
     """
     links, steps = links.toDF("node", "other"), []
     for step in count():
@@ -24,22 +25,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, measured = materialize_measured(proper, links=F.count("*"))
         if not measured["links"]:
             break
-        names = materialize(_first_neighbours(links, seed=step if step % 2 else None))
-        steps.append(names)
-        half_renamed = links.join(names, "node").select("other", "name").toDF("node", "other")
-        links = half_renamed.join(names, "node").select("other", "name").toDF("node", "other")
+        names = Lookup.of(_first_neighbours(links, seed=step if step % 2 else None), "node")
+        steps.append(names.table)
+        half_renamed = names.join(links, "inner").select("other", "name").toDF("node", "other")
+        links = names.join(half_renamed, "inner").select("other", "name").toDF("node", "other")
 
     if not steps:
         return links.toDF("node", "component")
     final = steps[-1]
     for names in reversed(steps[:-1]):
-        renamed = names.join(final.toDF("name", "later"), "name", "left")
+        renamed = Lookup.of(final.toDF("name", "later"), "name").join(names)
         final = renamed.select("node", F.coalesce("later", "name").alias("name"))
     if len(steps) == 1:
         return final.toDF("node", "component")
     final = materialize(final)
-    smallest = materialize(final.groupBy("name").agg(F.min("node").alias("component")))
-    return final.join(smallest, "name").select("node", "component")
+    smallest = Lookup.of(final.groupBy("name").agg(F.min("node").alias("component")), "name")
+    return smallest.join(final, "inner").select("node", "component")
 
 
 def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:

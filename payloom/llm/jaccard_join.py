@@ -97,7 +97,8 @@ class JaccardJoin:
         copied = sets.where(F.col("copies") > 1).select(
             "fingerprint", F.col("doc_id").alias("first"), "copies"
         )
-        membership = profiles.join(copied, "fingerprint", "left").select(
+        with_copies = Lookup.of(copied, "fingerprint").join(profiles)
+        membership = with_copies.select(
             "doc_id",
             "n_shingles",
             F.coalesce("first", "doc_id").alias("representative"),
@@ -137,7 +138,8 @@ class JaccardJoin:
         components = connected_components(forest.select("representative", "root"))
         partners = forest.groupBy("representative").agg(F.sum("partners").alias("partners"))
         linked = partners.join(components.toDF("representative", "component"), "representative")
-        return self.membership.join(materialize(linked), "representative", "left").select(
+        grouped = Lookup.of(linked, "representative").join(self.membership)
+        return grouped.select(
             "doc_id",
             "n_shingles",
             F.coalesce("component", "representative").alias("component_id"),

@@ -81,6 +81,16 @@ def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     assert join.settings.splitter.split(join.members, F.lit(True)).to_compare.count() < 1500
 
 
+def test_a_hot_group_of_copies_is_spread_over_tasks(spark, no_broadcasts, many_partitions):
+    writer = Writer(6)
+    texts = [writer.text(12)] * 2000 + [writer.text(12) for _ in range(2000)]
+    copies = JaccardJoin.of(documents(spark, texts)).membership
+    placed = copies.withColumn("task", F.spark_partition_id()).where("representative = 0")
+    sizes = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 500
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin.of(documents(spark, [])).groups().collect() == []
 
