@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.operators.lookup import Lookup
-from payloom.scratch import materialize, materialize_measured
+from payloom.scratch import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
         proper = links.where(F.col("node") != F.col("other")).select(*ends).distinct()
-        links, measured = materialize_measured(proper, links=F.count("*"))
-        if not measured["links"]:
+        # A checkpoint would keep Spark's size estimate, which each step raises to a power, until
+        # planning stalls on the arithmetic. A written table has its true size.
+        links = store(proper, "links")
+        if links.isEmpty():
             break
         names = Lookup.of(_first_neighbours(links, seed=step if step % 2 else None), "node")
         steps.append(names.table)

@@ -20,7 +20,7 @@ from payloom.arrays import Ragged, bounds_of
 from payloom.llm.texts import text_blocks
 from payloom.llm.voronoi import WORTHWHILE_SHARE, distances, place_with_cores
 from payloom.operators.lookup import Lookup
-from payloom.scratch import materialize
+from payloom.scratch import materialize, store
 from payloom.tasks import Batches, map_batches
 
 BOTH, LEFT, RIGHT = SIDES = 0, 1, 2
@@ -63,7 +63,8 @@ class RegionSplitter:
             if not pruned.rows:
                 break
             dealt = parts.join(_dealt(judged.where("pruned")).select(columns), "inner")
-            dealt = materialize(dealt.select(*columns, "is_core"))
+            # Unlike a checkpoint, a written table keeps size estimates from compounding by level.
+            dealt = store(dealt.select(*columns, "is_core"), "regions")
             all_linked.append(dealt.where("is_core").select(columns))
             members = dealt.where("NOT is_core").select(columns)
         else:

@@ -132,3 +132,9 @@ def test_components_of_a_chain_and_a_star(spark, many_partitions):
     pairs = [*pairwise(range(40)), *((leaf, 500) for leaf in range(100, 200)), (7, 7), (900, 900)]
     found = dict(connected_components(small_table(spark, pairs, "a bigint, b bigint")).collect())
     assert found == brute_force.components({end for pair in pairs[:-1] for end in pair}, pairs[:-1])
+
+
+def test_components_are_the_same_when_hubs_are_salted(spark, no_broadcasts):
+    pairs = [*((leaf, 500) for leaf in range(100, 200)), (1, 2)]
+    found = dict(connected_components(small_table(spark, pairs, "a bigint, b bigint")).collect())
+    assert found == {**dict.fromkeys([*range(100, 200), 500], 100), 1: 1, 2: 1}
