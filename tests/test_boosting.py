@@ -11,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from payloom import team
+from payloom.arrays import mix
 from payloom.learning import boosting, validation
 from payloom.learning.boosting import Inputs, TrainingSet
 from payloom.learning.encoding import Encoder
 from payloom.learning.regressor import Regressor
+from payloom.learning.routing import goes_right
+from payloom.learning.tally import Tally
 from payloom.learning.trees import (
     Cells,
     Grower,
@@ -216,6 +219,83 @@ def test_spark_restarts_a_team_whose_member_dies(spark, tmp_path):
     assert team.run_team(spark.range(100), "id", size, add_up_ids) == (3, 6 * 4950)
 
 
+def test_a_tree_reads_equal_inputs_once_but_draws_every_row(tmp_path, monkeypatch):
+    ids, settings = np.arange(50_000), TreeSettings(trees=3, max_depth=1)
+    flags, pay = ids % 2, ids % 2 * 900.0 + ids % 101 / 3 - 400
+    rows = pa.table({"x": flags * 1.0, "id": ids, "salary": pay, "_fitted": ids >= 0})
+    grow, read = Grower.grow, []
+
+    def watched(grower, tree, prepared, weights):
+        read.append(len(weights))
+        return grow(grower, tree, prepared, weights)
+
+    monkeypatch.setattr(Grower, "grow", watched)
+    alone = team.Team(tmp_path.as_uri(), 0, 1)
+    forest, _ = boosting._boost_share(Inputs(["x"], []), settings, None, rows, alone)
+    predicted = np.full(2, pay.mean())
+    for number, tree in enumerate(forest.trees, start=1):
+        drawn = settings.draws(mix(ids), number) < settings.row_share
+        leaves = [pay[drawn & (flags == flag)] - predicted[flag] for flag in (0, 1)]
+        assert tree["n"][1:].tolist() == list(map(len, leaves))
+        assert tree["residual_sum"][1:] == pytest.approx(list(map(np.sum, leaves)), rel=1e-9)
+        predicted += tree["value"][1:]
+    assert len(read) == 3 and max(read) < 50
+
+
+def test_gathering_equal_inputs_ahead_of_a_fit_changes_nothing(spark, monkeypatch):
+    rows, settings = noisy_rows(spark, 5000), TreeSettings(trees=3, max_depth=11)
+    chosen = F.col("id") % 7 > 0
+    plain = TrainingSet.of(rows, ["years", "country"]).fit(settings, chosen)
+    monkeypatch.setattr(boosting, "_ROWS_AT_ONCE", 2000)
+    for fits in (1, 2):
+        training = TrainingSet.of(rows, ["years", "country"], fits=fits)
+        assert same_trees(training.fit(settings, chosen), plain)
+    assert training.marked(F.lit(True)).rows.count() <= 40 * 11 + 2
+
+
+@pytest.mark.parametrize(("categories", "nodes"), [(5, 2), (30, 100), (40_000, 50)])
+def test_a_tally_equals_counting_column_by_column(categories, nodes):
+    random, width = np.random.default_rng(2), 12 + categories
+    cells = random.integers([[0], [2], [5], [12]], [[2], [5], [12], [width]], (4, 40_000))
+    residuals, counts = random.integers(-99, 99, 40_000), random.integers(4, size=40_000)
+    rows, at = np.arange(0, 40_000, 2), random.integers(nodes, size=20_000)
+    keys, wanted = (cells[:, rows] + at * width).reshape(-1), np.arange(nodes * width)
+    expected = [np.bincount(keys, np.tile(of[rows], 4), len(wanted)) for of in (counts, residuals)]
+    found = Tally(cells, width).of_nodes(residuals + 1j * counts, rows, at, wanted, nodes)
+    assert np.array_equal(found, expected)
+
+
+def test_every_node_of_a_deep_tree_holds_the_rows_that_reach_it():
+    random = np.random.default_rng(3)
+    codes, residuals = random.integers(20, size=(3, 20_000)), random.integers(-99, 99, 20_000)
+    cells = Cells.of([np.arange(20)] * 3, 1)
+    grower = Grower(TreeSettings(max_depth=12), cells, 1.0, lambda amounts: amounts)
+    tree = grower.grow(1, codes + [[0], [20], [40]], residuals.astype(float))
+    reached, values = {0: np.arange(20_000)}, np.zeros(20_000)
+    for place, node in enumerate(tree):
+        rows = reached.pop(place)
+        assert (node["n"], node["residual_sum"]) == (len(rows), residuals[rows].sum())
+        right = goes_right(node["low"], node["span"], codes[node["column"], rows])
+        values[rows] = node["value"]
+        if node["span"]:
+            reached |= {node["left"]: rows[~right], node["left"] + 1: rows[right]}
+    assert tree["number"][-1] >= 2**12 and np.array_equal(leaf_values(tree, codes), values)
+
+
+def test_a_forest_asks_each_question_once_for_each_different_input(monkeypatch):
+    codes, asked = np.arange(9000)[None] % 3, []
+    grower = Grower(EXACT_STUMP, Cells.of([np.arange(3)], 0), 1.0, lambda amounts: amounts)
+    stump = grower.grow(1, codes, (codes[0] == 2) * 1.0)
+
+    def watched(low, span, tested):
+        asked.append(len(tested))
+        return goes_right(low, span, tested)
+
+    monkeypatch.setattr("payloom.learning.routing.goes_right", watched)
+    forest = boosting.Forest(Inputs([], ["kind"]), EXACT_STUMP, 5.0, [stump] * 20)
+    assert forest.values(codes).tolist() == [5, 5, 25] * 3000 and asked == [3]
+
+
 def test_there_must_be_rows_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Regressor.fit(feature_rows(spark, []))
