@@ -296,6 +296,14 @@ def test_a_forest_asks_each_question_once_for_each_different_input(monkeypatch):
     assert forest.values(codes).tolist() == [5, 5, 25] * 3000 and asked == [3]
 
 
+def test_trials_share_rows_that_are_prepared_once(spark, tmp_path, monkeypatch):
+    holdout = Holdout(feature_rows(spark, range(40)))
+    monkeypatch.delattr(TrainingSet, "marked")
+    for trial in holdout.search(FEW_TREES, SearchSettings(trials=2), str(tmp_path)):
+        errors = holdout.error_table(trial_settings(FEW_TREES, trial.number), 50)
+        assert trial.holdout_mae == errors.where("is_best").first().holdout_mae
+
+
 def test_there_must_be_rows_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Regressor.fit(feature_rows(spark, []))
