@@ -34,13 +34,17 @@ class Cohorts:
         self.codes = codes.take(order[np.searchsorted(firsts, starts, "right") - 1], axis=1)
         self.router, self.predicted = Router(self.codes), np.zeros(len(starts))
 
-        self._keys, self._labels, self._unit = mix(ids.values[rows]), labels[rows], unit
-        self._counted_labels = (np.rint(self._labels / unit).astype(np.int64) << _COUNT_BITS) + 1
+        self._keys, self._labels = ids.values[rows].view(np.uint64), labels[rows]
+        self._counted_labels, self._unit = np.empty(total, np.int64), unit
         self._weights, self._sizes = np.zeros(len(starts), complex), np.diff(starts, append=total)
         self._lasts = (starts + self._sizes - 1) % _ROWS_PER_BLOCK
         cuts = [*range(0, total, _ROWS_PER_BLOCK), total]
         spans = zip(pairwise(cuts), pairwise(np.searchsorted(starts, cuts).tolist()))
         self._blocks = [(slice(*rows), slice(*cohorts)) for rows, cohorts in spans]
+        for rows, _ in self._blocks:
+            units = np.rint(self._labels[rows] / unit).astype(np.int64)
+            self._counted_labels[rows] = (units << _COUNT_BITS) + 1
+            self._keys[rows] = mix(self._keys[rows])
 
     def label_sum(self) -> float:
         """The sum of all labels."""

@@ -304,6 +304,12 @@ def test_trials_share_rows_that_are_prepared_once(spark, tmp_path, monkeypatch):
         assert trial.holdout_mae == errors.where("is_best").first().holdout_mae
 
 
+def test_teams_share_the_cluster_until_their_rows_need_more_members(spark):
+    largest = team.team_size(spark, 10**12)
+    assert team.team_size(spark, 10**7, teams=2 * largest) == min(2, largest)
+    assert team.team_size(spark, 2 * 10**7, teams=2 * largest) == min(4, largest)
+
+
 def test_there_must_be_rows_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Regressor.fit(feature_rows(spark, []))
