@@ -56,9 +56,12 @@ class CareerTransformer:
         cls, rows: DataFrame, lookups: AnswerLookups, settings: RecodeSettings = RecodeSettings()
     ) -> Self:
         """Learn the commonest education and the most frequent industries."""
+        # Answers repeat, so they are counted as typed and each spelling is recoded only once.
+        labels, typed = (rows.groupBy(name).count() for name in ("education", "industry"))
+        industry = industry_spelling(F.col("industry"))
         steps = [
-            lambda: mode(rows, lookups.ordinal("education", F.col("education"))),
-            lambda: commonest(rows, industry_spelling(F.col("industry")), settings.industries),
+            lambda: mode(labels, lookups.ordinal("education", F.col("education")), "count"),
+            lambda: commonest(typed, industry, settings.industries, "count"),
         ]
         return cls(lookups, settings, *run_concurrently(rows.sparkSession, call, steps))
 
@@ -102,8 +105,9 @@ class Recoder:
         cls, trimmed: DataFrame, lookups: AnswerLookups, settings: RecodeSettings = RecodeSettings()
     ) -> Self:
         """Learn the career steps, and which countries have enough salaries to stand alone."""
-        spelled = trimmed.withColumn("country", lookups.alias("country", F.col("country")))
-        support = group_support(spelled, "country", "salary_usd")
+        typed = group_support(trimmed, "country", "salary_usd")
+        spelled = typed.withColumn("country", lookups.alias("country", F.col("country")))
+        support = spelled.groupBy("country").agg(F.sum("support").alias("support")).dropna()
         kept = support.where(F.col("support") >= settings.country_support)
         steps = [
             lambda: CareerTransformer.fit(trimmed, lookups, settings),
