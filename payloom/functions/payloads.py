@@ -22,6 +22,12 @@ _INNERMOST = (
     + _VALUE_END
 )
 
+# Spark's parser needs no help with a short, flat object whose numbers it writes back unchanged.
+_SIMPLE_NUMBER = r"(?:0|-?[1-9][0-9]{0,5}+)(?:\.[0-9])?+"
+_SIMPLE_MEMBER = rf"{_GAP}{_STRING}{_GAP}:{_GAP}(?:{_STRING}|{_SIMPLE_NUMBER}|true|false|null)"
+_SIMPLE_OBJECT = rf"\A{_GAP}\{{{_SIMPLE_MEMBER}(?:{_GAP},{_SIMPLE_MEMBER})*+{_GAP}\}}{_GAP}\z"
+_SIMPLE_BYTES = 10_000
+
 
 def json_object(payload: Column, names: Sequence[str]) -> Column:
     """For each named field its ``text`` and ``number``; null unless the payload is one object.
@@ -40,7 +46,18 @@ def json_object(payload: Column, names: Sequence[str]) -> Column:
         lambda state, _: F.when(state["changed"], _flattened_once(state["text"])).otherwise(state),
         lambda state: _fields(state["text"], names),
     )
-    return F.coalesce(_fields(payload, names), F.when(depth > PARSER_DEPTH, flattened))
+    guarded = F.coalesce(_fields(payload, names), F.when(depth > PARSER_DEPTH, flattened))
+    is_simple = (F.octet_length(payload) <= _SIMPLE_BYTES) & payload.rlike(_SIMPLE_OBJECT)
+    return F.when(is_simple, _simple_fields(payload, names)).otherwise(guarded)
+
+
+def _simple_fields(payload: Column, names: Sequence[str]) -> Column:
+    def field(text: Column) -> Column:
+        number = F.when(text.rlike(_PLAIN_NUMBER), text.cast("double"))
+        return F.struct(text.alias("text"), number.alias("number"))
+
+    parsed = F.from_json(payload, ", ".join(f"`{name}` string" for name in names))
+    return _named(parsed, lambda texts: F.array(*(field(texts[name]) for name in names)))
 
 
 def _flattened_once(text: Column) -> Column:
