@@ -64,6 +64,11 @@ def valid_requests(deliveries: DataFrame) -> DataFrame:
     return parse_requests(deliveries).where(F.isnull("error"))
 
 
+def without_valid_payloads(parsed: DataFrame) -> DataFrame:
+    """The parsed requests with a payload only where it is still needed, beside an error."""
+    return parsed.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
+
+
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The parsed requests that cannot be scored, with their payload and the reason."""
     return parsed.where(F.isnotnull("error")).select("request_id", "sent_at", "payload", "error")

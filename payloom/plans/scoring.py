@@ -1,10 +1,9 @@
 """Estimating pay for a stored table of requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payloom.learning.pay_model import ModelRegistry
-from payloom.operators.requests import parse_requests, rejected_requests
+from payloom.operators.requests import parse_requests, rejected_requests, without_valid_payloads
 from payloom.schemas import REQUESTS
 from payloom.scratch import materialize
 from payloom.sources.tables import read_table, write_table
@@ -13,7 +12,7 @@ from payloom.sources.tables import read_table, write_table
 def run_request_parsing(spark: SparkSession, requests: str, quarantine: str) -> DataFrame:
     """Parse a request table once, and set the invalid requests aside with payload and reason."""
     parsed = parse_requests(read_table(spark, requests, REQUESTS))
-    parsed = materialize(parsed.withColumn("payload", F.when(F.isnotnull("error"), parsed.payload)))
+    parsed = materialize(without_valid_payloads(parsed))
     write_table(rejected_requests(parsed), quarantine)
     return parsed
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.learning.pay_model import ModelRegistry
-from payloom.operators.requests import BAD_JSON, BAD_NUMBER, parse_requests, rejected_requests
+from payloom.operators.requests import (
+    BAD_JSON,
+    BAD_NUMBER,
+    parse_requests,
+    rejected_requests,
+    without_valid_payloads,
+)
 from payloom.schemas import REQUESTS
 from payloom.scratch import new_workspace
 from payloom.sources.keyed_table import KeyedTable
@@ -44,7 +50,7 @@ def start_scoring(
             spark, f"model-of-batch-{batch}", lambda: registry.versions.require(version).number
         )
         # The batch's own session has adaptive execution off, so it is scored from a stored copy.
-        write_table(arrived, staging)
+        write_table(without_valid_payloads(arrived), staging)
         requests = spark.read.schema(arrived.schema).parquet(staging)
         scores = load_model(number).score(requests).withColumn("model_version", F.lit(number))
         write_table(rejected_requests(requests), f"{quarantine}/batch={batch}")

@@ -129,3 +129,13 @@ def test_a_repeated_batch_keeps_its_model_version(
     assert column(streamed, "model_version", "request_id") == [1, 1, 2, 2]
     rejected = spark.read.parquet(quarantine)
     assert column(rejected, "payload", "request_id") == ["[", '{"senior": "x"}']
+
+
+def test_a_batch_is_stored_without_the_payloads_of_valid_requests(
+    spark, feed, registry, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(requests, "new_workspace", lambda *_: f"{tmp_path}/staged")
+    deliver(spark, feed, REQUESTS, EARLY_CALLS)
+    folders = (f"{tmp_path}/{name}" for name in ("models", "scores", "quarantine"))
+    requests.start_scoring(spark, feed, *folders).awaitTermination()
+    assert column(spark.read.parquet(f"{tmp_path}/staged"), "payload", "request_id") == [None, "["]
