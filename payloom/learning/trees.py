@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from payloom.arrays import mix, runs
+from payloom.arrays import mix, mixes_below, runs
 from payloom.learning.routing import Router
 from payloom.learning.tally import Tally
 
@@ -74,11 +74,11 @@ class TreeSettings:
     def row_filter(self, tree: int) -> Callable[[np.ndarray], np.ndarray]:
         """Tells for hashed keys whether their ``draws`` are below ``row_share``."""
         salt, limit = self._salt(tree), math.ceil(self.row_share * 2**53) << 11
-        return lambda keys: mix(keys, salt) < limit
+        return lambda keys: mixes_below(keys, salt, limit)
 
     def mean_pull(self, count: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``T / (n + reg_lambda)`` and ``T`` for nodes with these row counts and residual sums."""
-        pull = total - np.minimum(np.maximum(total, -self.reg_alpha), self.reg_alpha)
+        pull = total - total.clip(-self.reg_alpha, self.reg_alpha) if self.reg_alpha else total
         return pull / (np.maximum(count, 1) + self.reg_lambda), pull
 
     def _salt(self, tree: int) -> int:
@@ -137,7 +137,7 @@ class Histogram(NamedTuple):
     def where(self, kept: np.ndarray) -> Self:
         """The marked entries."""
         entries = np.flatnonzero(kept)
-        return type(self)(*(part.take(entries, axis=-1) for part in self))
+        return type(self)(*(part.take(entries, axis=-1, mode="wrap") for part in self))
 
 
 class Rows(NamedTuple):
