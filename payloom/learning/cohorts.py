@@ -4,7 +4,7 @@ A cohort has one prediction and takes one way through a tree. Each of its rows i
 own, but the rest of the work follows the number of different inputs, not the number of rows.
 """
 
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +17,18 @@ _COUNT_BITS = 12
 _LARGEST_COHORT = 2 ** (_COUNT_BITS - 1)
 # A block stays in the processor's cache from one array operation to the next.
 _ROWS_PER_BLOCK = 8 * _LARGEST_COHORT
+# Cohorts are padded to the next of these sizes, so that many can be summed as one matrix.
+_HEIGHTS = np.unique(np.ceil(_LARGEST_COHORT ** np.linspace(0, 1, 34)).astype(int))
+
+
+class _Block(NamedTuple):
+    """The rows of some cohorts, with a column for each. ``padding`` lists the unused places."""
+
+    cohorts: slice
+    keys: np.ndarray
+    labels: np.ndarray
+    counted_labels: np.ndarray
+    padding: np.ndarray
 
 
 class Cohorts:
@@ -31,43 +43,58 @@ class Cohorts:
         lengths = ids.lengths[order]
         rows, firsts = ranges(ids.bounds[order], lengths), np.cumsum(lengths) - lengths
         starts = np.union1d(firsts[runs(keys[order])[0]], np.arange(0, total, _LARGEST_COHORT))
+        sizes = np.diff(starts, append=total)
+        heights = _HEIGHTS[np.searchsorted(_HEIGHTS, sizes)]
+        by_height = np.argsort(heights, kind="stable")
+        starts, sizes, heights = starts[by_height], sizes[by_height], heights[by_height]
         self.codes = codes.take(order[np.searchsorted(firsts, starts, "right") - 1], axis=1)
         self.router, self.predicted = Router(self.codes), np.zeros(len(starts))
+        self._weights, self._unit = np.zeros(len(starts), complex), unit
+
+        def block(cohorts: slice, height: int) -> _Block:
+            steps = np.arange(height)[:, None]
+            places = rows.take(starts[cohorts] + steps, mode="clip")
+            # Array operations are fast along the side that is contiguous, so that is the longer.
+            layout = "F" if height > places.shape[1] else "C"
+            own_ids, own = (np.asarray(part[places], order=layout) for part in (ids.values, labels))
+            counted = (np.rint(own / unit).astype(np.int64) << _COUNT_BITS) + 1
+            is_unused = steps >= sizes[cohorts]
+            counted[is_unused] = 0
+            padding = np.flatnonzero(is_unused.ravel(layout))
+            return _Block(cohorts, mix(own_ids), own / unit, counted, padding)
 
-        self._keys, self._labels = ids.values[rows].view(np.uint64), labels[rows]
-        self._counted_labels, self._unit = np.empty(total, np.int64), unit
-        self._weights, self._sizes = np.zeros(len(starts), complex), np.diff(starts, append=total)
-        self._lasts = (starts + self._sizes - 1) % _ROWS_PER_BLOCK
-        cuts = [*range(0, total, _ROWS_PER_BLOCK), total]
-        spans = zip(pairwise(cuts), pairwise(np.searchsorted(starts, cuts).tolist()))
-        self._blocks = [(slice(*rows), slice(*cohorts)) for rows, cohorts in spans]
-        for rows, _ in self._blocks:
-            units = np.rint(self._labels[rows] / unit).astype(np.int64)
-            self._counted_labels[rows] = (units << _COUNT_BITS) + 1
-            self._keys[rows] = mix(self._keys[rows])
+        self._blocks = []
+        for first, count in zip(*runs(heights)):
+            width, end = _ROWS_PER_BLOCK // heights[first], first + count
+            for start in range(first, end, width):
+                self._blocks.append(block(slice(start, min(start + width, end)), heights[first]))
 
     def label_sum(self) -> float:
         """The sum of all labels."""
-        return float((self._counted_labels >> _COUNT_BITS).sum())
+        return float(sum((block.counted_labels >> _COUNT_BITS).sum() for block in self._blocks))
 
     def error_sum(self) -> float:
         """The sum of all rows' absolute errors."""
         total = 0.0
-        for rows, cohorts in self._blocks:
-            errors = np.repeat(self.predicted[cohorts], self._sizes[cohorts])
-            errors -= self._labels[rows]
-            errors /= self._unit
+        for block in self._blocks:
+            errors = np.empty_like(block.labels)
+            np.subtract(block.labels, self.predicted[block.cohorts] / self._unit, out=errors)
+            errors = errors.ravel("K")
+            errors[block.padding] = 0
             total += np.rint(np.abs(errors, out=errors), out=errors).sum()
         return total
 
     def drawn(self, settings: TreeSettings, tree: int) -> np.ndarray:
         """Each cohort's weight, as ``tally`` defines it, over the rows that a tree draws."""
-        is_drawn = settings.row_filter(tree)
-        for rows, cohorts in self._blocks:
-            running = self._counted_labels[rows] * is_drawn(self._keys[rows])
-            sums = np.cumsum(running, out=running).take(self._lasts[cohorts])
-            sums[1:] -= sums[:-1].copy()
-            weights, counts = self._weights[cohorts], (sums & (2**_COUNT_BITS - 1)).astype(float)
-            expected = counts * np.rint(self.predicted[cohorts] / self._unit)
-            weights.real, weights.imag = (sums >> _COUNT_BITS) - expected, counts
+        is_drawn, sums = settings.row_filter(tree), np.empty(len(self.predicted), np.int64)
+        for block in self._blocks:
+            chosen = is_drawn(block.keys).astype(np.int64)
+            chosen *= block.counted_labels
+            np.add.reduce(chosen, axis=0, out=sums[block.cohorts])
+        for start in range(0, len(sums), _ROWS_PER_BLOCK):
+            part = slice(start, start + _ROWS_PER_BLOCK)
+            weights, counts = self._weights[part], (sums[part] & (2**_COUNT_BITS - 1)).astype(float)
+            expected = np.rint(self.predicted[part] / self._unit)
+            expected *= counts
+            weights.real, weights.imag = (sums[part] >> _COUNT_BITS) - expected, counts
         return self._weights
