@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from payloom.answers import AnswerLookups
 from payloom.functions.dates import form_day
-from payloom.learning.pay_model import FeatureSettings, PayModel
+from payloom.learning.pay_model import UNREAD_COLUMNS, FeatureSettings, PayModel
 from payloom.learning.trees import TreeSettings
 from payloom.operators.metrics import regression_metrics
 from payloom.operators.trimming import Limits, exact_bounds
 from payloom.plans.cleaning import clean, current_rates
 from payloom.schemas import RESPONSES
-from payloom.scratch import materialize
+from payloom.scratch import store
 from payloom.sources.tables import read_table, write_table
 
 
@@ -35,10 +35,14 @@ def run_backtest(
     each month's responses in range. Undated responses are left out, and if there is nothing to fit
     on there are no predictions.
     """
+    # Days are stored as numbers, since Spark may refuse to write very early dates to Parquet.
     dated = read_table(spark, responses, RESPONSES).withColumn(
-        "day", form_day(F.col("submitted"))
+        "day", F.unix_date(form_day(F.col("submitted")))
+    )
+    cleaned = clean(dated, current_rates(spark, rates), ["response_id", "day"])
+    converted = store(cleaned.drop(*UNREAD_COLUMNS), "responses").withColumn(
+        "day", F.date_from_unix_date("day")
     )
-    converted = materialize(clean(dated, current_rates(spark, rates), ["response_id", "day"]))
     pay, earlier = F.col("salary_usd"), converted.where(F.col("day") < cut_off)
     bounds = exact_bounds(earlier, "salary_usd", limits)
     fitted = earlier.where(bounds.keeps(pay))
@@ -48,7 +52,7 @@ def run_backtest(
     if baseline is None:
         estimated = later.withColumn("predicted", pay).where(F.lit(False))
     else:
-        model = PayModel.fit(fitted, lookups, features, trees)
+        model = PayModel.fit(fitted, lookups, features, trees, is_stored=True)
         estimated = model.estimate(later, keep=["response_id", "day", "salary_usd"])
     predictions = write_table(
         estimated.select(
