@@ -1,5 +1,7 @@
 """Keeping the converted table, the model and the scores current. Every step may be repeated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +84,13 @@ def retrain(
     features: FeatureSettings = FeatureSettings(),
     trees: TreeSettings = TreeSettings(),
     occasion: str = "",
+    await_release: Callable[[], None] | None = None,
 ) -> Version:
     """Publish a model whose every stage is learned anew from the store.
 
     Nothing is fitted if the latest model has the same source, settings and ``occasion``, so a job
-    that stopped after publishing simply goes on from there.
+    that stopped after publishing simply goes on from there. A fitted model is held back until
+    ``await_release`` returns, so it can be learned while the last one still has work to do.
     """
     note = {
         "source": store.table.versions.require().path,
@@ -97,6 +101,8 @@ def retrain(
     if latest is not None and latest.note == note:
         return latest
     model = PayModel.fit(trim(store.read(), "salary_usd", limits), lookups, features, trees)
+    if await_release is not None:
+        await_release()
     return registry.publish(model, **note)
 
 

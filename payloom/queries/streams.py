@@ -1,5 +1,8 @@
 """What each streaming job has stored once a whole table has been replayed through it."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.learning.pay_model import ModelRegistry
@@ -9,6 +12,7 @@ from payloom.plans.upkeep import ConvertedStore, retrain
 from payloom.queries.dataset import Dataset
 from payloom.queries.serving import publish_model
 from payloom.scratch import new_workspace
+from payloom.session import run_concurrently
 from payloom.sources.keyed_table import KeyedTable
 from payloom.streaming import requests, responses
 from payloom.streaming.feed import arrivals, replay
@@ -88,23 +92,28 @@ def score_stream_model_swap(
 ) -> DataFrame:
     """Each request's answer and the model version that gave it.
 
-    The stream keeps running throughout. After the first delivery the edits are merged and a second
-    version is published, which the stream picks up for its next batch.
+    The stream keeps running throughout. While it answers the first delivery the edits are merged
+    and a second version is fitted. That is published once the delivery is answered, and the stream
+    picks it up for its next batch.
     """
     data, out = Dataset(spark, data_dir), new_workspace(spark, "score_stream_model_swap")
     models, scores, quarantine = f"{out}/models", f"{out}/scores", f"{out}/quarantine"
     store, registry = ConvertedStore(spark, f"{out}/converted"), ModelRegistry(spark, models)
     lookups = data.lookups()
-    store.load(data.responses, data.rates)
-    retrain(store, registry, lookups, trees=trees)
-
     deliveries = arrivals(data.table("score_requests"), out, interval="200 milliseconds")
-    feed = next(deliveries)
+
+    def publish_first() -> None:
+        store.load(data.responses, data.rates)
+        retrain(store, registry, lookups, trees=trees)
+
+    _, feed = run_concurrently(spark, call, [publish_first, partial(next, deliveries)])
     stream = requests.start_scoring(spark, feed, models, scores, quarantine)
     try:
-        feed.await_drained(spark, stream)
         store.merge(data.table("response_edits"))
-        retrain(store, registry, lookups, trees=trees)
+        await_answers = partial(feed.await_drained, spark, stream)
+        retrain(store, registry, lookups, trees=trees, await_release=await_answers)
+        # Without any effective edit nothing was fitted, and so nothing has waited yet.
+        await_answers()
         for feed in deliveries:
             feed.await_drained(spark, stream)
     finally:
